@@ -1,0 +1,6 @@
+-- uses: dated_imports
+SELECT import_file, count(*) AS records, count(*) - count(arrival_date) AS undated,
+    sum(coalesce(containers, 0))::BIGINT AS containers,
+    min(arrival_date) AS first_arrival, max(arrival_date) AS last_arrival
+FROM dated_imports
+GROUP BY ALL
