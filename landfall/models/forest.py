@@ -8,8 +8,9 @@ from dataclasses import asdict, dataclass, replace
 from itertools import accumulate, pairwise
 
 import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark.ml import Transformer
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.milestones import Milestone
@@ -27,11 +28,28 @@ FINAL_TREES = 500
 TREES_PER_GROVE = 125
 
 
+class Grove(RandomForestRegressionModel):
+    """An MLlib forest. PySpark's own class wraps every tree as soon as it is made, which takes seconds."""
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return super().trees
+
+    @classmethod
+    def load(cls, path: str) -> Grove:
+        return cls(RandomForestRegressionModel.read()._jread.load(path))
+
+
+class _GroveRegressor(RandomForestRegressor):
+    def _create_model(self, java_model: JavaObject) -> Grove:
+        return Grove(java_model)
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """Settings of a forest of bagged squared-error trees.
 
-    Identical rows are drawn into a tree's sample together; see :func:`weighted_rows`.
+    Rows with the same inputs are drawn into a tree's sample together; see :func:`weighted_rows`.
 
     Attributes:
         inputs: What the trees may split on.
@@ -56,17 +74,16 @@ class RandomForest:
         """The forest that forecasts are made with at a milestone."""
         return cls(Inputs(milestone.features), milestone.depth, trees)
 
-    def fit(self, train: DataFrame, weight: str | None = None) -> Forest:
-        """Fit on rows with the inputs and ``y``, each counted ``weight`` times if that is given."""
-        with weighted_rows(train, self.inputs, weight) as data:
-            return self.grow(data)
+    def fit(self, train: DataFrame, weight: str = "1") -> Forest:
+        """Fit on rows with the inputs and ``y``, each counted ``weight`` times."""
+        return self.grow(weighted_rows(train, self.inputs, weight))
 
     def grow(self, data: WeightedRows, stops: Sequence[int] = ()) -> Forest:
         """Fit on prepared rows. :meth:`Forest.first` can cut the result at each tree count in ``stops``."""
 
-        def grove(span: tuple[int, int]) -> RandomForestRegressionModel:
+        def grove(span: tuple[int, int]) -> Grove:
             start, end = span
-            return RandomForestRegressor(
+            return _GroveRegressor(
                 labelCol="y",
                 weightCol="n",
                 numTrees=end - start,
@@ -85,7 +102,7 @@ class RandomForest:
 class Forest(Transformer):
     """A fitted forest. Its prediction is the plain mean of the trees of all its groves."""
 
-    def __init__(self, settings: RandomForest, groves: Sequence[RandomForestRegressionModel]):
+    def __init__(self, settings: RandomForest, groves: Sequence[Grove]):
         super().__init__()
         self.groves = list(groves)
         self.sizes = [grove.getNumTrees for grove in groves]
@@ -129,7 +146,7 @@ class Forest(Transformer):
         saved = read_json(spark, f"{folder}/forest.json")
         settings = RandomForest(**{**saved["settings"], "inputs": Inputs(**saved["settings"]["inputs"])})
         paths = [f"{folder}/grove-{index}" for index in range(saved["groves"])]
-        return cls(settings, concurrently(spark, RandomForestRegressionModel.load, paths))
+        return cls(settings, concurrently(spark, Grove.load, paths))
 
 
 def predict(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:

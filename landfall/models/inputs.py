@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -13,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
-from landfall.operators.distributions import value_counts
 from landfall.operators.encoding import Scaling, standardised
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import checkpoint, materialize
 
 MAX_DENSE_LEVELS = 4096
 
@@ -23,6 +21,10 @@ MAX_DENSE_LEVELS = 4096
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 250_000
 
+# Bagging draws weighted rows whole. One that outweighs this share of the total is dealt into equal parts,
+# so that no tree loses a dominant group at a stroke or ends up with an empty sample.
+MAX_ROW_SHARE = 1 / 64
+
 
 class NoTrainingRows(ValueError):
     """There is nothing, or too little, to fit a model on."""
@@ -77,44 +79,43 @@ def observed_levels(rows: DataFrame, column: str) -> dict[str, list[str]]:
 
 
 class WeightedRows(NamedTuple):
-    """Distinct ``features`` and ``y`` with their count ``n``, and the sum of those counts."""
+    """Distinct ``features`` with their mean label ``y`` and their count ``n``, and the sum of those counts."""
 
     rows: DataFrame
     total: int
 
     def leaf_share(self, min_rows: int) -> float:
         """The share of all rows that makes MLlib keep at least ``min_rows`` in every leaf."""
-        return min((min_rows - 0.5) / self.total, 0.49)
+        return min(min_rows / self.total, 0.5) * (1 - 1e-9)
 
     def usable_depth(self, depth: int, min_rows: int) -> int:
         """``depth``, or 0 if there are too few rows for two leaves."""
         return depth if self.total >= 2 * min_rows else 0
 
 
-@contextmanager
-def weighted_rows(train: DataFrame, inputs: Inputs, weight: str | None = None) -> Iterator[WeightedRows]:
-    """Fold identical training rows into one weighted row, cached while the block runs.
+def weighted_rows(train: DataFrame, inputs: Inputs, weight: str = "1") -> WeightedRows:
+    """Fold training rows with the same inputs into one row with their count and mean label.
 
-    Features are mostly lookups, so the lines of a container, and many containers, repeat each other.
-    Squared-error fits depend only on the counts, and their cost follows the distinct rows, which grow far
-    more slowly than the shipments. Rows are placed and ordered by value, so that a seed gives the same
-    model however the input was partitioned.
+    Features are mostly lookups, so the lines of a container, and many containers, repeat each other. A
+    squared-error split depends only on counts and means, and the cost of fitting then follows the distinct
+    inputs, which grow far more slowly than the shipments. Rows are placed and ordered by value, so that a
+    seed gives the same model however the input was partitioned.
 
     Args:
         train: Rows with the inputs and ``y``.
         inputs: The model's inputs.
-        weight: A column saying how many times each row counts; once by default.
+        weight: A column saying how many times each row counts.
     """
-    keys = [*inputs.columns, "y"]
-    counts = train.groupBy(*keys).agg(*named(n=f"sum({weight})")) if weight else value_counts(train, *keys)
-    counts = materialize(counts.where("n > 0"))
+    keys = inputs.columns
+    totals = named(y=f"sum({weight} * y) / sum({weight})", n=f"sum({weight})")
+    counts = materialize(train.where(f"{weight} > 0").groupBy(*keys).agg(*totals))
     distinct, total = counts.selectExpr("count(*)", "sum(n)").first()
     if not distinct:
         raise NoTrainingRows("There are no rows to fit on")
     busy = min(math.ceil(distinct / MIN_ROWS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism)
     tasks = max(2, busy, math.ceil(distinct / MAX_ROWS_PER_TASK))
-    rows = counts.repartition(tasks, *keys).sortWithinPartitions(*keys).select(inputs.vector(), "y", "n").persist()
-    try:
-        yield WeightedRows(rows, total)
-    finally:
-        rows.unpersist()
+    # Dividing by a power of two keeps the weights exact.
+    parts = f"int(pow(2, greatest(ceil(log2(n / {total * MAX_ROW_SHARE}D)), 0)))"
+    dealt = counts.selectExpr(*keys, "y", f"explode(array_repeat(n / {parts}, {parts})) AS n")
+    rows = dealt.repartition(tasks, *keys).sortWithinPartitions(*keys).select(inputs.vector(), "y", "n")
+    return WeightedRows(checkpoint(rows), total)

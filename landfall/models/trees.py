@@ -60,15 +60,15 @@ class RegressionTree:
 
     def fit(self, train: DataFrame) -> Tree:
         """Fit on rows with the features and ``y``."""
-        with weighted_rows(train, Inputs(self.features)) as data:
-            model = DecisionTreeRegressor(
-                labelCol="y",
-                weightCol="n",
-                maxDepth=data.usable_depth(self.depth, self.min_leaf_rows),
-                maxBins=self.bins,
-                minWeightFractionPerNode=data.leaf_share(self.min_leaf_rows),
-                seed=self.seed,
-            ).fit(data.rows)
+        data = weighted_rows(train, Inputs(self.features))
+        model = DecisionTreeRegressor(
+            labelCol="y",
+            weightCol="n",
+            maxDepth=data.usable_depth(self.depth, self.min_leaf_rows),
+            maxBins=self.bins,
+            minWeightFractionPerNode=data.leaf_share(self.min_leaf_rows),
+            seed=self.seed,
+        ).fit(data.rows)
         # MLlib shows a tree's nodes only in its saved form. Their number is bounded by the depth.
         path = scratch_path(train.sparkSession, "tree")
         model.save(path)
@@ -113,17 +113,17 @@ class BoostedTrees:
 
     def fit(self, train: DataFrame) -> BoostedModel:
         """Fit on rows with the inputs and ``y``."""
-        with weighted_rows(train, self.inputs) as data:
-            model = GBTRegressor(
-                labelCol="y",
-                weightCol="n",
-                predictionCol="y_hat",
-                lossType="squared",
-                maxIter=self.trees,
-                stepSize=self.learning_rate,
-                maxDepth=data.usable_depth(self.depth, self.min_leaf_rows),
-                minWeightFractionPerNode=data.leaf_share(self.min_leaf_rows),
-                featureSubsetStrategy=str(self.features_per_split),
-                seed=self.seed,
-            ).fit(data.rows)
+        data = weighted_rows(train, self.inputs)
+        model = GBTRegressor(
+            labelCol="y",
+            weightCol="n",
+            predictionCol="y_hat",
+            lossType="squared",
+            maxIter=self.trees,
+            stepSize=self.learning_rate,
+            maxDepth=data.usable_depth(self.depth, self.min_leaf_rows),
+            minWeightFractionPerNode=data.leaf_share(self.min_leaf_rows),
+            featureSubsetStrategy=str(self.features_per_split),
+            seed=self.seed,
+        ).fit(data.rows)
         return BoostedModel(self.inputs, model)

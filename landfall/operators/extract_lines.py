@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import evaluated_once, named
-from landfall.functions.text import null_if_missing
 from landfall.operators.joins import join_lookup
 from landfall.sources.schemas import SOURCE_FIELDS, ddl
 
@@ -18,6 +17,8 @@ _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # The first header name of a file that was saved with its row index.
 _INDEX_HEADER = r'^("?)(?:Unnamed: 0)?\1(?:,|\z)'
 
+# Only a quote escapes a quote. Empty fields, quoted or not, are read as NA and so become null too.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": "NA", "emptyValue": "NA"}
 _INDEXED_LAYOUT = dict.fromkeys(("row_index", *SOURCE_FIELDS), "string")
 _TEXT = f"decode(raw_line, '{ENCODING}')"
 
@@ -47,13 +48,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The sound lines of :func:`check_lines` as named fields, tagged with the customer that sent them."""
-    record = F.from_csv("text", ddl(_INDEXED_LAYOUT), {"escape": '"'})
-    fields = {field: null_if_missing(f"record.{field}") for field in SOURCE_FIELDS}
-    return (
-        checked.where("problem IS NULL")
-        .withColumn("record", evaluated_once(record))
-        .select("file_id", "line_no", "batch", *named(customer=r"regexp_replace(file_name, r'\.csv\z', '')", **fields))
-    )
+    fields = F.inline(F.array(F.from_csv("text", ddl(_INDEXED_LAYOUT), _CSV_OPTIONS)))
+    customer = named(customer=r"regexp_replace(file_name, r'\.csv\z', '')")
+    return checked.where("problem IS NULL").select("file_id", "line_no", "batch", *customer, fields).drop("row_index")
 
 
 def malformed_lines(checked: DataFrame) -> DataFrame:

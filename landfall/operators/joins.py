@@ -52,7 +52,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
     if not hot_hashes:
         return facts.join(lookup, list(keys), how)
-    spread = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    # Salts are hashed to tasks, so it takes several per task to fill them evenly.
+    spread = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     salts = f"if({key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)}), {spread}, 1)"
     fact_types = dict(facts.dtypes)
     same_types = lookup.withColumns({key: F.expr(f"cast({key} AS {fact_types[key]})") for key in keys})

@@ -19,11 +19,17 @@ from landfall.sources.versions import VersionedFolder
 LATIN_1 = "ISO-8859-1"
 
 # Quotes are doubled, backslashes and surrounding spaces are ordinary text, and a value may span lines.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # Files with values that span lines cannot be split among tasks, so exports are cut into files of this size.
 _ROWS_PER_FILE = 1_000_000
 # Naming a null marker that never occurs makes the reader tell a quoted empty text from an absent value.
-_UNUSED_NULL_MARKER = "￾"
+_UNUSED_NULL_MARKER = "\ufffe"
 
 _IMPORT_FIELDS = {name: kind for name, kind in INPUT_TABLES["port_imports"].items() if name != "import_file"}
 
@@ -86,10 +92,10 @@ def read_port_import_files(spark: SparkSession, folder: str) -> DataFrame:
     ``import_file`` is the last number in the name of the folder's own entry that a row came from, be it
     a file such as ``imports_12.csv`` or a subfolder such as ``import_file=12``.
     """
-    root = qualified(spark, folder).rstrip("/")
-    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
-    entry = f"split_part({path}, '/', {root.count('/') + 2})"
-    number = rf"try_cast(regexp_extract({entry}, r'((?:(?<==)-)?\d+)\D*$') AS bigint)"
+    depth = qualified(spark, folder).rstrip("/").count("/") + 2
+    entry = f"substring_index(substring_index(_metadata.file_path, '/', {depth}), '/', -1)"
+    without_url_escapes = f"regexp_replace({entry}, '%..', ' ')"
+    number = rf"try_cast(regexp_extract({without_url_escapes}, r'((?:(?<==)-)?\d+)\D*$') AS bigint)"
     return (
         spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
         .schema(ddl(_IMPORT_FIELDS))

@@ -16,9 +16,9 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of ``path`` within its file system, without scheme or host."""
+    """The absolute form of ``path`` with its scheme and host."""
     files, location = _locate(spark, path)
-    return files.makeQualified(location).toUri().getPath()
+    return files.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

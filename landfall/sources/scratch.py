@@ -41,3 +41,11 @@ def materialize(df: DataFrame) -> DataFrame:
 def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize several named tables side by side."""
     return dict(zip(tables, concurrently(spark, materialize, tables.values()), strict=True))
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose partitions and order must stay exactly as they are."""
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()

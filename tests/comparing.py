@@ -47,8 +47,7 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pandas()
 
 
-def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
+def assert_same_table(found: pa.Table, wanted: pa.Table) -> None:
     """Same columns, types and rows; doubles may differ by the noise of summing in another order."""
-    found = actual.toArrow()
     assert [(field.name, field.type.id) for field in found.schema] == [(f.name, f.type.id) for f in wanted.schema]
     pd.testing.assert_frame_equal(_in_order(found), _in_order(wanted), check_exact=False, rtol=1e-10, atol=1e-10)
