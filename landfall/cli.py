@@ -48,7 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about, formatter_class=argparse.RawDescriptionHelpFormatter)
+        command = commands.add_parser(
+            name, help=summary, description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("data_dir", help="folder holding the input tables")
         annotations = get_type_hints(job)
         for parameter in _job_options(job):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import Expression, as_column
@@ -25,29 +27,30 @@ def whole_days(days: str) -> Column:
     return F.expr(f"try_cast(rint({days}) AS int)")
 
 
-def _sum(term: str, over: WindowSpec | None) -> Column:
-    total = F.expr(f"sum({term})")
-    return total if over is None else total.over(over)
+def within(keys: Sequence[str]) -> str:
+    """The SQL clause that puts an aggregate on every row of its ``keys`` group; nothing without keys."""
+    return f"OVER (PARTITION BY {', '.join(keys)})" if keys else ""
 
 
-def weighted_mean(value: str, weight: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the mean of the non-null values, each counted ``weight`` times."""
-    return F.try_divide(_sum(f"{weight} * ({value})", over), _sum(f"nvl2({value}, {weight}, 0)", over))
+def weighted_mean(value: str, weight: str, over: Sequence[str] = ()) -> Column:
+    """The mean of the non-null values, each counted ``weight`` times: an aggregate, or a window ``over`` keys."""
+    group = within(over)
+    return F.expr(f"try_divide(sum({weight} * {value}) {group}, sum(nvl2({value}, {weight}, 0)) {group})")
 
 
-def weighted_std(value: str, weight: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the sample deviation of whole numbers, each counted ``weight`` times; null below two.
+def weighted_std(value: str, weight: str, over: Sequence[str] = ()) -> Column:
+    """Like :func:`weighted_mean`, the sample deviation of whole numbers; null below two values.
 
     The sums are exact, so constant values give exactly zero and the result does not depend on how rows
     are partitioned. The root is taken of 400 times the variance: a deviation halfway between two tenths
     is then the root of a perfect square, and later rounding sees the true tie.
     """
-    count = f"cast({weight} AS decimal(38, 0))"
-    n = _sum(f"nvl2({value}, {count}, 0)", over)
-    total = _sum(f"{count} * ({value})", over)
-    squares = _sum(f"{count} * ({value}) * ({value})", over)
-    spread = (n * squares - total * total).cast("double")
-    return F.sqrt(F.try_divide(spread * 400, (n * (n - 1)).cast("double"))) / 20
+    group = within(over)
+    n = f"cast(sum(nvl2({value}, {weight}, 0)) {group} AS decimal(19, 0))"
+    total = f"cast(sum({weight} * {value}) {group} AS decimal(19, 0))"
+    squares = f"sum(cast({weight} * {value} AS decimal(19, 0)) * {value}) {group}"
+    spread, pairs = f"double({n} * {squares} - {total} * {total})", f"double({n} * ({n} - 1))"
+    return F.expr(f"sqrt(try_divide(400 * {spread}, {pairs})) / 20")
 
 
 def whole_number_bin(value: str, low: str, high: str, bins: int) -> Column:

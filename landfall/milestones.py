@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 LANE = ("carrier", "origin_port", "dest_port")
+HAS_LANE = " AND ".join(f"{part} IS NOT NULL" for part in LANE)
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,8 @@ FINAL_TREES = 500
 
 # MLlib grows a forest level by level and plans each level on one thread. Several smaller groves, grown
 # side by side, keep the executors busy meanwhile.
-TREES_PER_GROVE = 125
+GROVES = 4
+MIN_GROVE_TREES = 25
 
 
 class Grove(RandomForestRegressionModel):
@@ -95,7 +96,8 @@ class RandomForest:
                 seed=self.seed + start,
             ).fit(data.rows)
 
-        edges = sorted({*range(0, self.trees, TREES_PER_GROVE), *stops, self.trees})
+        grove_size = max(math.ceil(self.trees / GROVES), MIN_GROVE_TREES)
+        edges = sorted({*range(0, self.trees, grove_size), *stops, self.trees})
         return Forest(self, concurrently(data.rows.sparkSession, grove, pairwise(edges)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
 from landfall.functions.numeric import round_half_even
-from landfall.milestones import ANCHORS, LANE
+from landfall.milestones import ANCHORS, HAS_LANE, LANE
 from landfall.operators.distributions import value_counts
 from landfall.operators.features import per_milestone
 from landfall.operators.joins import join_lookup
@@ -58,8 +58,8 @@ def rolling_backtest(shipments: DataFrame) -> DataFrame:
 
     A running total over each lane's quarterly counts replaces a refit per quarter.
     """
-    before = f"OVER (PARTITION BY {', '.join(MILESTONE_LANE)} ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    has_lane = " AND ".join(f"{part} IS NOT NULL" for part in LANE)
+    earlier_quarters = "ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = f"OVER (PARTITION BY {', '.join(MILESTONE_LANE)} {earlier_quarters})"
     scored = "sum(nvl2(y_hat, n, 0))"
     errors = named(
         n="sum(n)",
@@ -71,7 +71,7 @@ def rolling_backtest(shipments: DataFrame) -> DataFrame:
     return (
         value_counts(labelled, *MILESTONE_LANE, "quarter_start", "y")
         .withColumn("day", F.unix_date("quarter_start"))
-        .withColumn("y_hat", F.expr(f"if({has_lane}, sum(n * y) {before} / sum(n) {before}, NULL)"))
+        .withColumn("y_hat", F.expr(f"if({HAS_LANE}, sum(n * y) {before} / sum(n) {before}, NULL)"))
         .groupBy("milestone", "quarter_start")
         .agg(*errors)
     )

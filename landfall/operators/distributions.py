@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from landfall.functions.columns import Expression, named
-from landfall.functions.numeric import real_number_bin, weighted_std, whole_number_bin
+from landfall.functions.numeric import real_number_bin, weighted_std, whole_number_bin, within
 
 NEGLIGIBLE_DENSITY = 1e-12
 
@@ -30,7 +30,7 @@ def counted_quantile(value: str, probability: float) -> Column:
 
 def histogram(counts: DataFrame, value: str, by: Sequence[str], bins: int = 10) -> DataFrame:
     """Add up value counts in equal-width bins from each group's smallest value to its largest."""
-    group = f"OVER (PARTITION BY {', '.join(by)})"
+    group = within(by)
     bin_of = whole_number_bin if isinstance(counts.schema[value].dataType, IntegralType) else real_number_bin
     edges = named(bin_low=f"low + (bin - 1) * (high - low) / {bins}", bin_high=f"low + bin * (high - low) / {bins}")
     return (
@@ -47,17 +47,17 @@ def kernel_density(counts: DataFrame, value: str, by: Sequence[str], points: int
 
     The grid reaches three bandwidths beyond the data. Groups with a single distinct value give no rows.
     """
-    group = Window.partitionBy(*by)
-    extent = {
-        "total": F.sum("n").over(group),
-        "low": F.min(value).over(group),
-        "high": F.max(value).over(group),
-        "std": weighted_std(value, "n", group),
-    }
+    group = within(by)
+    extent = named(
+        total=f"sum(n) {group}",
+        low=f"min({value}) {group}",
+        high=f"max({value}) {group}",
+        std=weighted_std(value, "n", by),
+    )
     x = f"low - 3 * bandwidth + (point - 1) * (high - low + 6 * bandwidth) / {points - 1}"
     kernel = f"exp(-pow((x - {value}) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))"
     return (
-        counts.withColumns(extent)
+        counts.select("*", *extent)
         .where("high > low")
         .selectExpr("*", "std * pow(total, -0.2D) AS bandwidth", f"explode(sequence(1, {points})) AS point")
         .withColumn("x", F.expr(x))

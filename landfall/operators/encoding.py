@@ -46,7 +46,8 @@ def one_hot(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataFra
     """
     positions = [f"_position_{index}" for index in range(len(columns))]
     for index, column in enumerate(columns):
-        own_levels = levels.where(f"column = {index}").selectExpr(f"level AS {column}", f"position AS {positions[index]}")
+        renamed = named(**{column: "level", positions[index]: "position"})
+        own_levels = levels.where(f"column = {index}").select(*renamed)
         df = join_lookup(df, own_levels, [column])
     vector = {"ones": F.array_compact(F.array(*positions)), "width": levels.selectExpr("int(count(*))").scalar()}
     return df.withColumns(vector).drop(*positions)

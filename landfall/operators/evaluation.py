@@ -39,9 +39,14 @@ def with_outcomes(predictions: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def scored_shipments(log: DataFrame, runs: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One row per record and run: the prediction, the outcome and the error. Retried writes count once."""
+    """One row per record and run: the prediction, the outcome and the error. Retried writes count once.
+
+    Records are numbered as they arrive and the log starts long after the history does. Its smallest id
+    reaches the scan of the shipments, which then skips the earlier years unread.
+    """
     predictions = logged_predictions(log.select("record_id", "run_id", "y_hat"), runs).distinct()
-    return with_outcomes(predictions, shipments).selectExpr(
+    since_first_logged = shipments.where(F.col("record_id") >= log.agg(F.min("record_id")).scalar())
+    return with_outcomes(predictions, since_first_logged).selectExpr(
         "record_id", "run_id", "milestone", "in_service", *LANE, "anchor_date", "unload", "y", "y_hat", "error"
     )
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import evaluated_once, named
-from landfall.operators.joins import join_lookup
-from landfall.sources.schemas import SOURCE_FIELDS, ddl
+from landfall.operators.joins import join_lookup, union_batches
+from landfall.sources.schemas import LATIN_1, SOURCE_FIELDS, ddl
 
-ENCODING = "ISO-8859-1"
+PROBLEMS = ("empty_line", "wrong_field_count", "misplaced_quote")
 
 # A field is quoted, with inner quotes doubled, or holds no quote at all. The quantifiers are possessive,
 # so that a line of any length is checked in one sweep.
@@ -20,7 +20,7 @@ _INDEX_HEADER = r'^("?)(?:Unnamed: 0)?\1(?:,|\z)'
 # Only a quote escapes a quote. Empty fields, quoted or not, are read as NA and so become null too.
 _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": "NA", "emptyValue": "NA"}
 _INDEXED_LAYOUT = dict.fromkeys(("row_index", *SOURCE_FIELDS), "string")
-_TEXT = f"decode(raw_line, '{ENCODING}')"
+_TEXT = f"decode(raw_line, '{LATIN_1}')"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -53,6 +53,28 @@ def accepted_records(checked: DataFrame) -> DataFrame:
     return checked.where("problem IS NULL").select("file_id", "line_no", "batch", *customer, fields).drop("row_index")
 
 
+def numbered_records(lines: DataFrame) -> DataFrame:
+    """The accepted records with a unique ``record_id``: their line's number, counted on through the files."""
+    files = lines.groupBy("file_id").agg(*named(size="max(line_no)"))
+    offsets = files.selectExpr("file_id", "sum(size) OVER (ORDER BY file_id) - size AS lines_before")
+    records = join_lookup(accepted_records(check_lines(lines)), offsets, ["file_id"], "inner")
+    return records.withColumn("record_id", F.expr("lines_before + line_no")).drop("lines_before")
+
+
 def malformed_lines(checked: DataFrame) -> DataFrame:
     """The other lines of :func:`check_lines`, byte for byte, with where they stood and what is wrong."""
-    return checked.where("problem IS NOT NULL").select("file_id", "file_name", "batch", "line_no", "problem", "raw_line")
+    malformed = checked.where("problem IS NOT NULL")
+    return malformed.select("file_id", "file_name", "batch", "line_no", "problem", "raw_line")
+
+
+def audit_files(lines: DataFrame) -> DataFrame:
+    """Per file: its lines below the header, how many are accepted, and how many have each problem."""
+    file = ("file_id", "batch", "file_name")
+    headers = lines.where("line_no = 1").select(*file, "line_no")
+    outcomes = named(
+        lines="count_if(line_no > 1)",
+        accepted="count_if(line_no > 1 AND problem IS NULL)",
+        **{problem: f"count_if(problem = '{problem}')" for problem in PROBLEMS},
+        first_bad_line="min(line_no) FILTER (WHERE problem IS NOT NULL)",
+    )
+    return union_batches([check_lines(lines), headers]).groupBy(*file).agg(*outcomes)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import named
 from landfall.functions.dates import weekday_name
 from landfall.functions.shipments import MEASURES, inputs_of, measures
 from landfall.milestones import MILESTONES, Milestone, by_milestone
@@ -148,3 +149,21 @@ def request_features(requests: DataFrame, lookups: Lookups, milestones: Sequence
     return with_features(requests, lookups, milestones).withColumns(
         {**own_features, "scorable": F.expr(has_all_features(milestones))}
     )
+
+
+def feature_gaps(featured: DataFrame) -> DataFrame:
+    """Per milestone and feature: its requests, those lacking it, and those that lack nothing else."""
+    gaps = by_milestone(lambda m: " + ".join(f"int({feature} IS NULL)" for feature in m.features))
+    is_used = by_milestone(lambda m: f"feature IN {m.features}")
+    counts = named(
+        requests="count(*)",
+        lacking="count_if(value IS NULL)",
+        only_gap="count_if(value IS NULL AND gaps = 1)",
+    )
+    return (
+        featured.withColumn("gaps", F.expr(gaps))
+        .unpivot(["milestone", "gaps"], ALL_FEATURES, "feature", "value")
+        .groupBy("milestone", "feature")
+        .agg(*counts)
+        .where(is_used)
+    )

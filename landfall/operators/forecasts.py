@@ -52,7 +52,10 @@ def with_arrival_window(predictions: DataFrame, bounds: DataFrame, add_bounds: b
     """
     low, high = whole_days("q10"), whole_days("q90")
     to_earliest, to_latest = (low, high) if add_bounds else (-high, -low)
-    window = {"earliest": F.date_add("estimated_unload", to_earliest), "latest": F.date_add("estimated_unload", to_latest)}
+    window = {
+        "earliest": F.date_add("estimated_unload", to_earliest),
+        "latest": F.date_add("estimated_unload", to_latest),
+    }
     bounded = join_lookup(predictions, bounds.select(*MILESTONE_LANE, "q10", "q90"), MILESTONE_LANE)
     return with_estimated_unload(bounded).withColumns(window)
 

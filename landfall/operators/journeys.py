@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import evaluated_once, named
 from landfall.functions.shipments import measures
 from landfall.operators.distributions import value_counts
-from landfall.operators.joins import join_lookup
 from landfall.operators.statistics import PLAUSIBLE_ORIGIN_DWELL
 
 VESSEL_CALL = ("carrier", "dest_port", "ata")
@@ -30,15 +29,14 @@ def vessel_call_spread(shipments: DataFrame) -> DataFrame:
     return shipments.dropna(subset=VESSEL_CALL).groupBy(*VESSEL_CALL).agg(*spread)
 
 
-def on_busiest_calls(shipments: DataFrame) -> DataFrame:
-    """The shipments of each port's call with the most records; ties go to the earliest, then by carrier."""
-    busiest = (
+def busiest_calls(shipments: DataFrame) -> DataFrame:
+    """Each port's vessel call with the most records; ties go to the earliest, then by carrier."""
+    return (
         value_counts(shipments.dropna(subset=VESSEL_CALL), *VESSEL_CALL)
         .groupBy("dest_port")
         .agg(*named(call="min(struct(-n, ata, carrier))"))
         .select("call.carrier", "dest_port", "call.ata")
     )
-    return join_lookup(shipments, busiest, VESSEL_CALL, "left_semi")
 
 
 def drill_down(df: DataFrame, **conditions: object) -> DataFrame:
@@ -69,7 +67,8 @@ def timelines(shipments: DataFrame, events: Sequence[str] = EVENTS) -> DataFrame
 
     def entry(step: int, event: str) -> str:
         overtook = " OR ".join(["false", *(f"{earlier} > {event}" for earlier in events[:step])])
-        return f"struct({event} AS event_date, {step} AS step, '{event}' AS event, ({overtook}) IS TRUE AS out_of_order)"
+        sort_key = f"{event} AS event_date, {step} AS step"
+        return f"struct({sort_key}, '{event}' AS event, ({overtook}) IS TRUE AS out_of_order)"
 
     timeline = F.expr(f"sort_array(array({', '.join(entry(step, event) for step, event in enumerate(events))}))")
     undated = " + ".join(f"int({event} IS NULL)" for event in events)

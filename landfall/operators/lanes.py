@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import Expression, named
@@ -43,10 +43,9 @@ def with_lane_zscore(shipments: DataFrame) -> DataFrame:
 
 def zscore_counts(shipments: DataFrame, **groups: Expression) -> DataFrame:
     """The scores of :func:`with_lane_zscore` as counts ``n`` per lane, value and group, in a single pass."""
-    lane = Window.partitionBy(*LANE)
     return (
         value_counts(shipments.dropna(subset=[*LANE, "y_depart"]), *LANE, "y_depart", *named(**groups))
-        .withColumns({"mean": weighted_mean("y_depart", "n", lane), "std": weighted_std("y_depart", "n", lane)})
+        .withColumns({"mean": weighted_mean("y_depart", "n", LANE), "std": weighted_std("y_depart", "n", LANE)})
         .where("std IS NOT NULL")
         .selectExpr(*groups, f"{_ZSCORE} AS zscore", "n")
     )
@@ -123,7 +122,8 @@ def leg_breakdown(shipments: DataFrame) -> DataFrame:
     """Mean and deviation of each leg per lane, over shipments whose dates are complete and in order."""
     in_order = "book_date <= actual_receipt AND actual_receipt <= atd AND atd <= ata AND ata <= unload"
     legs = ", ".join(
-        f"struct('{leg}' AS leg, count(*) AS n, avg({leg}) AS mean_days, stddev_samp({leg}) AS std_days)" for leg in LEGS
+        f"struct('{leg}' AS leg, count(*) AS n, avg({leg}) AS mean_days, stddev_samp({leg}) AS std_days)"
+        for leg in LEGS
     )
     return (
         shipments.dropna(subset=LANE)
@@ -144,7 +144,8 @@ def carrier_reliability(shipments: DataFrame, min_sailings: int = MIN_RANKED_SAI
         on_time_share="count_if(ata <= eta) / count(*)",
         mean_delay="avg(datediff(ata, eta))",
     )
-    position = "row_number() OVER (PARTITION BY origin_port, dest_port ORDER BY on_time_share DESC, sailings DESC, carrier)"
+    best_first = "on_time_share DESC, sailings DESC, carrier"
+    position = f"row_number() OVER (PARTITION BY origin_port, dest_port ORDER BY {best_first})"
     return (
         shipments.select(*SAILING)
         .dropna()

@@ -22,13 +22,16 @@ TRAILING = (-2, 0)
 
 
 def daily_volume(imports: DataFrame) -> DataFrame:
-    """Containers per port and day. Records without a port or a readable date are left out."""
+    """Containers per port and day. Records without a port or a readable date are left out.
+
+    A day has only one valid spelling, so records are added up by its text and each text is parsed once.
+    """
     return (
         imports.where("port IS NOT NULL")
-        .select("port", "containers", *named(arrival_date=evaluated_once(iso_date("arrival_date"))))
-        .where("arrival_date IS NOT NULL")
-        .groupBy("port", "arrival_date")
+        .groupBy("port", *named(day="left(arrival_date, 10)"))
         .agg(*named(containers="coalesce(sum(containers), 0)"))
+        .select("port", *named(arrival_date=evaluated_once(iso_date("day"))), "containers")
+        .where("arrival_date IS NOT NULL")
     )
 
 

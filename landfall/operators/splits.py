@@ -32,16 +32,11 @@ def time_split(df: DataFrame, date: str = "unload", days: int = YEAR, by: Sequen
 def recency_weighted(df: DataFrame, date: str = "unload", held_out: int = YEAR, doubled: int = YEAR) -> DataFrame:
     """Drop the latest ``held_out`` days and add ``weight``: 2 for the ``doubled`` days before them, else 1.
 
-    The doubled stretch is counted back from the latest date that is kept. One pass over the distinct
-    dates finds both limits, which then reach the scan of ``df`` as constants.
+    The doubled stretch is counted back from the latest date that is kept. One pass gathers the distinct
+    days, which the calendar bounds, and gives both limits; they then reach the scan of ``df`` as constants.
     """
-    last_kept = (
-        df.select(date)
-        .distinct()
-        .agg(*named(dates=f"collect_list(unix_date({date}))", cutoff=f"max(unix_date({date})) - {held_out}"))
-        .selectExpr("array_max(filter(dates, day -> day < cutoff))")
-        .first()[0]
-    )
+    days = named(days=f"collect_set(unix_date({date}))", cutoff=f"max(unix_date({date})) - {held_out}")
+    last_kept = df.agg(*days).selectExpr("array_max(filter(days, day -> day < cutoff))").first()[0]
     limit = f"date_from_unix_date({'NULL' if last_kept is None else last_kept})"
     return df.where(f"{date} <= {limit}").withColumn("weight", F.expr(f"if({date} > {limit} - {doubled}, 2, 1)"))
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
 from landfall.functions.dates import weekday_name
 from landfall.functions.numeric import round_half_even, weighted_mean, weighted_std
 from landfall.functions.shipments import measures
-from landfall.milestones import LANE
+from landfall.milestones import HAS_LANE, LANE
 from landfall.operators.joins import union_batches
 from landfall.operators.splits import recency_weighted
 from landfall.session import concurrently
@@ -107,8 +107,7 @@ def _dwell(history: DataFrame, keys: tuple[str, ...], leg: str) -> DataFrame:
         f"{leg}_mean": round_half_even(weighted_mean(leg, "weight"), 1),
         f"{leg}_std": round_half_even(weighted_std(leg, "weight"), 1),
     }
-    counts = history.dropna(subset=keys).groupBy(*keys, leg).agg(*named(weight="sum(weight)"))
-    return counts.groupBy(*keys).agg(*named(n="sum(weight)", **moments))
+    return history.dropna(subset=keys).groupBy(*keys).agg(*named(n="sum(weight)", **moments))
 
 
 def discharge_dwell(history: DataFrame) -> DataFrame:
@@ -123,14 +122,12 @@ def origin_dwell(history: DataFrame) -> DataFrame:
 
 def quarter_index(history: DataFrame) -> DataFrame:
     """How many lane deviations the transit times of each quarter lie from their lane's mean, on average."""
-    lane = Window.partitionBy(*LANE)
-    norm = {"mean": weighted_mean("y_depart", "weight", lane), "std": weighted_std("y_depart", "weight", lane)}
-    has_lane = " AND ".join(f"{part} IS NOT NULL" for part in LANE)
+    norm = {"mean": weighted_mean("y_depart", "weight", LANE), "std": weighted_std("y_depart", "weight", LANE)}
     return (
         history.groupBy(*LANE, "quarter", "y_depart")
         .agg(*named(weight="sum(weight)"))
         .withColumns(norm)
-        .selectExpr("quarter", "weight", f"if({has_lane}, try_divide(y_depart - mean, std), NULL) AS z")
+        .selectExpr("quarter", "weight", f"if({HAS_LANE}, try_divide(y_depart - mean, std), NULL) AS z")
         .where("quarter IS NOT NULL")
         .groupBy("quarter")
         .agg(*named(n="sum(nvl2(z, weight, 0))", quarter_z=round_half_even(weighted_mean("z", "weight"), 4)))

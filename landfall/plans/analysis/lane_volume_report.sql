@@ -4,5 +4,6 @@ WITH lanes AS (
     WHERE COLUMNS(['carrier', 'origin_port', 'dest_port']) NOT IN ('', 'NA')
     GROUP BY carrier, origin_port, dest_port
 )
-SELECT * EXCLUDE (lo, hi), CASE WHEN hi = lo THEN 1 ELSE least(10 * (records - lo) // (hi - lo) + 1, 10) END::INT AS size_bin
+SELECT * EXCLUDE (lo, hi),
+    CASE WHEN hi = lo THEN 1 ELSE least(10 * (records - lo) // (hi - lo) + 1, 10) END::INT AS size_bin
 FROM lanes

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import named
 from landfall.milestones import ANCHORS, LABELS, LANE, RECEIVED
 from landfall.operators import journeys, lanes, profiling
-from landfall.operators.distributions import kernel_density, value_counts
+from landfall.operators.distributions import counted_quantile, kernel_density, value_counts
 from landfall.operators.features import per_milestone
-from landfall.operators.ranking import approximate_quantiles, page
+from landfall.operators.joins import join_lookup
+from landfall.operators.ranking import page
 from landfall.plans.dataset import Dataset
 from landfall.plans.results import output_or_scratch
 from landfall.sources.csv_files import write_csv
@@ -51,7 +53,11 @@ def lane_volume_report(spark: SparkSession, data_dir: str, output: str | None =
 def approx_network_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct shippers, bookings and containers, per customer and overall, in bounded memory."""
     return profiling.approximate_distinct_counts(
-        _extracts(spark, data_dir), "customer", shippers="shipper", bookings="booking_number", containers="equipment_number"
+        _extracts(spark, data_dir),
+        by="customer",
+        shippers="shipper",
+        bookings="booking_number",
+        containers="equipment_number",
     )
 
 
@@ -76,10 +82,15 @@ def transit_densities(spark: SparkSession, data_dir: str, points: int = 100) ->
 
 
 def approx_transit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst-case transit days per route and milestone, in bounded memory, for quoting lead times."""
+    """Typical and worst-case transit days per route and milestone, in bounded memory, for quoting lead times.
+
+    The summary kept for each route is a count per whole day. It merges like a sketch and has no error.
+    """
     route = ("origin_port", "dest_port")
-    labelled = per_milestone(Dataset(spark, data_dir).shipments(*route, *ANCHORS, "unload")).dropna(subset=[*route, "y"])
-    return approximate_quantiles(labelled, ["milestone", *route], "y", {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9})
+    labelled = per_milestone(Dataset(spark, data_dir).shipments(*route, *ANCHORS, "unload"))
+    quantiles = {f"p{percent}": counted_quantile("y", percent / 100) for percent in (25, 50, 75, 90)}
+    counts = value_counts(labelled, "milestone", *route, "y").dropna()
+    return counts.groupBy("milestone", *route).agg(*named(n="sum(n)", **quantiles))
 
 
 def lane_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +143,8 @@ def congestion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the new year closure slows departures at each origin port."""
-    return journeys.holiday_effect(Dataset(spark, data_dir).shipments("origin_port", "holiday", "actual_receipt", "etd", "atd"))
+    columns = ("origin_port", "holiday", "actual_receipt", "etd", "atd")
+    return journeys.holiday_effect(Dataset(spark, data_dir).shipments(*columns))
 
 
 def milestone_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +154,8 @@ def milestone_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vessel_call_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much transit time differs among shipments that arrived on the same vessel call."""
-    return journeys.vessel_call_spread(Dataset(spark, data_dir).shipments(*journeys.VESSEL_CALL, "equipment_number", "y_depart"))
+    columns = (*journeys.VESSEL_CALL, "equipment_number", "y_depart")
+    return journeys.vessel_call_spread(Dataset(spark, data_dir).shipments(*columns))
 
 
 def vessel_call_drill_down(
@@ -161,11 +174,13 @@ def vessel_call_drill_down(
     yyyy-MM-dd), a container, a port, or a range of days from arrival to unload.
     """
     columns = ("record_id", *journeys.VESSEL_CALL, "equipment_number", "atd", "unload", "pod")
-    given = {"carrier": carrier, "dest_port": dest_port, "ata": ata, "equipment_number": container, "pod": (min_pod, max_pod)}
-    conditions = {name: wanted for name, wanted in given.items() if wanted not in (None, (None, None))}
-    shipments = Dataset(spark, data_dir).shipments(*columns, reread=not conditions)
-    chosen = journeys.drill_down(shipments, **conditions) if conditions else journeys.on_busiest_calls(shipments)
-    return chosen.select(*columns)
+    equal = {"carrier": carrier, "dest_port": dest_port, "ata": ata, "equipment_number": container}
+    conditions = {name: wanted for name, wanted in equal.items() if wanted is not None}
+    dataset = Dataset(spark, data_dir)
+    if conditions or min_pod is not None or max_pod is not None:
+        return journeys.drill_down(dataset.shipments(*columns), **conditions, pod=(min_pod, max_pod))
+    calls = journeys.busiest_calls(dataset.shipments(*journeys.VESSEL_CALL))
+    return join_lookup(dataset.shipments(*columns), calls, journeys.VESSEL_CALL, "left_semi").select(*columns)
 
 
 def slowest_shipments_page(spark: SparkSession, data_dir: str, offset: int = 100, size: int = 100) -> DataFrame:

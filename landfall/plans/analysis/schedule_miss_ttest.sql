@@ -4,7 +4,8 @@ WITH groups AS (
     SELECT count(*) FILTER (on_schedule) AS n_on, count(*) FILTER (NOT on_schedule) AS n_off,
         avg(zscore) FILTER (on_schedule) AS mean_on, avg(zscore) FILTER (NOT on_schedule) AS mean_off,
         n_on + n_off - 2 AS df,
-        (n_on * var_pop(zscore) FILTER (on_schedule) + n_off * var_pop(zscore) FILTER (NOT on_schedule)) / nullif(df, 0) AS v,
+        n_on * var_pop(zscore) FILTER (on_schedule) + n_off * var_pop(zscore) FILTER (NOT on_schedule) AS squares,
+        squares / nullif(df, 0) AS v,
         (mean_on - mean_off) / sqrt(nullif(v, 0) * (1 / n_on + 1 / n_off)) AS t,
         atan(abs(t) / sqrt(greatest(df, 1))) AS angle
     FROM lane_zscores

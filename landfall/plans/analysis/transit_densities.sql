@@ -9,7 +9,8 @@ WITH observations AS (
     GROUP BY series
     HAVING count(DISTINCT v) > 1
 ), grid AS (
-    SELECT *, low + (point - 1) * (high - low) / 99 AS x FROM (SELECT *, unnest(range(1, 101))::INT AS point FROM extents)
+    SELECT *, low + (point - 1) * (high - low) / 99 AS x
+    FROM (SELECT *, unnest(range(1, 101))::INT AS point FROM extents)
 ), estimates AS (
     SELECT series, point, x, avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density, h AS bandwidth
     FROM grid JOIN observations USING (series)

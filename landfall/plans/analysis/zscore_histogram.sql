@@ -5,6 +5,7 @@ WITH binned AS (
     FROM lane_zscores
     WINDOW departures AS (PARTITION BY on_schedule)
 )
-SELECT on_schedule, bin, lo + (bin - 1) * (hi - lo) / 10 AS bin_low, lo + bin * (hi - lo) / 10 AS bin_high, count(*) AS n
+SELECT on_schedule, bin, lo + (bin - 1) * (hi - lo) / 10 AS bin_low, lo + bin * (hi - lo) / 10 AS bin_high,
+    count(*) AS n
 FROM binned
 GROUP BY ALL

@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from landfall.plans.analysis import reports as analysis
+from landfall.plans.cleaning import intake
 from landfall.plans.cleaning import jobs as cleaning
 from landfall.plans.evaluation import reports as evaluation
 from landfall.plans.features import tables as features
@@ -18,9 +19,10 @@ from landfall.plans.forecasting import jobs as forecasting
 from landfall.plans.ports import jobs as ports
 from landfall.plans.statistics import jobs as statistics
 from landfall.plans.streams import jobs as streams
-from landfall.plans.training import comparison, forests, legacy
+from landfall.plans.training import comparison, forests, legacy, refresh
 
-_MODULES = (cleaning, ports, statistics, features, forests, comparison, legacy, forecasting, evaluation, analysis, streams)
+_TRAINING = (forests, refresh, comparison, legacy)
+_MODULES = (intake, cleaning, ports, statistics, features, *_TRAINING, forecasting, evaluation, analysis, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import cleaning
 from landfall.operators.cleaning import DEFAULT_RULES, CleaningRules
-from landfall.operators.extract_lines import accepted_records, check_lines, malformed_lines
+from landfall.operators.extract_lines import accepted_records, audit_files, check_lines, malformed_lines
 from landfall.operators.joins import join_lookup
 from landfall.operators.order_lines import LINE_KEY, merge_records
 from landfall.plans.dataset import Dataset
@@ -28,7 +28,9 @@ def _delivered_lines(dataset: Dataset, delivery: str | None) -> DataFrame:
     return read_extract_lines(dataset.spark, delivery) if delivery else dataset.input("extract_lines")
 
 
-def load_extract_files(spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None) -> DataFrame:
+def load_extract_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
+) -> DataFrame:
     """Read the customers' Latin-1 CSV extracts into one table of 42 named fields.
 
     Stores the accepted ``records``, which it returns, and a ``quarantine`` of malformed lines. The lines
@@ -40,6 +42,11 @@ def load_extract_files(spark: SparkSession, data_dir: str, output: str | None =
     return read_table_set(spark, folder)["records"]
 
 
+def extract_file_audit(spark: SparkSession, data_dir: str, delivery: str | None = None) -> DataFrame:
+    """Account for every line of every delivered file, to tell which files a customer should send again."""
+    return audit_files(_delivered_lines(Dataset(spark, data_dir), delivery))
+
+
 def typed_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the US-bound, unloaded records, name their real carrier and add the four transit-time labels."""
     return Dataset(spark, data_dir).shipments(*TYPED_SHIPMENTS)
@@ -59,7 +66,9 @@ def clean_shipments(
     return write_table(dataset.clean(dataset.input("shipment_extracts"), rules=rules), output_or_scratch(spark, output))
 
 
-def clean_extract_files(spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None) -> DataFrame:
+def clean_extract_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
+) -> DataFrame:
     """Add newly delivered CSV files to a stored clean table, and return the whole table.
 
     Files that the table already holds are passed over, so the job can be run again at any time.
@@ -85,7 +94,8 @@ def merge_resent_records(
     spark: SparkSession, data_dir: str, output: str | None = None, fields: Sequence[str] = ("atd", "ata", "unload")
 ) -> DataFrame:
     """Upsert the extracts into a stored table with one row per order line, holding its latest ``fields``."""
-    records = Dataset(spark, data_dir).input("shipment_extracts").select("record_id", *LINE_KEY, "batch", *fields, "exported_at")
+    extracts = Dataset(spark, data_dir).input("shipment_extracts")
+    records = extracts.select("record_id", *LINE_KEY, "batch", *fields, "exported_at")
     table = LoadHistory(spark, output_or_scratch(spark, output))
     for batch in _BATCHES_IN_ORDER:
         merge_batch(table, records.where(batch))

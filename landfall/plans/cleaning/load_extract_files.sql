@@ -1,22 +1,4 @@
-WITH decoded AS (
-    -- In Latin-1 every byte is the code point of its character.
-    SELECT *, coalesce(array_to_string([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(raw_line), '..')], ''), '') AS line
-    FROM extract_lines
-), split AS (
-    SELECT *, regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",]*))+') AS well_formed,
-        [
-            CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(',' || line, ',((?:"[^"]*"|[^,])*)', 1)
-        ] AS fields
-    FROM decoded
-), records AS (
-    SELECT body.*, [
-        nullif(nullif(field, ''), 'NA')
-        FOR field IN CASE WHEN header.fields[1] IN ('', 'Unnamed: 0') THEN body.fields[2:] ELSE body.fields END
-    ] AS f
-    FROM split body LEFT JOIN split header ON header.file_id = body.file_id AND header.line_no = 1
-    WHERE body.line_no > 1 AND body.well_formed
-)
+-- uses: split_lines
 SELECT file_id, line_no, batch, regexp_replace(file_name, '\.csv$', '') AS customer,
     f[1] AS po_line_uploaded, f[2] AS poh_client_date, f[3] AS poh_upload_date, f[4] AS book_date,
     f[5] AS receipt_date, f[6] AS consolidation_date, f[7] AS etd, f[8] AS eta, f[9] AS atd, f[10] AS ata,
@@ -27,5 +9,5 @@ SELECT file_id, line_no, batch, regexp_replace(file_name, '\.csv$', '') AS custo
     f[30] AS earliest_receipt, f[31] AS expected_receipt, f[32] AS latest_receipt, f[33] AS actual_receipt,
     f[34] AS empty_dispatch, f[35] AS gate_in, f[36] AS loaded_on_vessel, f[37] AS consolidation_date_2,
     f[38] AS unload, f[39] AS gate_out, f[40] AS empty_return, f[41] AS equipment_number, f[42] AS confirmation_date
-FROM records
-WHERE len(f) = 42
+FROM split_lines
+WHERE line_no > 1 AND well_formed AND len(f) = 42

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.milestones import MILESTONES
 from landfall.operators import baseline, evaluation
 from landfall.operators.baseline import LABEL_INPUTS
 from landfall.operators.forecasts import with_arrival_window
+from landfall.operators.joins import union_batches
+from landfall.operators.splits import IS_TEST, IS_TRAIN, time_split
 from landfall.plans.dataset import Dataset
 from landfall.plans.results import output_or_scratch
 from landfall.sources.scratch import materialize
-from landfall.sources.tables import append_results, write_table
+from landfall.sources.tables import append_results, read_scored, write_table
 
 
 def lane_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,8 +37,13 @@ def regression_metrics(spark: SparkSession, data_dir: str, output: str | None =
     return append_results(evaluation.run_metrics(Dataset(spark, data_dir).scored()), output_or_scratch(spark, output))
 
 
-def error_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact 10% and 90% quantiles of the in-service models' errors, per milestone and lane."""
+def error_bounds(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
+    """The exact 10% and 90% quantiles of the in-service models' errors, per milestone and lane.
+
+    ``scored`` names the stored rows of a backtest of all milestones, to use instead of the forecast log.
+    """
+    if scored:
+        return evaluation.error_bounds(union_batches(read_scored(spark, scored, m.name) for m in MILESTONES))
     return Dataset(spark, data_dir).error_bounds
 
 
@@ -56,6 +64,17 @@ def band_coverage(spark: SparkSession, data_dir: str, add_bounds: bool = False)
     return evaluation.band_coverage(arrival_windows(spark, data_dir, add_bounds))
 
 
+def forward_band_coverage(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Band coverage in each milestone's last ``days``, with bounds from the shipments unloaded before them.
+
+    ``band_coverage`` judges bounds on the errors they came from, which flatters them on thin lanes. This is
+    the coverage that customers would have seen.
+    """
+    split = time_split(materialize(Dataset(spark, data_dir).scored("in_service")), days=days, by=["milestone"])
+    bounds = evaluation.error_bounds(split.where(IS_TRAIN))
+    return evaluation.band_coverage(with_arrival_window(split.where(IS_TEST), bounds))
+
+
 def best_configs(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The best forest settings tried for each milestone."""
     dataset = Dataset(spark, data_dir)

@@ -1,5 +1,6 @@
 -- uses: milestone_labels
-SELECT DISTINCT record_id, run_id, milestone, in_service, carrier, origin_port, dest_port, anchor_date, unload, y, y_hat,
+SELECT DISTINCT record_id, run_id, milestone, in_service, carrier, origin_port, dest_port,
+    anchor_date, unload, y, y_hat,
     y_hat - y AS error
 FROM forecast_log
 JOIN model_runs USING (run_id)

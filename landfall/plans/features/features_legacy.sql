@@ -7,7 +7,9 @@ WITH described AS (
         stddev_samp(ata - atd) OVER (PARTITION BY carrier, origin_port, dest_port) AS std_route,
         avg(ata - atd) OVER (PARTITION BY carrier, origin_port, dest_port, dayname(atd)) AS mean_schedule,
         cap, holiday,
-        (quarter(etd) = 1 IS TRUE)::INT AS q1, (quarter(etd) = 2 IS TRUE)::INT AS q2, (quarter(etd) = 3 IS TRUE)::INT AS q3
+        (quarter(etd) = 1 IS TRUE)::INT AS q1,
+        (quarter(etd) = 2 IS TRUE)::INT AS q2,
+        (quarter(etd) = 3 IS TRUE)::INT AS q3
     FROM clean_shipments
     WINDOW origin AS (PARTITION BY origin_port, shipper), discharge AS (PARTITION BY dest_port, customer)
     QUALIFY carrier || origin_port || dest_port || shipper IS NOT NULL

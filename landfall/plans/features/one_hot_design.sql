@@ -1,7 +1,10 @@
 -- uses: clean_shipments
 WITH levels AS (
     SELECT *, (row_number() OVER (ORDER BY field, level) - 1)::INT AS position
-    FROM (SELECT DISTINCT unnest([1, 2, 3]) AS field, unnest([carrier, origin_port, dest_port]) AS level FROM clean_shipments)
+    FROM (
+        SELECT DISTINCT unnest([1, 2, 3]) AS field, unnest([carrier, origin_port, dest_port]) AS level
+        FROM clean_shipments
+    )
     WHERE level IS NOT NULL
 )
 SELECT record_id, [p FOR p IN [c.position, o.position, d.position] IF p IS NOT NULL] AS ones,

@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT DISTINCT request_id, shipment_ref, milestone, customer, carrier, shipper, origin_port, dest_port, origin_service,
+    SELECT DISTINCT
+        request_id, shipment_ref, milestone, customer, carrier, shipper, origin_port, dest_port, origin_service,
         regexp_extract(COLUMNS('book_date|receipt|gate_in|etd|atd|eta'), '^(?:0000|(\d{4}-\d\d-\d\d))', 1)
     FROM transport_requests
 ), typed AS (

@@ -13,14 +13,17 @@ from landfall.sources.scratch import scratch_path
 from landfall.sources.tables import write_table
 
 
-def load_port_import_files(spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None) -> DataFrame:
+def load_port_import_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Stack a folder of numbered import CSV files into one stored table, and return control totals per file.
 
     Without a folder of ``files``, the ``port_imports`` table is exported to one and loaded from there, which
     gives the totals that a recipient of that export must arrive at.
     """
     if files is None:
-        files = write_csv(Dataset(spark, data_dir).input("port_imports"), scratch_path(spark, "imports"), ["import_file"])
+        imports = Dataset(spark, data_dir).input("port_imports")
+        files = write_csv(imports, scratch_path(spark, "imports"), partition_by=["import_file"])
     totals = named(
         records="count(*)",
         undated="count_if(arrival_date IS NULL)",

@@ -1,6 +1,7 @@
 -- uses: port_summary
 WITH binned AS (
-    SELECT port, round(cap * 100)::BIGINT AS c, min(c) OVER (PARTITION BY port) AS lo, max(c) OVER (PARTITION BY port) AS hi,
+    SELECT port, round(cap * 100)::BIGINT AS c,
+        min(c) OVER (PARTITION BY port) AS lo, max(c) OVER (PARTITION BY port) AS hi,
         CASE WHEN hi = lo THEN 1 ELSE least(10 * (c - lo) // (hi - lo) + 1, 10) END::INT AS bin
     FROM port_summary
     WHERE cap IS NOT NULL

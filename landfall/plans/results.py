@@ -51,7 +51,9 @@ def empty_without_training_rows(schema: str) -> Callable[[Job], Job]:
     return decorate
 
 
-def for_trainable(spark: SparkSession, milestones: Sequence[Milestone], work: Callable[[Milestone], Result]) -> list[Result]:
+def for_trainable(
+    spark: SparkSession, milestones: Sequence[Milestone], work: Callable[[Milestone], Result]
+) -> list[Result]:
     """Do the work for all milestones side by side, passing over those that have no training rows."""
 
     def attempt(milestone: Milestone) -> list[Result]:
@@ -67,6 +69,8 @@ def for_trainable(spark: SparkSession, milestones: Sequence[Milestone], work: Ca
     return results
 
 
-def stack_trainable(spark: SparkSession, milestones: Sequence[Milestone], work: Callable[[Milestone], DataFrame]) -> DataFrame:
+def stack_trainable(
+    spark: SparkSession, milestones: Sequence[Milestone], work: Callable[[Milestone], DataFrame]
+) -> DataFrame:
     """The rows that :func:`for_trainable` yields for each milestone, as one table."""
     return union_batches(for_trainable(spark, milestones, work))

@@ -1,7 +1,9 @@
 -- uses: repeated_history
 WITH scores AS (
     SELECT quarter(etd)::INT AS quarter,
-        CASE WHEN has_lane THEN (y_depart - avg(y_depart) OVER lane) / nullif(stddev_samp(y_depart) OVER lane, 0) END AS z
+        CASE WHEN has_lane
+            THEN (y_depart - avg(y_depart) OVER lane) / nullif(stddev_samp(y_depart) OVER lane, 0)
+        END AS z
     FROM repeated_history
     WHERE history = 'voyage'
     WINDOW lane AS (PARTITION BY carrier, origin_port, dest_port)

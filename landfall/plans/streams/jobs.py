@@ -20,27 +20,33 @@ from landfall.streaming.job import StreamingJob
 from landfall.streaming.shipments import CleanShipments, LaneStatistics, PortUtilisation
 
 
-def _catch_up(job: StreamingJob, data_dir: str, table: str, arrivals: str | None) -> DataFrame:
+def _catch_up(job: StreamingJob, data_dir: str, arrivals: str | None) -> DataFrame:
     if arrivals:
-        return job.catch_up(read_arrivals(job.spark, arrivals, table))
-    return job.catch_up(replay(job.spark, data_dir, table, staging=f"{job.output}/replay"))
+        return job.catch_up(read_arrivals(job.spark, arrivals, job.source))
+    return job.catch_up(replay(job.spark, data_dir, job.source, f"{job.output}/replay", job.fields))
 
 
-def stream_clean_shipments(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None) -> DataFrame:
+def stream_clean_shipments(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """Clean extract records as they arrive and add each to the clean table exactly once."""
     dataset = Dataset(spark, data_dir)
     job = CleanShipments(spark, output_or_scratch(spark, output), dataset.congestion_profile, dataset.holidays)
-    return _catch_up(job, data_dir, "shipment_extracts", arrivals)
+    return _catch_up(job, data_dir, arrivals)
 
 
-def stream_port_utilisation(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None) -> DataFrame:
+def stream_port_utilisation(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """Keep daily port volume and utilisation current while import records arrive, some of them months late."""
-    return _catch_up(PortUtilisation(spark, output_or_scratch(spark, output)), data_dir, "port_imports", arrivals)
+    return _catch_up(PortUtilisation(spark, output_or_scratch(spark, output)), data_dir, arrivals)
 
 
-def stream_lane_statistics(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None) -> DataFrame:
+def stream_lane_statistics(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """Keep each lane's transit time and days at sea current, without rereading the history."""
-    return _catch_up(LaneStatistics(spark, output_or_scratch(spark, output)), data_dir, "shipment_extracts", arrivals)
+    return _catch_up(LaneStatistics(spark, output_or_scratch(spark, output)), data_dir, arrivals)
 
 
 @empty_without_training_rows(
@@ -58,18 +64,22 @@ def stream_forecasts(
 ) -> DataFrame:
     """Serve one milestone's forecasts as requests arrive, from saved ``models`` or a forest trained first."""
     (bundle,) = ready_bundles(Dataset(spark, data_dir), [milestone_named(milestone)], models, trees)
-    return _catch_up(Forecasts(spark, output_or_scratch(spark, output), bundle), data_dir, "transport_requests", arrivals)
+    return _catch_up(Forecasts(spark, output_or_scratch(spark, output), bundle), data_dir, arrivals)
 
 
-def stream_forecast_board(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None) -> DataFrame:
+def stream_forecast_board(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """Keep one current lane-mean forecast per shipment, replaced as the shipment passes its milestones."""
     job = ForecastBoard(spark, output_or_scratch(spark, output), Dataset(spark, data_dir).lane_means())
-    return _catch_up(job, data_dir, "transport_requests", arrivals)
+    return _catch_up(job, data_dir, arrivals)
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """Watch the errors of the models in service over sliding four-week windows, to notice drift."""
     dataset = Dataset(spark, data_dir)
     shipments = dataset.shipments("record_id", *LABEL_INPUTS, reread=True)
     job = ErrorMonitor(spark, output_or_scratch(spark, output), dataset.input("model_runs"), shipments)
-    return _catch_up(job, data_dir, "forecast_log", arrivals)
+    return _catch_up(job, data_dir, arrivals)

@@ -96,7 +96,9 @@ def regression_tree_nodes(spark: SparkSession, data_dir: str, milestone: str = G
 
 
 @empty_without_training_rows(_PREDICTIONS)
-def boosted_trees(spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, depth: int = 5, trees: int = 100) -> DataFrame:
+def boosted_trees(
+    spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, depth: int = 5, trees: int = 100
+) -> DataFrame:
     """The latest year's days to unload, as predicted by gradient-boosted trees."""
     chosen, split = _holdout(spark, data_dir, milestone)
     model = BoostedTrees(Inputs(chosen.features), depth, trees).fit(split.where(IS_TRAIN))
@@ -104,7 +106,9 @@ def boosted_trees(spark: SparkSession, data_dir: str, milestone: str = GATE_IN.n
 
 
 @empty_without_training_rows(_PREDICTIONS)
-def neural_regressor(spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, epochs: int = EPOCHS) -> DataFrame:
+def neural_regressor(
+    spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, epochs: int = EPOCHS
+) -> DataFrame:
     """The latest year's days to unload, as predicted by a small neural network."""
     chosen, split = _holdout(spark, data_dir, milestone)
     network = _fit_network(split.where(IS_TRAIN), chosen, epochs)
@@ -112,7 +116,9 @@ def neural_regressor(spark: SparkSession, data_dir: str, milestone: str = GATE_I
 
 
 @empty_without_training_rows(EPOCH_SCHEMA)
-def neural_loss_history(spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, epochs: int = EPOCHS) -> DataFrame:
+def neural_loss_history(
+    spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, epochs: int = EPOCHS
+) -> DataFrame:
     """The network's training and validation loss epoch by epoch, to see convergence and overfitting."""
     chosen, split = _holdout(spark, data_dir, milestone)
     return small_table(spark, _fit_network(split.where(IS_TRAIN), chosen, epochs).history, EPOCH_SCHEMA)
@@ -138,13 +144,19 @@ def forest_grid_search(
         write_table_set(spark, {part: metrics.where(rows).drop("part") for part, rows in parts.items()}, folder)
 
     sizes = {f"n_{part}": f"max(n) FILTER (WHERE {rows})" for part, rows in parts.items()}
-    errors = {f"{part}_{error}": f"max({error}) FILTER (WHERE {rows})" for part, rows in parts.items() for error in ("mae", "mape")}
+    errors = {
+        f"{part}_{error}": f"max({error}) FILTER (WHERE {rows})"
+        for part, rows in parts.items()
+        for error in ("mae", "mape")
+    }
     position = F.expr("row_number() OVER (ORDER BY test_mape, test_mae, trees, depth)")
     return metrics.groupBy("depth", "trees").agg(*named(**sizes, **errors)).withColumn("position", position)
 
 
 @empty_without_training_rows(_IMPORTANCES)
-def feature_importance(spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, trees: int = FINAL_TREES) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, trees: int = FINAL_TREES
+) -> DataFrame:
     """The features, ranked by how much the hold-out forest relies on them."""
     chosen, split = _holdout(spark, data_dir, milestone)
     shares = RandomForest.for_milestone(chosen, trees).fit(split.where(IS_TRAIN)).importances()

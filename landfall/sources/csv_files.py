@@ -11,13 +11,11 @@ from landfall.functions.columns import named
 from landfall.functions.dates import dotted_date, iso_date
 from landfall.operators.joins import join_lookup
 from landfall.sources.filesystem import qualified
-from landfall.sources.schemas import INPUT_TABLES, Schema, conform, ddl, require_columns
+from landfall.sources.schemas import INPUT_TABLES, LATIN_1, Schema, conform, ddl, require_columns
 from landfall.sources.scratch import materialize
 from landfall.sources.tables import current_files
 from landfall.sources.versions import VersionedFolder
 
-LATIN_1 = "ISO-8859-1"
-
 # Quotes are doubled, backslashes and surrounding spaces are ordinary text, and a value may span lines.
 _DIALECT = {
     "header": True,

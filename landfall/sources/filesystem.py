@@ -21,12 +21,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of a folder; none if there is no such folder."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names of the entries of a folder that match a glob pattern; none if there is no such folder."""
     files, location = _locate(spark, folder)
     if not files.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [status.getPath().getName() for status in files.listStatus(location, matching)]
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
@@ -54,10 +55,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def create_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/landfall-{uuid.uuid4().hex}"
-    files, location = _locate(spark, path)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return path
+class TransientFolder:
+    """A new, uniquely named folder in ``parent``, removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/landfall-{uuid.uuid4().hex}"
+        self._files, self._location = _locate(spark, self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with all that was written to it."""
+        self._files.delete(self._location, True)

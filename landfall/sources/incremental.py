@@ -53,7 +53,9 @@ class KeyedTable:
     the whole table is written instead, so that readers never have many changes to merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, changes_per_snapshot: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, changes_per_snapshot: int = 16
+    ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.keys = list(keys)

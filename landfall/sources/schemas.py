@@ -10,6 +10,9 @@ from landfall.milestones import LABELS
 
 Schema = Mapping[str, str]
 
+# The encoding of delivered files, by the name that Spark accepts.
+LATIN_1 = "ISO-8859-1"
+
 # The 42 fields of a customer extract in file order, with what each one holds. All arrive as text.
 _EXTRACT_LAYOUT = {
     "po_line_uploaded": "date",

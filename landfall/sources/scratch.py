@@ -7,8 +7,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.session import concurrently
-from landfall.sources.filesystem import create_transient_folder
+from landfall.session import concurrently, is_local
+from landfall.sources.filesystem import TransientFolder
+
+_scratch_folders: list[TransientFolder] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,15 +18,26 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(create_transient_folder(spark, tempfile.gettempdir()))
+    spark.sparkContext.setCheckpointDir(TransientFolder(spark, tempfile.gettempdir()).path)
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, which lasts until the application ends."""
-    return f"{create_transient_folder(spark, shared_folder(spark))}/{name}"
+    folder = TransientFolder(spark, shared_folder(spark))
+    _scratch_folders.append(folder)
+    return f"{folder.path}/{name}"
+
+
+def release_scratch() -> None:
+    """Remove the scratch folders made so far, between the jobs of a long-lived application.
+
+    Results of earlier jobs may still read from them, so store or collect those first.
+    """
+    while _scratch_folders:
+        _scratch_folders.pop().remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

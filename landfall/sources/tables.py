@@ -22,14 +22,14 @@ def current_files(spark: SparkSession, path: str) -> str:
     return versions[-1].path if versions else str(path)
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where an input table lies in a data folder."""
-    return f"{data_dir}/{name}.parquet"
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the files of an input table lie in a data folder."""
+    return current_files(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table against its declared schema, failing clearly if a column is absent."""
-    path = input_path(data_dir, name)
+    path = input_path(spark, data_dir, name)
     return conform(spark.read.parquet(path), INPUT_TABLES[name], path)
 
 

@@ -37,7 +37,7 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path)))
+        markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path, "_v*.published")))
         return sorted(Version(int(m["number"]), m["label"] or "", f"{self.path}/{m['name']}") for m in markers)
 
     def is_published(self) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,23 +17,23 @@ REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, batch_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Stream the files that arrive in ``folder``, against the declared schema of an input table."""
-    return spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFilesPerTrigger", batch_files)
+    return reader.parquet(str(folder))
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, staging: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, table: str, staging: str, fields: Sequence[str] = ("*",)) -> DataFrame:
     """Stream a whole stored input table in several micro-batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies. One with too few files to make several batches is
-    first cut into pieces under ``staging``, once, so that a resumed replay finds the same files.
+    A table of many files is streamed where it lies. If there are too few to make several batches, its
+    ``fields`` are first cut into pieces under ``staging``, once, so that a resumed replay finds the same files.
     """
     rows, pieces = read_input(spark, data_dir, table), VersionedFolder(spark, staging)
-    folder = input_path(data_dir, table)
-    if not pieces.is_published() and len(rows.inputFiles()) < batches:
+    if not pieces.is_published() and len(rows.inputFiles()) < REPLAY_BATCHES:
         with pieces.publish() as folder:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    if pieces.is_published():
-        folder = pieces.current()
+            piece_size = math.ceil(rows.count() / REPLAY_BATCHES)
+            rows.select(*fields).write.option("maxRecordsPerFile", piece_size).parquet(folder)
+    folder = pieces.current() if pieces.is_published() else input_path(spark, data_dir, table)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+    return read_arrivals(spark, folder, table, min(max(round(files / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH))

@@ -18,6 +18,8 @@ from landfall.streaming.job import AppendingJob, UpsertingJob
 class Forecasts(AppendingJob):
     """Answers each request for a bundle's milestone exactly once. Its state is the ids answered so far."""
 
+    source = "transport_requests"
+
     def __init__(self, spark: SparkSession, output: str, bundle: Bundle):
         super().__init__(spark, output)
         self.bundle = bundle
@@ -31,6 +33,7 @@ class Forecasts(AppendingJob):
 class ForecastBoard(UpsertingJob):
     """Keeps each shipment's latest forecast beside its first, in whatever order its requests arrive."""
 
+    source = "transport_requests"
     keys = ("shipment_ref",)
     schema = (
         "shipment_ref bigint, request_id bigint, milestone string,"
@@ -68,6 +71,7 @@ class ErrorMonitor(UpsertingJob):
     ``shipments`` is scanned in every micro-batch, so it should be a stored or materialized table.
     """
 
+    source = "forecast_log"
     keys = ("milestone", "window_start")
     schema = "milestone string, window_start date, n bigint, bias double, mae double"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from landfall.session import is_local
 from landfall.sources.incremental import KeyedTable
 
 # Without watermarks the state only grows, so it is kept on disk and only its changes are checkpointed.
@@ -19,18 +21,35 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings while a stream starts, which is when it takes its own copy of them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open.
+
+    Every state partition costs files in every micro-batch, so a single machine gets one per core. On a
+    cluster ``spark.sql.shuffle.partitions`` decides, once and for all, at a stream's first start.
+    """
+    settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 class StreamingJob(ABC):
@@ -38,8 +57,15 @@ class StreamingJob(ABC):
 
     The table and the stream's checkpoint lie together under ``output``. Starting a job again with the same
     ``output`` resumes it, and a micro-batch that was cut short is neither lost nor applied twice.
+
+    Attributes:
+        source: The input table whose rows arrive.
+        fields: The columns of it that the job reads.
     """
 
+    source: str
+    fields: Sequence[str] = ("*",)
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = str(output)
@@ -62,10 +88,7 @@ class StreamingJob(ABC):
         """Run every ``interval``, such as ``"1 minute"``, or by default until the files present are done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._sink(self.transform(arrivals)).option("checkpointLocation", self.checkpoint_path)
-        # The number of state partitions is fixed at the first start, and each one costs files in every batch.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        is_local = self.spark.sparkContext.master.startswith("local")
-        with _defaults(self.spark, STATE_SETTINGS | (partitions if is_local else {})):
+        with _STARTING, _session_settings(self.spark, _stream_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:

@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions.columns import named
 from landfall.functions.numeric import weighted_mean, weighted_std
 from landfall.milestones import LANE
-from landfall.operators.cleaning import clean_shipments, type_shipments
+from landfall.operators.cleaning import clean_shipments, fields_behind, type_shipments
 from landfall.operators.distributions import value_counts
 from landfall.operators.ports import daily_volume, with_utilisation
 from landfall.operators.statistics import PLAUSIBLE_PASSAGE
+from landfall.sources.schemas import TYPED_SHIPMENTS
 from landfall.sources.scratch import materialize_all
 from landfall.streaming.job import AppendingJob, UpsertingJob
 
+_PASSAGE = (*LANE, "atd", "route", "pod", "y_depart")
+
 
 class CleanShipments(AppendingJob):
     """Cleans extract records as they arrive. It keeps no state and shuffles nothing."""
 
+    source = "shipment_extracts"
+    fields = fields_behind(TYPED_SHIPMENTS)
+
     def __init__(self, spark: SparkSession, output: str, profile: DataFrame, holidays: DataFrame):
         super().__init__(spark, output)
         self.calendars = materialize_all(spark, {"profile": profile, "holidays": holidays})
@@ -33,6 +39,8 @@ class PortUtilisation(UpsertingJob):
     totals and writes the days that differ from the stored ones.
     """
 
+    source = "port_imports"
+    fields = ("port", "arrival_date", "containers")
     keys = ("port", "arrival_date")
     schema = "port string, arrival_date date, containers bigint, max_cap bigint, cap double"
     output_mode = "complete"
@@ -51,6 +59,8 @@ class LaneStatistics(UpsertingJob):
     That is also how a sailing spread over many micro-batches counts once.
     """
 
+    source = "shipment_extracts"
+    fields = fields_behind(_PASSAGE)
     keys = LANE
     schema = (
         "carrier string, origin_port string, dest_port string,"
@@ -59,7 +69,7 @@ class LaneStatistics(UpsertingJob):
     output_mode = "complete"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        shipments = type_shipments(arrivals, [*LANE, "atd", "route", "pod", "y_depart"])
+        shipments = type_shipments(arrivals, _PASSAGE)
         return value_counts(shipments.dropna(subset=LANE).where(PLAUSIBLE_PASSAGE), *LANE, "atd", "route", "y_depart")
 
     def changed_rows(self, aggregates: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from landfall.session import build_session
 from landfall.sources.schemas import INPUT_TABLES
 from tests import samples
 
-settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import math
 import random
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -78,6 +79,10 @@ def csv_line(fields: Iterable[str | None], quoting: int = csv.QUOTE_MINIMAL) ->
     return text.getvalue().encode("latin-1", errors="replace")
 
 
+def _iso_text(draw: random.Random, day: date, spoilt: float) -> str | None:
+    return draw.choice(NOT_ISO_DATES) if draw.random() < spoilt else f"{day}{draw.choice(['', ' 10:00'])}"
+
+
 def _journey(draw: random.Random, first_booking: date, span: int) -> tuple[dict, dict]:
     """The texts and the dates of a shipment. One lane and one shipper hold well over a third of them."""
     lanes = [("BLUE", "EASTHAVEN", "SEATTLE")] * 6 + [
@@ -113,10 +118,12 @@ def _messy_extracts(draw: random.Random, count: int) -> list[dict]:
     while len(records) < count:
         texts, dates = _journey(draw, date(2021, 9, 1), 1150)
         batch = draw.choice(["history", "history", "recent"])
-        layout = ("{1:0{3}}/{0:0{3}}/{2}" if batch == "recent" else "{0:0{3}}/{1:0{3}}/{2}").replace("/", draw.choice("/-"))
+        parts = ("{month:0{width}}", "{day:0{width}}")
+        layout = draw.choice("/-").join([*(parts if batch == "recent" else reversed(parts)), "{year}"])
         width, time = draw.choice([(1, ""), (2, ""), (2, " 08:30")])
         record = extract(0, batch=batch, vocc_carrier=texts["carrier"], cbl_number=f"BILL{draw.randrange(4)}", **texts)
-        record |= {name: layout.format(day.day, day.month, day.year, width) + time for name, day in dates.items()}
+        for name, day in dates.items():
+            record[name] = layout.format(day=day.day, month=day.month, year=day.year, width=width) + time
         record |= {"booking_number": f"B{draw.randrange(300)}", "po_number": "17", "actual_measurement": "-2.5"}
         record |= {"equipment_number": f"BOX{draw.randrange(3)}", "exported_at": datetime(2024, 1, draw.randint(1, 3))}
         for field in SOURCE_FIELDS:
@@ -155,7 +162,7 @@ def _messy_imports(draw: random.Random, count: int) -> list[dict]:
             {
                 "import_file": draw.randint(1, 12),
                 "port": port,
-                "arrival_date": draw.choice(NOT_ISO_DATES) if draw.random() < 0.03 else f"{day}{draw.choice(['', ' 10:00'])}",
+                "arrival_date": _iso_text(draw, day, spoilt=0.03),
                 "containers": 0 if port == "Idle, Nome, Alaska" else draw.choice([None, 0, 1, 5, 8, 20, 40]),
                 "goods": draw.choice([None, "", "toys, wooden", 'two\nlines "quoted"\r\n', "back\\"]),
             }
@@ -173,7 +180,7 @@ def _messy_requests(draw: random.Random, count: int) -> list[dict]:
             "requested_at": datetime(2025, 3, draw.randint(1, 4)),
             "milestone": draw.choice([m.name for m in MILESTONES] * 4 + ["Booked", "", None]),
             **{name: draw.choice([*MISSING, "NEW"]) if draw.random() < 0.04 else text for name, text in texts.items()},
-            **{name: draw.choice(NOT_ISO_DATES) if draw.random() < 0.06 else f"{dates[name]}" for name in REQUEST_DATES},
+            **{name: _iso_text(draw, dates[name], spoilt=0.06) for name in REQUEST_DATES},
         }
         requests.append(request)
     return requests + requests[::7]
@@ -184,7 +191,7 @@ def _messy_log(draw: random.Random, runs: list[dict], records: int) -> list[dict
         {
             "record_id": record_id,
             "run_id": run_id,
-            "y_hat": draw.choice([None, float("nan"), float("inf"), 24.5, 24.5, *(draw.uniform(15, 45) for _ in range(9))]),
+            "y_hat": draw.choice([None, math.nan, math.inf, 24.5, 24.5, *(draw.uniform(15, 45) for _ in range(9))]),
             "scored_at": datetime(2024, 1, 1) + timedelta(hours=12 * draw.randrange(120)),
         }
         for record_id in range(1, records + 5, 3)

@@ -47,7 +47,7 @@ def real_date(year: str, month: str, day: str) -> date | None:
 def test_extract_dates_follow_the_rule_for_any_text(spark, month_first):
     def by_the_rule(text: str) -> date | None:
         parts = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text[:10].replace("-", "/"))
-        return parts and (real_date(parts[3], parts[1], parts[2]) if month_first else real_date(parts[3], parts[2], parts[1]))
+        return parts and real_date(*(parts.group(3, 1, 2) if month_first else parts.group(3, 2, 1)))
 
     texts = damaged(["03-04-2017 10:30", "1/2/2018", "29/02/2020", "12/31/0001", "1/11/9999", "10/10/1582"], 20_000)
     found = evaluate(spark, extract_date("text", str(month_first)), text=[*texts, None])
@@ -97,7 +97,8 @@ def test_deviation_is_exact_at_its_edge_cases(spark):
         "twentieth": [(0, 399), (7, 1)],
         "huge": [(3_000_000, 10**12), (3_000_000, 1)],
     }
-    df = spark.createDataFrame([(name, *pair) for name, pairs in groups.items() for pair in pairs], "name string, x int, n bigint")
+    counts = [(name, *pair) for name, pairs in groups.items() for pair in pairs]
+    df = spark.createDataFrame(counts, "name string, x int, n bigint")
     found = dict(df.groupBy("name").agg(weighted_std("x", "n")).collect())
     assert found == {"single": None, "doubled": 0.0, "quarter": 0.25, "twentieth": 0.35, "huge": 0.0}
 
