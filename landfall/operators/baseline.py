@@ -27,7 +27,7 @@ _PLAUSIBLE = "y > 10 AND y < 100"
 def split_label_counts(shipments: DataFrame) -> DataFrame:
     """Shipments ``n`` per milestone, lane, unload date and label, split in time for each milestone."""
     counts = value_counts(per_milestone(shipments).where(_PLAUSIBLE), *MILESTONE_LANE, "unload", "y")
-    return time_split(materialize(counts), by=["milestone"])
+    return time_split(materialize(counts), per_milestone=True)
 
 
 def training_means(split: DataFrame, keys: Sequence[str] = LANE, count: str = "1") -> DataFrame:

@@ -29,7 +29,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     dominant key spread over many tasks.
 
     Args:
-        facts: The large side; may be a stream.
+        facts: The large side. A stream is not salted, so keep its micro-batches small.
         lookup: The side to look values up in.
         keys: Columns to match exactly; null matches nothing.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -45,8 +45,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Shuffle join in which no single key can overload a task.
 
-    One pass with a fixed-size sketch finds the hot keys. Their facts are salted by the partition they
-    come from, and only their lookup rows are repeated for each salt.
+    One pass with a fixed-size sketch finds the hot keys. Their facts are salted by their ids and the
+    partition they come from, which a retried task reproduces, and only their lookup rows are repeated.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
@@ -57,7 +57,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     salts = f"if({key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)}), {spread}, 1)"
     fact_types = dict(facts.dtypes)
     same_types = lookup.withColumns({key: F.expr(f"cast({key} AS {fact_types[key]})") for key in keys})
-    salted = facts.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
+    origin = ", ".join(["spark_partition_id()", *(name for name, kind in facts.dtypes if kind == "bigint")])
+    salted = facts.withColumn("_salt", F.expr(f"pmod(hash({origin}), {salts})"))
     repeated = same_types.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

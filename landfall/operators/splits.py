@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
-from landfall.operators.joins import join_lookup
+from landfall.milestones import MILESTONES, by_milestone
 
 YEAR = 365
 SEED = 1992
@@ -19,14 +17,21 @@ IS_TEST = "part = 'test'"
 _DRAW_RESOLUTION = 1 << 40
 
 
-def time_split(df: DataFrame, date: str = "unload", days: int = YEAR, by: Sequence[str] = ()) -> DataFrame:
+def _date_literal(day: int | None) -> str:
+    return f"date_from_unix_date({'NULL' if day is None else day})"
+
+
+def time_split(df: DataFrame, date: str = "unload", days: int = YEAR, per_milestone: bool = False) -> DataFrame:
     """Add ``cutoff``, the latest ``date`` minus ``days``, and ``part``: ``train`` before it, else ``test``.
 
-    Each ``by`` group has its own cutoff. ``df`` is read twice, so materialize it if it is costly.
+    With ``per_milestone`` the rows of each ``milestone`` have their own cutoff. Cutoffs are found at once, in
+    a pass of their own, so materialize ``df`` if it is costly.
     """
-    cutoffs = df.groupBy(*by).agg(*named(cutoff=f"date_sub(max({date}), {days})"))
-    dated = join_lookup(df, cutoffs, by) if by else df.withColumn("cutoff", cutoffs.scalar())
-    return dated.withColumn("part", F.expr(f"if({date} < cutoff, 'train', 'test')"))
+    groups = {m.name: f"milestone = '{m.name}'" for m in MILESTONES} if per_milestone else {"all": "true"}
+    latest = {name: f"max(unix_date({date})) FILTER (WHERE {member}) - {days}" for name, member in groups.items()}
+    cutoffs = {name: _date_literal(day) for name, day in df.agg(*named(**latest)).first().asDict().items()}
+    cutoff = by_milestone(lambda m: cutoffs[m.name]) if per_milestone else cutoffs["all"]
+    return df.selectExpr("*", f"{cutoff} AS cutoff", f"if({date} < {cutoff}, 'train', 'test') AS part")
 
 
 def recency_weighted(df: DataFrame, date: str = "unload", held_out: int = YEAR, doubled: int = YEAR) -> DataFrame:
@@ -37,7 +42,7 @@ def recency_weighted(df: DataFrame, date: str = "unload", held_out: int = YEAR,
     """
     days = named(days=f"collect_set(unix_date({date}))", cutoff=f"max(unix_date({date})) - {held_out}")
     last_kept = df.agg(*days).selectExpr("array_max(filter(days, day -> day < cutoff))").first()[0]
-    limit = f"date_from_unix_date({'NULL' if last_kept is None else last_kept})"
+    limit = _date_literal(last_kept)
     return df.where(f"{date} <= {limit}").withColumn("weight", F.expr(f"if({date} > {limit} - {doubled}, 2, 1)"))
 
 

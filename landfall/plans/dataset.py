@@ -112,7 +112,7 @@ class Dataset:
     def holdout(self, milestones: Sequence[Milestone], keep: Sequence[str] = ()) -> TrainingData:
         """Like :meth:`training_data`, computed once and with each milestone's latest year marked ``test``."""
         rows, tables = self.training_data(milestones, keep)
-        return TrainingData(splits.time_split(materialize(rows), by=["milestone"]), tables)
+        return TrainingData(splits.time_split(materialize(rows), per_milestone=True), tables)
 
     def lane_means(self, shipments: DataFrame | None = None) -> DataFrame:
         """The baseline's prediction per milestone and lane. Pass ``shipments`` if they are already materialized."""

@@ -70,7 +70,7 @@ def forward_band_coverage(spark: SparkSession, data_dir: str, days: int = 90) ->
     ``band_coverage`` judges bounds on the errors they came from, which flatters them on thin lanes. This is
     the coverage that customers would have seen.
     """
-    split = time_split(materialize(Dataset(spark, data_dir).scored("in_service")), days=days, by=["milestone"])
+    split = time_split(materialize(Dataset(spark, data_dir).scored("in_service")), days=days, per_milestone=True)
     bounds = evaluation.error_bounds(split.where(IS_TRAIN))
     return evaluation.band_coverage(with_arrival_window(split.where(IS_TEST), bounds))
 

@@ -80,7 +80,7 @@ def refresh_forecast_bundle(
     clean = stages.table("clean", clean_extracts)
     statistics = stages.tables("statistics", lambda: compute_statistics(clean))
     rows = stages.table(f"features/{chosen.name}", lambda: training_rows(clean, statistics, [chosen], keep=LANE))
-    split = time_split(rows, by=["milestone"])
+    split = time_split(rows)
     scored = stages.table(f"backtest/{chosen.name}", score_holdout)
     bounds = stages.table(f"bounds/{chosen.name}", lambda: error_bounds(scored))
 

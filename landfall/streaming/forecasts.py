@@ -13,6 +13,7 @@ from landfall.operators.features import of_milestone
 from landfall.operators.forecasts import WINDOW_COLUMNS, baseline_forecasts, validate_requests, with_arrival_window
 from landfall.sources.scratch import materialize
 from landfall.streaming.job import AppendingJob, UpsertingJob
+from landfall.streaming.repeats import first_deliveries
 
 
 class Forecasts(AppendingJob):
@@ -25,7 +26,7 @@ class Forecasts(AppendingJob):
         self.bundle = bundle
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        fresh = of_milestone(arrivals, self.bundle.milestone).dropDuplicates(["request_id"])
+        fresh = first_deliveries(of_milestone(arrivals, self.bundle.milestone), "request_id")
         forecasts = with_arrival_window(self.bundle.predict(validate_requests(fresh)), self.bundle.tables[ERROR_BOUNDS])
         return forecasts.select("request_id", *LANE, *WINDOW_COLUMNS)
 
@@ -50,7 +51,7 @@ class ForecastBoard(UpsertingJob):
             baseline_forecasts(arrivals, self.lane_means)
             .dropna(subset=["shipment_ref", "estimated_unload"])
             .select("shipment_ref", "request_id", "requested_at", "milestone", "estimated_unload")
-            .dropDuplicates(["request_id"])
+            .transform(first_deliveries, "request_id")
             .groupBy("shipment_ref")
             .agg(*named(oldest=f"min({request})", newest=f"max({request})", forecasts="count(*)"))
             .selectExpr(
@@ -84,9 +85,9 @@ class ErrorMonitor(UpsertingJob):
         # Spark counts windows from 1 January 1970, four days before a Monday.
         four_weeks = F.window("scored_at", "28 days", "7 days", "4 days")
         return (
-            with_outcomes(logged_predictions(arrivals, self.runs_in_service), self.shipments)
-            .select("record_id", "run_id", "milestone", "scored_at", "error")
-            .dropDuplicates(["record_id", "run_id"])
+            logged_predictions(arrivals, self.runs_in_service)
+            .transform(first_deliveries, "record_id", "run_id")
+            .transform(with_outcomes, self.shipments)
             .groupBy("milestone", four_weeks)
             .agg(*named(n="count(*)", bias="avg(error)", mae="avg(abs(error))"))
             .selectExpr("milestone", "date(window.start) AS window_start", "n", "bias", "mae")
