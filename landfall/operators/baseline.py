@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
-from landfall.functions.numeric import round_half_even
+from landfall.functions.numeric import round_half_even, within
 from landfall.milestones import ANCHORS, HAS_LANE, LANE
 from landfall.operators.distributions import value_counts
 from landfall.operators.features import per_milestone
 from landfall.operators.joins import join_lookup
 from landfall.operators.metrics import metric_columns
 from landfall.operators.splits import IS_TEST, IS_TRAIN, time_split
-from landfall.sources.scratch import materialize
 
 MILESTONE_LANE = ("milestone", *LANE)
 LABEL_INPUTS = (*LANE, *ANCHORS, "unload")
@@ -24,30 +21,32 @@ LABEL_INPUTS = (*LANE, *ANCHORS, "unload")
 _PLAUSIBLE = "y > 10 AND y < 100"
 
 
-def split_label_counts(shipments: DataFrame) -> DataFrame:
-    """Shipments ``n`` per milestone, lane, unload date and label, split in time for each milestone."""
-    counts = value_counts(per_milestone(shipments).where(_PLAUSIBLE), *MILESTONE_LANE, "unload", "y")
-    return time_split(materialize(counts), per_milestone=True)
+def split_labels(shipments: DataFrame) -> DataFrame:
+    """Each shipment's plausible labels, split in time for each milestone. ``shipments`` is read twice."""
+    return time_split(per_milestone(shipments).where(_PLAUSIBLE), per_milestone=True)
+
 
+def lane_means(split: DataFrame) -> DataFrame:
+    """``y_hat``: the mean training label per milestone and lane, to 2 decimals, with the split's ``cutoff``."""
+    train = split.where(f"{IS_TRAIN} AND {HAS_LANE}")
+    return train.groupBy(*MILESTONE_LANE, "cutoff").agg(*named(y_hat=round_half_even("avg(y)", 2)))
 
-def training_means(split: DataFrame, keys: Sequence[str] = LANE, count: str = "1") -> DataFrame:
-    """``y_hat``: the mean training label per key, to 2 decimals. Each row stands for ``count`` rows."""
-    mean = round_half_even(f"sum({count} * y) / sum({count})", 2)
-    return split.where(IS_TRAIN).dropna(subset=list(keys)).groupBy(*keys).agg(*named(y_hat=mean))
 
+def baseline_accuracy(split: DataFrame) -> DataFrame:
+    """How well :func:`lane_means` predicts each milestone's test year. Lanes without history are unscored.
 
-def lane_means(split_counts: DataFrame) -> DataFrame:
-    """The baseline's ``y_hat`` per milestone and lane, with the ``cutoff`` before which it was learnt."""
-    return training_means(split_counts, (*MILESTONE_LANE, "cutoff"), count="n")
+    A lane comes down to one count per part and label, under 200 rows, which are both fitted and scored.
+    """
 
+    def in_training(total: str) -> str:
+        return f"sum(if({IS_TRAIN}, {total}, NULL)) {within(MILESTONE_LANE)}"
 
-def baseline_accuracy(split_counts: DataFrame) -> DataFrame:
-    """How well the lane means predict each milestone's test year. Lanes without history are unscored."""
+    y_hat = round_half_even(f"if({IS_TEST} AND {HAS_LANE}, {in_training('n * y')} / {in_training('n')}, NULL)", 2)
     sizes = {"n_train": IS_TRAIN, "n_test": IS_TEST, "n_scored": "y_hat IS NOT NULL"}
     totals = {name: f"sum(if({condition}, n, 0))" for name, condition in sizes.items()}
     return (
-        join_lookup(split_counts, lane_means(split_counts).drop("cutoff"), MILESTONE_LANE)
-        .withColumn("y_hat", F.expr(f"if({IS_TEST}, y_hat, NULL)"))
+        value_counts(split, *MILESTONE_LANE, "cutoff", "part", "y")
+        .withColumn("y_hat", y_hat)
         .groupBy("milestone", "cutoff")
         .agg(*named(**totals, **metric_columns(count="n")))
     )

@@ -117,8 +117,8 @@ class Dataset:
     def lane_means(self, shipments: DataFrame | None = None) -> DataFrame:
         """The baseline's prediction per milestone and lane. Pass ``shipments`` if they are already materialized."""
         if shipments is None:
-            shipments = self.shipments(*baseline.LABEL_INPUTS)
-        return baseline.lane_means(baseline.split_label_counts(shipments))
+            shipments = self.shipments(*baseline.LABEL_INPUTS, reread=True)
+        return baseline.lane_means(baseline.split_labels(shipments))
 
     def scored(self, runs: str = "true", shipments: DataFrame | None = None) -> DataFrame:
         """The logged predictions, with their outcomes, of the runs that meet the SQL condition ``runs``."""

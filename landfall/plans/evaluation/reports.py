@@ -18,8 +18,8 @@ from landfall.sources.tables import append_results, read_scored, write_table
 
 def lane_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How well each lane's historical mean predicts the latest year, appended to a results table."""
-    counts = baseline.split_label_counts(Dataset(spark, data_dir).shipments(*LABEL_INPUTS))
-    return append_results(baseline.baseline_accuracy(counts), output_or_scratch(spark, output), model="baseline")
+    split = baseline.split_labels(Dataset(spark, data_dir).shipments(*LABEL_INPUTS, reread=True))
+    return append_results(baseline.baseline_accuracy(split), output_or_scratch(spark, output), model="baseline")
 
 
 def rolling_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from landfall.models.linear import LeastSquares
 from landfall.models.network import EPOCH_SCHEMA, Network, NeuralRegressor
 from landfall.models.trees import NODE_SCHEMA, BoostedTrees, RegressionTree
 from landfall.models.tuning import forest_grid
-from landfall.operators.baseline import training_means
+from landfall.operators.baseline import lane_means
 from landfall.operators.encoding import fit_scaling
 from landfall.operators.features import of_milestone
 from landfall.operators.joins import join_lookup, union_batches
@@ -63,7 +63,7 @@ def compare_models(
         "network": lambda: _fit_network(train, chosen, epochs).transform(split),
         "tree": lambda: RegressionTree(chosen.features).fit(train).transform(split),
         "linear": lambda: LeastSquares(chosen.features).fit(train).transform(split),
-        "baseline": lambda: join_lookup(split, training_means(split), LANE),
+        "baseline": lambda: join_lookup(split, lane_means(split), LANE),
     }
 
     def predictions(family: str) -> DataFrame:
