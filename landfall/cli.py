@@ -19,6 +19,17 @@ from landfall.sources.tables import write_table
 
 _WRITERS = {"parquet": write_table, "csv": write_csv}
 
+# Options that several jobs share. Each job's description explains the rest.
+_SHARED_OPTIONS = {
+    "output": "where the job stores its results; without it they are discarded at the end",
+    "milestone": "the milestone to work on",
+    "trees": "number of trees",
+    "models": "folder of saved models, as written by a training job",
+    "requests": "CSV or Parquet requests to use instead of the data folder's",
+    "arrivals": "folder in which new Parquet files land; without it the data folder's table is replayed",
+    "delivery": "folder of <batch>/<customer>.csv files to use instead of the extract_lines table",
+}
+
 
 def _job_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
@@ -30,6 +41,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, a
         parser.add_argument(flag, action="store_true")
         return
     required = parameter.default is parameter.empty
+    default = " (default: %(default)s)" if not required and parameter.default else ""
     parser.add_argument(
         flag,
         type=(get_args(annotation) or (annotation,))[0],
@@ -37,7 +49,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, a
         choices=[m.name for m in MILESTONES] if parameter.name == "milestone" else None,
         required=required,
         default=None if required else parameter.default,
-        help="default: %(default)s" if not required and parameter.default else None,
+        help=_SHARED_OPTIONS.get(parameter.name, "") + default,
     )
 
 

@@ -67,7 +67,10 @@ class Inputs:
 
 
 def _indicators(column: str, levels: Sequence[str]) -> Column:
-    return F.transform(F.lit(list(levels)), lambda level: level.eqNullSafe(F.col(column)).cast("double"))
+    """A window onto a constant array with a single 1, placed so that the 1 falls on the row's level."""
+    zeros, position = F.array_repeat(F.lit(0.0), len(levels)), F.array_position(F.lit(list(levels)), F.col(column))
+    start = len(levels) + 2 - F.coalesce(position, F.lit(0)).cast("int")
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, len(levels))
 
 
 def observed_levels(rows: DataFrame, column: str) -> dict[str, list[str]]:

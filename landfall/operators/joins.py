@@ -10,23 +10,38 @@ from pyspark.sql import functions as F
 
 from landfall.sources.scratch import materialize
 
+# The most bytes, as measured, that a lookup may have and still be broadcast.
+BROADCAST_LIMIT_SETTING = "spark.landfall.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+
 # A key with at least this share of the facts is spread over several tasks. At most 1 / share keys can be.
 HOT_KEY_SHARE = 0.002
 MAX_SALTS = 1024
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the files behind ``df`` show it to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _has_small_sources(df: DataFrame) -> bool:
+    """Whether all the files behind ``df`` are so small that Spark would broadcast it unasked."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(df)
+
+
+def _materialize_and_measure(df: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized table and the bytes that its rows take in memory, which file sizes can understate."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *texts])
+    stored = materialize(df)
+    return stored, stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a table keyed by ``keys``, without moving the facts if that can be avoided.
 
     Lookups by shipper or carrier grow with the data, so none is assumed small. One that may be too large
-    to broadcast is written out and measured. If it really is, the join shuffles, with the facts of any
-    dominant key spread over many tasks.
+    to broadcast is written out and measured. If it really is, or the session forbids broadcasts, the join
+    shuffles, with the facts of any dominant key spread over many tasks.
 
     Args:
         facts: The large side. A stream is not salted, so keep its micro-batches small.
@@ -35,11 +50,12 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if fits_broadcast(lookup) or fits_broadcast(lookup := materialize(lookup)):
-        return facts.join(F.broadcast(lookup), keys, how)
-    if facts.isStreaming:
-        return facts.join(lookup, keys, how)
-    return salted_join(facts, lookup, keys, how)
+    if not _has_small_sources(lookup):
+        lookup, size = _materialize_and_measure(lookup)
+        limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        if size > limit or _broadcast_threshold(lookup) < 0:
+            return facts.join(lookup, keys, how) if facts.isStreaming else salted_join(facts, lookup, keys, how)
+    return facts.join(F.broadcast(lookup), keys, how)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,7 +67,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     key_hash = f"xxhash64({', '.join(keys)})"
     hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
     if not hot_hashes:
-        return facts.join(lookup, list(keys), how)
+        return facts.join(lookup.hint("merge"), list(keys), how)
     # Salts are hashed to tasks, so it takes several per task to fill them evenly.
     spread = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     salts = f"if({key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)}), {spread}, 1)"
@@ -60,7 +76,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     origin = ", ".join(["spark_partition_id()", *(name for name, kind in facts.dtypes if kind == "bigint")])
     salted = facts.withColumn("_salt", F.expr(f"pmod(hash({origin}), {salts})"))
     repeated = same_types.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:

@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the entries of a folder that match a glob pattern; none if there is no such folder."""
     files, location = _locate(spark, folder)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from landfall.session import concurrently, is_local
 from landfall.sources.filesystem import TransientFolder
 
 _scratch_folders: list[TransientFolder] = []
+_cache_users: Counter[int] = Counter()
+_cache_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,3 +67,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors while the block runs. What a lost executor held is recomputed.
+
+    Spark keeps one copy of equal plans, so the copy is dropped only when its last user is done.
+    """
+    plan = df.semanticHash()
+    with _cache_lock:
+        if not _cache_users[plan]:
+            df.persist()
+        _cache_users[plan] += 1
+    try:
+        yield df
+    finally:
+        with _cache_lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                df.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.session import concurrently
-from landfall.sources.filesystem import read_json, write_json
+from landfall.sources.filesystem import exists, read_json, write_json
 from landfall.sources.schemas import INPUT_TABLES, conform
 from landfall.sources.versions import VersionedFolder
 
@@ -28,8 +28,10 @@ def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table against its declared schema, failing clearly if a column is absent."""
+    """Read one input table against its declared schema, failing clearly if it or a column is absent."""
     path = input_path(spark, data_dir, name)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"The input table {name} is needed, but there is nothing at {path}")
     return conform(spark.read.parquet(path), INPUT_TABLES[name], path)
 
 
