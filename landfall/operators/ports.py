@@ -21,6 +21,18 @@ CENTRED = (-1, 1)
 TRAILING = (-2, 0)
 
 
+def file_totals(imports: DataFrame) -> DataFrame:
+    """Control totals per import file, from records whose arrival dates are typed."""
+    totals = named(
+        records="count(*)",
+        undated="count_if(arrival_date IS NULL)",
+        containers="coalesce(sum(containers), 0)",
+        first_arrival="min(arrival_date)",
+        last_arrival="max(arrival_date)",
+    )
+    return imports.groupBy("import_file").agg(*totals)
+
+
 def daily_volume(imports: DataFrame) -> DataFrame:
     """Containers per port and day. Records without a port or a readable date are left out.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +23,41 @@ def _date_literal(day: int | None) -> str:
     return f"date_from_unix_date({'NULL' if day is None else day})"
 
 
-def time_split(df: DataFrame, date: str = "unload", days: int = YEAR, per_milestone: bool = False) -> DataFrame:
-    """Add ``cutoff``, the latest ``date`` minus ``days``, and ``part``: ``train`` before it, else ``test``.
+def _cutoff_day(latest: str, days: int, cutoff: datetime.date | None) -> str:
+    return f"{latest} - {days}" if cutoff is None else f"unix_date(DATE '{cutoff.isoformat()}')"
+
+
+def time_split(
+    df: DataFrame,
+    date: str = "unload",
+    days: int = YEAR,
+    per_milestone: bool = False,
+    cutoff: datetime.date | None = None,
+) -> DataFrame:
+    """Add ``cutoff`` and ``part``: ``train`` before the cutoff, else ``test``.
 
-    With ``per_milestone`` the rows of each ``milestone`` have their own cutoff. Cutoffs are found at once, in
-    a pass of their own, so materialize ``df`` if it is costly.
+    Unless one is given, the cutoff is the latest ``date`` minus ``days``, of all rows or ``per_milestone``.
+    It is found at once, in a pass of its own, so materialize ``df`` if it is costly.
     """
     groups = {m.name: f"milestone = '{m.name}'" for m in MILESTONES} if per_milestone else {"all": "true"}
-    latest = {name: f"max(unix_date({date})) FILTER (WHERE {member}) - {days}" for name, member in groups.items()}
-    cutoffs = {name: _date_literal(day) for name, day in df.agg(*named(**latest)).first().asDict().items()}
-    cutoff = by_milestone(lambda m: cutoffs[m.name]) if per_milestone else cutoffs["all"]
-    return df.selectExpr("*", f"{cutoff} AS cutoff", f"if({date} < {cutoff}, 'train', 'test') AS part")
+    limits = {
+        name: _cutoff_day(f"max(unix_date({date})) FILTER (WHERE {member})", days, cutoff)
+        for name, member in groups.items()
+    }
+    found = {name: _date_literal(day) for name, day in df.agg(*named(**limits)).first().asDict().items()}
+    limit = by_milestone(lambda m: found[m.name]) if per_milestone else found["all"]
+    return df.selectExpr("*", f"{limit} AS cutoff", f"if({date} < {limit}, 'train', 'test') AS part")
 
 
-def recency_weighted(df: DataFrame, date: str = "unload", held_out: int = YEAR, doubled: int = YEAR) -> DataFrame:
-    """Drop the latest ``held_out`` days and add ``weight``: 2 for the ``doubled`` days before them, else 1.
+def recency_weighted(df: DataFrame, cutoff: datetime.date | None = None, days: int = YEAR) -> DataFrame:
+    """Keep the rows unloaded before the cutoff, and add ``weight``: 2 for their last ``days``, else 1.
 
-    The doubled stretch is counted back from the latest date that is kept. One pass gathers the distinct
-    days, which the calendar bounds, and gives both limits; they then reach the scan of ``df`` as constants.
+    Unless one is given, the cutoff is the latest unload minus ``days``. One pass gathers the distinct unload
+    dates, which the calendar bounds, and gives both limits; they then reach the scan of ``df`` as constants.
     """
-    days = named(days=f"collect_set(unix_date({date}))", cutoff=f"max(unix_date({date})) - {held_out}")
-    last_kept = df.agg(*days).selectExpr("array_max(filter(days, day -> day < cutoff))").first()[0]
-    limit = _date_literal(last_kept)
-    return df.where(f"{date} <= {limit}").withColumn("weight", F.expr(f"if({date} > {limit} - {doubled}, 2, 1)"))
+    dates = named(days="collect_set(unix_date(unload))", cutoff=_cutoff_day("max(unix_date(unload))", days, cutoff))
+    last_kept = _date_literal(df.agg(*dates).selectExpr("array_max(filter(days, day -> day < cutoff))").first()[0])
+    return df.where(f"unload <= {last_kept}").withColumn("weight", F.expr(f"if(unload > {last_kept} - {days}, 2, 1)"))
 
 
 def recent_split(df: DataFrame, date: str = "ata", test_days: int = 14, doubled_days: int = 100) -> DataFrame:

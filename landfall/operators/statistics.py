@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ def weighted_history(clean: DataFrame) -> DataFrame:
     return union_batches(concurrently(clean.sparkSession, history, selections))
 
 
-def voyage_history(clean: DataFrame) -> DataFrame:
+def voyage_history(clean: DataFrame, cutoff: date | None = None) -> DataFrame:
     """The voyage history with like shipments merged: ``records`` counts them and ``weight`` adds them up.
 
     This is the only pass over the shipments that five of the six statistics need. Its size follows the
@@ -61,14 +62,14 @@ def voyage_history(clean: DataFrame) -> DataFrame:
         .groupBy(*LANE, "customer", *named(quarter="quarter(etd)"), "atd", "ata", "unload")
         .agg(*named(records="count(*)"))
     )
-    return recency_weighted(materialize(tally)).withColumns(
+    return recency_weighted(materialize(tally), cutoff).withColumns(
         {"weight": F.expr("weight * records"), **measures("pod", "y_depart")}
     )
 
 
-def origin_history(clean: DataFrame) -> DataFrame:
+def origin_history(clean: DataFrame, cutoff: date | None = None) -> DataFrame:
     """The origin history, one row per shipment. ``clean`` is read twice."""
-    return recency_weighted(plausible_origin_dwells(clean))
+    return recency_weighted(plausible_origin_dwells(clean), cutoff)
 
 
 def lane_transit_mean(history: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def quarter_index(history: DataFrame) -> DataFrame:
 class History(NamedTuple):
     """How a history is drawn from clean shipments, and the columns that takes."""
 
-    draw: Callable[[DataFrame], DataFrame]
+    draw: Callable[[DataFrame, date | None], DataFrame]
     inputs: tuple[str, ...]
 
 
@@ -168,11 +169,17 @@ def statistic_inputs(names: Iterable[str] = STATISTIC_TABLES) -> list[str]:
     return list(dict.fromkeys(column for name in names for column in STATISTIC_TABLES[name].history.inputs))
 
 
-def compute_statistics(clean: DataFrame, names: Iterable[str] = STATISTIC_TABLES) -> dict[str, DataFrame]:
-    """Build the named statistics from a stored or materialized clean table, drawing each history once."""
+def compute_statistics(
+    clean: DataFrame, names: Iterable[str] = STATISTIC_TABLES, cutoff: date | None = None
+) -> dict[str, DataFrame]:
+    """Build the named statistics from a stored or materialized clean table, drawing each history once.
+
+    They learn from shipments unloaded before ``cutoff``; by default each history holds out its latest year.
+    """
     tables = {name: STATISTIC_TABLES[name] for name in names}
     kinds = list({table.history for table in tables.values()})
-    histories = dict(zip(kinds, concurrently(clean.sparkSession, lambda kind: kind.draw(clean), kinds), strict=True))
+    drawn = concurrently(clean.sparkSession, lambda kind: kind.draw(clean, cutoff), kinds)
+    histories = dict(zip(kinds, drawn, strict=True))
     return {name: table.build(histories[table.history]) for name, table in tables.items()}
 
 

@@ -4,35 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.columns import named
 from landfall.operators import ports
 from landfall.plans.dataset import Dataset
 from landfall.plans.results import output_or_scratch
-from landfall.sources.csv_files import read_port_import_files, read_port_summary, write_csv
-from landfall.sources.scratch import scratch_path
+from landfall.sources.csv_files import read_port_import_files, read_port_summary
 from landfall.sources.tables import write_table
 
 
-def load_port_import_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
-) -> DataFrame:
+def load_port_import_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stack a folder of numbered import CSV files into one stored table, and return control totals per file.
 
-    Without a folder of ``files``, the ``port_imports`` table is exported to one and loaded from there, which
-    gives the totals that a recipient of that export must arrive at.
+    For this job, ``data_dir`` is that folder.
     """
-    if files is None:
-        imports = Dataset(spark, data_dir).input("port_imports")
-        files = write_csv(imports, scratch_path(spark, "imports"), partition_by=["import_file"])
-    totals = named(
-        records="count(*)",
-        undated="count_if(arrival_date IS NULL)",
-        containers="coalesce(sum(containers), 0)",
-        first_arrival="min(arrival_date)",
-        last_arrival="max(arrival_date)",
-    )
-    stacked = write_table(read_port_import_files(spark, files), output_or_scratch(spark, output))
-    return stacked.groupBy("import_file").agg(*totals)
+    return ports.file_totals(write_table(read_port_import_files(spark, data_dir), output_or_scratch(spark, output)))
 
 
 def port_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

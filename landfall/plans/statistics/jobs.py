@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import statistics
@@ -11,11 +13,18 @@ from landfall.sources.tables import read_table_set, write_table_set
 from landfall.sources.versions import VersionedFolder
 
 
-def build_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and store the six statistics tables together, and return them as reloaded, in long form."""
+def build_statistics(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str | None = None
+) -> DataFrame:
+    """Build and store the six statistics tables together, and return them as reloaded, in long form.
+
+    The latest year is held out, counted back from the latest unload date, mistyped or not. Give a ``cutoff``
+    as yyyy-MM-dd to hold out everything from that day on instead.
+    """
+    first_held_out = date.fromisoformat(cutoff) if cutoff else None
     clean = Dataset(spark, data_dir).shipments(*statistics.statistic_inputs(), reread=True)
     with VersionedFolder(spark, output_or_scratch(spark, output)).publish() as folder:
-        write_table_set(spark, statistics.compute_statistics(clean), folder)
+        write_table_set(spark, statistics.compute_statistics(clean, cutoff=first_held_out), folder)
     return statistics.long_form(read_table_set(spark, folder))
 
 
