@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import Lookup, join_lookups
 from landfall.operators.ranking import with_rank
 
 # The mean and the deviation to divide by, for each column.
@@ -45,9 +45,11 @@ def one_hot(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataFra
     A value that is null or not among :func:`category_levels` sets no position.
     """
     positions = [f"_position_{index}" for index in range(len(columns))]
-    for index, column in enumerate(columns):
+
+    def own_levels(index: int, column: str) -> Lookup:
         renamed = named(**{column: "level", positions[index]: "position"})
-        own_levels = levels.where(f"column = {index}").select(*renamed)
-        df = join_lookup(df, own_levels, [column])
+        return Lookup(levels.where(f"column = {index}").select(*renamed), [column])
+
+    numbered = join_lookups(df, [own_levels(index, column) for index, column in enumerate(columns)])
     vector = {"ones": F.array_compact(F.array(*positions)), "width": levels.selectExpr("int(count(*))").scalar()}
-    return df.withColumns(vector).drop(*positions)
+    return numbered.withColumns(vector).drop(*positions)

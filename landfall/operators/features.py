@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
-from landfall.functions.dates import weekday_name
+from landfall.functions.dates import WEEKDAYS
 from landfall.functions.shipments import MEASURES, inputs_of, measures
-from landfall.milestones import MILESTONES, Milestone, by_milestone
+from landfall.milestones import LANE, MILESTONES, Milestone, by_milestone
 from landfall.operators.cleaning import with_congestion, with_holiday
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import Lookup, join_lookups, union_batches
 from landfall.operators.statistics import STATISTIC_TABLES, Statistics
 
 ALL_FEATURES = (
@@ -34,7 +34,7 @@ ALL_FEATURES = (
 )
 
 # The statistics together with ``congestion_profile`` and ``holidays``: all that a request is joined to.
-Lookups = Mapping[str, DataFrame]
+FeatureTables = Mapping[str, DataFrame]
 
 
 def features_of(milestones: Sequence[Milestone]) -> list[str]:
@@ -95,25 +95,33 @@ def of_milestone(rows: DataFrame, milestone: Milestone) -> DataFrame:
     return rows.where(f"milestone = '{milestone.name}'")
 
 
+def _by_lane(statistics: Statistics, names: Sequence[str]) -> Lookup:
+    """The lane statistics as one table, with ``schedule`` as an array by weekday, so that one join fetches all."""
+    values = {value: f"max({value})" for name in names for value in STATISTIC_TABLES[name].values}
+    if "schedule" in values:
+        days = (f"max(schedule) FILTER (WHERE departure_day = '{day}')" for day in WEEKDAYS)
+        values["schedule"] = f"array({', '.join(days)})"
+    return Lookup(union_batches(statistics[name] for name in names).groupBy(*LANE).agg(*named(**values)), LANE)
+
+
 def with_features(rows: DataFrame, statistics: Statistics, milestones: Sequence[Milestone]) -> DataFrame:
     """Add the features for each row's ``milestone``. No row is dropped; what is not found is null.
 
     ``rows`` must already hold ``cap`` and ``holiday`` if a milestone uses them.
     """
-    features = features_of(milestones)
-    rows = rows.withColumns(
-        {
-            "quarter": F.expr(f"quarter({by_milestone(lambda m: m.season_date, milestones)})"),
-            "departure_day": weekday_name(by_milestone(lambda m: m.sailing_date, milestones)),
-            **measures(*(feature for feature in features if feature in MEASURES)),
-        }
-    )
-    for name in statistics_for(milestones):
-        table = STATISTIC_TABLES[name]
-        rows = join_lookup(rows, statistics[name].selectExpr(*table.keys, *table.values), table.keys)
+    features, tables = features_of(milestones), {name: STATISTIC_TABLES[name] for name in statistics_for(milestones)}
+    of_lanes = [name for name, table in tables.items() if set(LANE) <= set(table.keys)]
+    others = [
+        Lookup(statistics[name].selectExpr(*table.keys, *table.values), table.keys)
+        for name, table in tables.items()
+        if name not in of_lanes
+    ]
+    quarter = F.expr(f"quarter({by_milestone(lambda m: m.season_date, milestones)})")
+    own = measures(*(feature for feature in features if feature in MEASURES))
     if "schedule" in features:
-        rows = rows.withColumn("schedule", F.expr("coalesce(schedule, route_mean)"))
-    return rows
+        sailing_day = f"weekday({by_milestone(lambda m: m.sailing_date, milestones)})"
+        own["schedule"] = F.expr(f"coalesce(schedule[{sailing_day}], route_mean)")
+    return join_lookups(rows.withColumn("quarter", quarter), [_by_lane(statistics, of_lanes), *others]).withColumns(own)
 
 
 def training_rows(
@@ -131,7 +139,9 @@ def training_rows(
     )
 
 
-def request_features(requests: DataFrame, lookups: Lookups, milestones: Sequence[Milestone] = MILESTONES) -> DataFrame:
+def request_features(
+    requests: DataFrame, lookups: FeatureTables, milestones: Sequence[Milestone] = MILESTONES
+) -> DataFrame:
     """Give validated requests their milestone's features, and ``scorable``: whether all were found.
 
     Features that a request's milestone does not use are null.

@@ -60,12 +60,16 @@ def with_arrival_window(predictions: DataFrame, bounds: DataFrame, add_bounds: b
     return with_estimated_unload(bounded).withColumns(window)
 
 
-def baseline_forecasts(requests: DataFrame, lane_means: DataFrame) -> DataFrame:
-    """Forecast the valid requests from lane means. Those on a lane without history keep a null forecast."""
-    valid = validate_requests(requests).where(IS_VALID)
+def with_baseline_forecast(valid: DataFrame, lane_means: DataFrame) -> DataFrame:
+    """Add the lane's mean as ``y_hat``, and ``estimated_unload``; both are null on a lane without history."""
     return with_estimated_unload(join_lookup(valid, lane_means.select(*MILESTONE_LANE, "y_hat"), MILESTONE_LANE))
 
 
+def baseline_forecasts(requests: DataFrame, lane_means: DataFrame) -> DataFrame:
+    """Validate raw requests and forecast the valid ones from lane means."""
+    return with_baseline_forecast(validate_requests(requests).where(IS_VALID), lane_means)
+
+
 def expected_arrivals(forecasts: DataFrame) -> DataFrame:
     """Shipments due per customer, port and week, going by each shipment's latest forecast."""
     latest = "max_by(struct(customer, dest_port, milestone, estimated_unload), struct(requested_at, request_id))"

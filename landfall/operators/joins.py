@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.session import concurrently
 from landfall.sources.scratch import materialize
 
 # The most bytes, as measured, that a lookup may have and still be broadcast.
@@ -19,25 +21,15 @@ HOT_KEY_SHARE = 0.002
 MAX_SALTS = 1024
 
 
-def _broadcast_threshold(df: DataFrame) -> int:
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+class Lookup(NamedTuple):
+    """A table to look values up in, and the columns to match exactly. Null matches nothing."""
 
+    table: DataFrame
+    keys: Sequence[str]
 
-def _has_small_sources(df: DataFrame) -> bool:
-    """Whether all the files behind ``df`` are so small that Spark would broadcast it unasked."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(df)
 
-
-def _materialize_and_measure(df: DataFrame) -> tuple[DataFrame, int]:
-    """The materialized table and the bytes that its rows take in memory, which file sizes can understate."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *texts])
-    stored = materialize(df)
-    return stored, stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-
-
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a table keyed by ``keys``, without moving the facts if that can be avoided.
+def join_lookups(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
+    """Join ``facts`` to each lookup by its own columns, without moving the facts if that can be avoided.
 
     Lookups by shipper or carrier grow with the data, so none is assumed small. One that may be too large
     to broadcast is written out and measured. If it really is, or the session forbids broadcasts, the join
@@ -45,36 +37,68 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     Args:
         facts: The large side. A stream is not salted, so keep its micro-batches small.
-        lookup: The side to look values up in.
-        keys: Columns to match exactly; null matches nothing.
+        lookups: The tables to join, in order.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    keys = list(keys)
-    if not _has_small_sources(lookup):
-        lookup, size = _materialize_and_measure(lookup)
-        limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if size > limit or _broadcast_threshold(lookup) < 0:
-            return facts.join(lookup, keys, how) if facts.isStreaming else salted_join(facts, lookup, keys, how)
-    return facts.join(F.broadcast(lookup), keys, how)
+    joined = facts
+    for (table, keys), is_small in concurrently(facts.sparkSession, _sized, lookups):
+        if is_small:
+            joined = joined.join(F.broadcast(table), list(keys), how)
+        else:
+            joined = _salted_join(joined, table, keys, how, _hot_key_hashes(facts, keys))
+    return joined
+
+
+def join_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`join_lookups` for a single table."""
+    return join_lookups(facts, [Lookup(table, keys)], how)
+
+
+def _sized(lookup: Lookup) -> tuple[Lookup, bool]:
+    """The lookup, materialized if it had to be measured, and whether it may be broadcast."""
+    spark = lookup.table.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if lookup.table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+        # All the files behind it are so small that Spark would broadcast it unasked.
+        return lookup, True
+    stored = materialize(lookup.table)
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return Lookup(stored, lookup.keys), threshold >= 0 and _bytes_in_memory(stored) <= limit
+
+
+def _bytes_in_memory(df: DataFrame) -> int:
+    """The size of the rows themselves, which compressed files can understate many times over."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
+    arrays = [f"8 * coalesce(array_size(`{name}`) + 2, 0)" for name, kind in df.dtypes if kind.startswith("array")]
+    row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *texts, *arrays])
+    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of every hot key and maybe some others, from one pass with a sketch of fixed size."""
+    if facts.isStreaming:
+        return []
+    return facts.selectExpr(f"{_key_hash(keys)} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
     """Shuffle join in which no single key can overload a task.
 
-    One pass with a fixed-size sketch finds the hot keys. Their facts are salted by their ids and the
-    partition they come from, which a retried task reproduces, and only their lookup rows are repeated.
+    The facts of hot keys are salted by their ids and the partition they come from, which a retried task
+    reproduces. Only the lookup rows of those keys are repeated for each salt.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    if not hot_hashes:
-        return facts.join(lookup.hint("merge"), list(keys), how)
+    if not hot:
+        return facts.join(table.hint("merge"), list(keys), how)
     # Salts are hashed to tasks, so it takes several per task to fill them evenly.
     spread = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    salts = f"if({key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)}), {spread}, 1)"
-    fact_types = dict(facts.dtypes)
-    same_types = lookup.withColumns({key: F.expr(f"cast({key} AS {fact_types[key]})") for key in keys})
+    salts = f"if({_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hot)}), {spread}, 1)"
     origin = ", ".join(["spark_partition_id()", *(name for name, kind in facts.dtypes if kind == "bigint")])
     salted = facts.withColumn("_salt", F.expr(f"pmod(hash({origin}), {salts})"))
+    same_types = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     repeated = same_types.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

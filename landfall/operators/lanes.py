@@ -11,7 +11,7 @@ from landfall.functions.numeric import student_two_sided_p, weighted_mean, weigh
 from landfall.functions.shipments import measures
 from landfall.milestones import LANE
 from landfall.operators.distributions import counted_quantile, histogram, value_counts
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import Lookup, join_lookup, join_lookups
 
 LEGS = ("to_receipt", "poo", "route", "pod", "total")
 SAILING = (*LANE, "etd", "atd", "eta", "ata")
@@ -115,7 +115,7 @@ def with_group_context(shipments: DataFrame) -> DataFrame:
     totals = shipments.groupBy(*LANE).agg(*named(records="count(*)", days="sum(y_depart)", timed="count(y_depart)"))
     lanes = totals.selectExpr(*LANE, "records AS lane_records", "coalesce(days, 0) AS lane_days")
     carriers = totals.groupBy("carrier").agg(*named(carrier_mean="try_divide(sum(days), sum(timed))"))
-    return shipments.transform(join_lookup, lanes, LANE).transform(join_lookup, carriers, ["carrier"])
+    return join_lookups(shipments, [Lookup(lanes, LANE), Lookup(carriers, ["carrier"])])
 
 
 def leg_breakdown(shipments: DataFrame) -> DataFrame:

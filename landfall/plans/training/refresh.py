@@ -14,8 +14,8 @@ from landfall.models.forest import FINAL_TREES, RandomForest
 from landfall.models.inputs import NoTrainingRows
 from landfall.operators.cleaning import clean_shipments
 from landfall.operators.evaluation import error_bounds
-from landfall.operators.features import Lookups, training_rows
-from landfall.operators.joins import join_lookup
+from landfall.operators.features import FeatureTables, training_rows
+from landfall.operators.joins import Lookup, join_lookups
 from landfall.operators.splits import IS_TEST, IS_TRAIN, time_split
 from landfall.operators.statistics import compute_statistics
 from landfall.plans.dataset import Dataset
@@ -93,14 +93,13 @@ def refresh_forecast_bundle(
     return _describe_lanes(Bundle.load(spark, models_dir, chosen).tables, split, scored)
 
 
-def _describe_lanes(tables: Lookups, split: DataFrame, scored: DataFrame) -> DataFrame:
-    lanes = tables["lane_route_mean"]
-    for facts in (
+def _describe_lanes(tables: FeatureTables, split: DataFrame, scored: DataFrame) -> DataFrame:
+    details = (
         tables["lane_transit_mean"].select(*LANE, "mean_all_departed"),
         split.groupBy(*LANE).agg(*named(n_train=f"count_if({IS_TRAIN})", n_test=f"count_if({IS_TEST})")),
         scored.groupBy(*LANE).agg(*named(holdout_mae="avg(abs(error))")),
         tables[ERROR_BOUNDS].select(*LANE, "q10", "q90"),
-    ):
-        lanes = join_lookup(lanes, facts, LANE)
+    )
+    lanes = join_lookups(tables["lane_route_mean"], [Lookup(detail, LANE) for detail in details])
     sizes = named(n_train="coalesce(n_train, 0)", n_test="coalesce(n_test, 0)")
     return lanes.select(*LANE, "route_mean", "mean_all_departed", *sizes, "holdout_mae", "q10", "q90")

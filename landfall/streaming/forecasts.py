@@ -10,7 +10,13 @@ from landfall.milestones import LANE
 from landfall.models.bundle import ERROR_BOUNDS, Bundle
 from landfall.operators.evaluation import logged_predictions, with_outcomes
 from landfall.operators.features import of_milestone
-from landfall.operators.forecasts import WINDOW_COLUMNS, baseline_forecasts, validate_requests, with_arrival_window
+from landfall.operators.forecasts import (
+    IS_VALID,
+    WINDOW_COLUMNS,
+    validate_requests,
+    with_arrival_window,
+    with_baseline_forecast,
+)
 from landfall.sources.scratch import materialize
 from landfall.streaming.job import AppendingJob, UpsertingJob
 from landfall.streaming.repeats import first_deliveries
@@ -48,10 +54,12 @@ class ForecastBoard(UpsertingJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         request = "struct(requested_at, request_id, milestone, estimated_unload)"
         return (
-            baseline_forecasts(arrivals, self.lane_means)
-            .dropna(subset=["shipment_ref", "estimated_unload"])
-            .select("shipment_ref", "request_id", "requested_at", "milestone", "estimated_unload")
+            validate_requests(arrivals)
+            .where(f"{IS_VALID} AND shipment_ref IS NOT NULL")
+            .select("shipment_ref", "request_id", "requested_at", "milestone", *LANE, "anchor_date")
             .transform(first_deliveries, "request_id")
+            .transform(with_baseline_forecast, self.lane_means)
+            .where("estimated_unload IS NOT NULL")
             .groupBy("shipment_ref")
             .agg(*named(oldest=f"min({request})", newest=f"max({request})", forecasts="count(*)"))
             .selectExpr(
