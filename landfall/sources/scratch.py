@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 import threading
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ from landfall.session import concurrently, is_local
 from landfall.sources.filesystem import TransientFolder
 
 _scratch_folders: list[TransientFolder] = []
+_table_folders: WeakKeyDictionary[DataFrame, TransientFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 _cache_users: Counter[int] = Counter()
 _cache_lock = threading.Lock()
 
@@ -29,11 +34,15 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder, which lasts until the application ends."""
+def _new_folder(spark: SparkSession) -> TransientFolder:
     folder = TransientFolder(spark, shared_folder(spark))
     _scratch_folders.append(folder)
-    return f"{folder.path}/{name}"
+    return folder
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder, which lasts until the application ends."""
+    return f"{_new_folder(spark).path}/{name}"
 
 
 def release_scratch() -> None:
@@ -49,11 +58,53 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and return it as a Parquet table in the shared folder.
 
     Unlike a cached copy, the table survives the loss of executors, is read column by column, and has
-    a measured size that later joins can go by.
+    a measured size that later joins can go by. It lasts until the enclosing :func:`scratch_scope` ends.
     """
-    path = scratch_path(df.sparkSession, "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = _new_folder(df.sparkSession)
+    df.write.parquet(f"{folder.path}/rows")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    _table_folders[table] = folder
+    return _in_current_scope(table)
+
+
+def _in_current_scope(table: DataFrame) -> DataFrame:
+    if (tables := _scope.get()) is not None:
+        tables.append(table)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables made by :func:`materialize` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Free the tables that the block materializes when it ends. Store its results before then."""
+    tables: list[DataFrame] = []
+    outer = _scope.set(tables)
+    try:
+        yield tables
+    finally:
+        _scope.reset(outer)
+        discard(*tables)
+
+
+def materialized[**Arguments](build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function materialize the table that it returns, and free those that it needed on the way."""
+
+    @wraps(build)
+    def build_and_store(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope() as tables:
+            result = build(*args, **kwargs)
+            if result not in tables:
+                result = materialize(result)
+            tables.remove(result)
+        return _in_current_scope(result)
+
+    return build_and_store
 
 
 def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
