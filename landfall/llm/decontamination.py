@@ -159,7 +159,9 @@ def _search_shard(texts: pa.Array, phrases: _Phrases) -> list:
     return [words.counts, _span_lists(texts, words, doc_starts, starts, ends), item_lists]
 
 
-def _span_lists(texts: pa.Array, words: Words, doc_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def _span_lists(
+    texts: pa.Array, words: Words, doc_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.ListArray:
     """Turn spans of a shard's symbols into each document's spans of words and bytes."""
     docs = np.searchsorted(doc_starts, starts, "right") - 1
     first_bytes = from_binaries(texts)[0][docs]

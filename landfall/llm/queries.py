@@ -5,24 +5,45 @@ Texts and spans are reported as digests, so that two runs can be compared withou
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import decontamination, simhash, substrings, token_files
+from landfall.llm import (
+    chat,
+    decontamination,
+    language_model,
+    mixing,
+    quality,
+    search,
+    secret_scan,
+    simhash,
+    substrings,
+    token_files,
+)
 from landfall.llm.arrays import from_lists
-from landfall.llm.tasks import map_partitions
+from landfall.llm.chat_templates import read_chatml, unescape
+from landfall.llm.tasks import chunks, map_partitions
 from landfall.sources.scratch import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+PHRASE_WORDS = 10
+SOURCE_WEIGHTS = (1, 2, 3)
+
+_CHAT_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +51,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and whether to keep it, learnt from the documents alone."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.fit_quality_model(docs).score(docs)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 13 or more words that an earlier one holds."""
     cut = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=13)
@@ -66,7 +93,7 @@ def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word phrase of the benchmark, and of which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.find_contamination(docs, benchmark, phrase_words=10).selectExpr(
+    return decontamination.find_contamination(docs, benchmark, PHRASE_WORDS).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -76,9 +103,84 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = search.quantise(read_corpus_table(spark, data_dir, "embeddings"), scale=256)
+    return search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials: counts and a digest for the base rules, and the spans of all."""
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    return secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into the mix of :func:`standard_mix`."""
+    return standard_mix(read_corpus_table(spark, data_dir, "documents")).report()
+
+
+def standard_mix(docs: DataFrame) -> mixing.Mix:
+    """A mix as large as the corpus, with sources weighted 1, 2, 3 in turn and no document more than three times."""
+    return mixing.plan_mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS), share=1.0, max_epochs=3)
+
+
+def chat_digests(rows: DataFrame) -> DataFrame:
+    """Format conversations as ChatML, and read each one's turns and trained text back from the result.
+
+    A digest has to take its input in order, so the parts of a long conversation stream through one task here,
+    one part at a time. Formatting them does not.
+    """
+    parts = chat.format_conversations(rows).drop("turns", "rewritten_at")
+    in_order = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    whole = map_partitions(parts.where("is_whole"), _conversation_digests, _CHAT_DIGESTS)
+    return whole.union(map_partitions(in_order, _conversation_digests, _CHAT_DIGESTS))
+
+
+def _conversation_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    parts = (part for batch in batches for some in chunks([batch], "text") for part in some.to_pylist())
+    digests = ((conv_id, *_digest_parts(own)) for conv_id, own in groupby(parts, itemgetter("conv_id")))
+    for rows in batched(digests, 4096):
+        yield list(map(list, zip(*rows, strict=True)))
+
+
+def _digest_parts(parts: Iterable[dict]) -> tuple:
+    turns, trained = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted_chars += len(part["text"])
+        for role, text in read_chatml(part["text"]):
+            n_turns += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        for span in part["loss_mask"]:
+            text = unescape(part["text"][span["start"] : span["end"]])
+            loss_chars += len(text)
+            trained.update(text.encode())
+    return n_turns, turns.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model trained on four fifths of the documents."""
+    held_out = F.expr("crc32(string(doc_id)) % 5 = 1")
+    return language_model.score_documents(read_corpus_table(spark, data_dir, "documents"), held_out)

@@ -24,10 +24,9 @@ from xxhash import xxh64_intdigest
 
 from landfall.llm.arrays import from_lists, offsets_of, ranges, run_starts
 from landfall.llm.components import connected_components, spanning_stars
-from landfall.llm.tables import row_key, texts_of, unused_name
+from landfall.llm.tables import keep_copies, row_key, texts_of
 from landfall.llm.tasks import map_partitions, map_texts
 from landfall.llm.words import Words
-from landfall.operators.joins import join_lookup
 from landfall.sources.scratch import materialize, materialized
 
 HASH_SEED = 42
@@ -117,18 +116,15 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep one row of each group, with its smallest ``doc_id``, and all rows without a ``doc_id``."""
-    key, copies = unused_name(docs, "row_key"), unused_name(docs, "copies")
-    leaders = materialize(
+    decisions = (
         near_duplicate_groups(docs, shingle_words, max_distance)
-        .where("doc_id <=> component_id")
-        .groupBy(F.col("row_key").alias(key))
-        .agg(F.count("doc_id").alias(copies))
+        .groupBy("row_key")
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr("count_if(doc_id IS NULL) + int(count_if(doc_id = component_id) > 0) AS copies"),
+        )
     )
-    keyed, repeated = docs.withColumn(key, row_key()), leaders.where(F.col(copies) > 1).select(key)
-    kept = join_lookup(keyed, leaders.where(F.col(copies) <= 1).select(key), [key], "left_semi")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(join_lookup(keyed, repeated, [key], "left_semi").dropDuplicates([key]))
-    return kept.drop(key)
+    return keep_copies(docs, row_key(), decisions)
 
 
 def _fingerprint_texts(batch: pa.RecordBatch, shingle_words: int) -> list:

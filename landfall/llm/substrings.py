@@ -152,8 +152,8 @@ def _agreeing_words(side: str) -> Column:
     def outwards(flank: Column) -> Column:
         return F.reverse(F.split(flank, " ")) if side == "before" else F.split(flank, " ")
 
-    first_difference = F.array_position(F.zip_with(outwards(own), outwards(source), lambda a, b: a.eqNullSafe(b)), False)
-    return F.when(own == source, F.col(f"n_{side}")).otherwise(first_difference - 1).cast("int")
+    agreement = F.zip_with(outwards(own), outwards(source), lambda word, other: word.eqNullSafe(other))
+    return F.when(own == source, F.col(f"n_{side}")).otherwise(F.array_position(agreement, False) - 1).cast("int")
 
 
 @materialized

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import union_batches
+from landfall.operators.joins import join_lookup, union_batches
 from landfall.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -45,6 +45,26 @@ def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
     )
 
 
+def keep_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """Apply an operator's decisions: each row of ``docs`` as often as they say, which may be never.
+
+    Only the decisions that change something are joined, so the documents stay in place while those are few.
+
+    Args:
+        docs: The rows that were judged.
+        key: What the decisions know a row by. Of rows with the same key, any one stands for all.
+        decisions: Each ``row_key``, the ``rows`` that have it and the ``copies`` to keep of them together.
+    """
+    name, copies = unused_name(docs, "row_key"), unused_name(docs, "copies")
+    keyed, changes = docs.withColumn(name, key), materialize(decisions.where("copies != rows"))
+    single = changes.selectExpr("row_key", "if(rows = 1, copies, 0)").toDF(name, copies)
+    repeated = changes.where("rows > 1 AND copies > 0").select("row_key", "copies").toDF(name, copies)
+    kept = join_lookup(keyed, single, [name])
+    if repeated.count():
+        kept = kept.union(join_lookup(keyed, repeated, [name], "inner").dropDuplicates([name]))
+    return repeat_rows(kept, F.coalesce(copies, F.lit(1))).drop(name, copies)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, and not at some later garbage collection."""

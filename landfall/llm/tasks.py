@@ -77,14 +77,3 @@ def map_texts(
 ) -> DataFrame:
     """Turn each chunk of rows with a ``text`` column into the columns of ``schema``."""
     return map_partitions(df, lambda batches: map(work, chunks(batches, "text", max_bytes)), schema)
-
-
-def map_groups(df: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Turn each group into the columns of ``schema``. The caller sees to it that groups are of bounded size."""
-    supply_library(df.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(group: pa.Table) -> pa.Table:
-        return pa.table(list(work(pa.concat_batches(group.to_batches()))), schema=arrow_schema)
-
-    return df.groupBy(key).applyInArrow(run, schema)
