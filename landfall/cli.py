@@ -26,7 +26,10 @@ _SHARED_OPTIONS = {
     "trees": "number of trees",
     "models": "folder of saved models, as written by a training job",
     "requests": "CSV or Parquet requests to use instead of the data folder's",
-    "arrivals": "folder in which new Parquet files land; without it the data folder's table is replayed",
+    "arrivals": "folder in which new Parquet files land; without it the data folder's table is streamed",
+    "batch_files": "the most files in one micro-batch",
+    "headers": "CSV or Parquet table of folder, header and field; without it the data folder's header_names",
+    "level": "share of the containers that a window aims to hold, between 0 and 1",
     "delivery": "folder of <batch>/<customer>.csv files to use instead of the extract_lines table",
 }
 

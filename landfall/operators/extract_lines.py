@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import evaluated_once, named
+from landfall.operators.csv_lines import FIELD, TEXT, WELL_QUOTED
 from landfall.operators.joins import join_lookup, union_batches
-from landfall.sources.schemas import LATIN_1, SOURCE_FIELDS, ddl
+from landfall.operators.ranking import with_total_before
+from landfall.sources.schemas import SOURCE_FIELDS, ddl
 
 PROBLEMS = ("empty_line", "wrong_field_count", "misplaced_quote")
 
-# A field is quoted, with inner quotes doubled, or holds no quote at all. The quantifiers are possessive,
-# so that a line of any length is checked in one sweep.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # The first header name of a file that was saved with its row index.
 _INDEX_HEADER = r'^("?)(?:Unnamed: 0)?\1(?:,|\z)'
 
 # Only a quote escapes a quote. Empty fields, quoted or not, are read as NA and so become null too.
 _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": "NA", "emptyValue": "NA"}
 _INDEXED_LAYOUT = dict.fromkeys(("row_index", *SOURCE_FIELDS), "string")
-_TEXT = f"decode(raw_line, '{LATIN_1}')"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -30,43 +28,47 @@ def check_lines(lines: DataFrame) -> DataFrame:
     one, so that a single schema reads both.
     """
     indexed_files = (
-        lines.where("line_no = 1").where(F.expr(_TEXT).rlike(_INDEX_HEADER)).selectExpr("file_id", "true AS has_index")
+        lines.where("line_no = 1").where(F.expr(TEXT).rlike(_INDEX_HEADER)).selectExpr("file_id", "true AS has_index")
     )
     text = F.col("text")
     problem = (
-        F.when(text.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{len(SOURCE_FIELDS)}}}+\z"), None)
+        F.when(text.rlike(rf"^{FIELD}(?:,{FIELD}){{{len(SOURCE_FIELDS)}}}+\z"), None)
         .when(F.length("raw_line") == 0, "empty_line")
-        .when(text.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), "wrong_field_count")
+        .when(text.rlike(WELL_QUOTED), "wrong_field_count")
         .otherwise("misplaced_quote")
     )
     return (
         join_lookup(lines.where("line_no > 1"), indexed_files, ["file_id"])
-        .withColumn("text", evaluated_once(F.expr(f"concat(if(has_index, '', ','), {_TEXT})")))
+        .withColumn("text", evaluated_once(F.expr(f"concat(if(has_index, '', ','), {TEXT})")))
         .withColumn("problem", evaluated_once(problem))
     )
 
 
-def accepted_records(checked: DataFrame) -> DataFrame:
-    """The sound lines of :func:`check_lines` as named fields, tagged with the customer that sent them."""
-    fields = F.inline(F.array(F.from_csv("text", ddl(_INDEXED_LAYOUT), _CSV_OPTIONS)))
-    customer = named(customer=r"regexp_replace(file_name, r'\.csv\z', '')")
-    return checked.where("problem IS NULL").select("file_id", "line_no", "batch", *customer, fields).drop("row_index")
+def split_lines(checked: DataFrame) -> DataFrame:
+    """The lines of :func:`check_lines` in one table: the sound ones as named fields, the others byte for byte."""
+    fields = F.inline(F.array(F.from_csv(F.expr("nvl2(problem, NULL, text)"), ddl(_INDEXED_LAYOUT), _CSV_OPTIONS)))
+    kept = named(customer=r"regexp_replace(file_name, r'\.csv\z', '')", raw_line="nvl2(problem, raw_line, NULL)")
+    return checked.select("file_id", "line_no", "batch", "file_name", "problem", *kept, fields).drop("row_index")
 
 
-def numbered_records(lines: DataFrame) -> DataFrame:
-    """The accepted records with a unique ``record_id``: their line's number, counted on through the files."""
-    files = lines.groupBy("file_id").agg(*named(size="max(line_no)"))
-    offsets = files.selectExpr("file_id", "sum(size) OVER (ORDER BY file_id) - size AS lines_before")
-    records = join_lookup(accepted_records(check_lines(lines)), offsets, ["file_id"], "inner")
-    return records.withColumn("record_id", F.expr("lines_before + line_no")).drop("lines_before")
+def accepted_records(split: DataFrame) -> DataFrame:
+    """The sound lines of :func:`split_lines`, tagged with the customer that sent them."""
+    return split.where("problem IS NULL").select("file_id", "line_no", "batch", "customer", *SOURCE_FIELDS)
 
 
-def malformed_lines(checked: DataFrame) -> DataFrame:
-    """The other lines of :func:`check_lines`, byte for byte, with where they stood and what is wrong."""
-    malformed = checked.where("problem IS NOT NULL")
+def malformed_lines(split: DataFrame) -> DataFrame:
+    """The other lines, with where they stood and what is wrong."""
+    malformed = split.where("problem IS NOT NULL")
     return malformed.select("file_id", "file_name", "batch", "line_no", "problem", "raw_line")
 
 
+def number_records(records: DataFrame, files: DataFrame, last_id: int) -> DataFrame:
+    """Add a unique ``record_id`` above ``last_id``: the line's number, counted on through the given distinct files."""
+    offsets = with_total_before(files, ["content_id"], F.col("last_line"), "lines_before")
+    numbered = join_lookup(records, offsets.select("file_id", "lines_before"), ["file_id"], "inner")
+    return numbered.withColumn("record_id", F.expr(f"{last_id}L + lines_before + line_no")).drop("lines_before")
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its lines below the header, how many are accepted, and how many have each problem."""
     file = ("file_id", "batch", "file_name")

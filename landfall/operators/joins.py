@@ -32,20 +32,22 @@ def join_lookups(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left")
     """Join ``facts`` to each lookup by its own columns, without moving the facts if that can be avoided.
 
     Lookups by shipper or carrier grow with the data, so none is assumed small. One that may be too large
-    to broadcast is written out and measured. If it really is, or the session forbids broadcasts, the join
+    to broadcast is measured. If it really is, or the session forbids broadcasts, the join
     shuffles, with the facts of any dominant key spread over many tasks.
 
     Args:
-        facts: The large side. A stream is not salted, so keep its micro-batches small.
+        facts: The large side. A stream is not salted; join it to growing tables batch by batch instead.
         lookups: The tables to join, in order.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
+    sized = concurrently(facts.sparkSession, _sized, lookups)
+    hot = iter(_hot_key_hashes(facts, [lookup.keys for lookup, is_small in sized if not is_small]))
     joined = facts
-    for (table, keys), is_small in concurrently(facts.sparkSession, _sized, lookups):
+    for (table, keys), is_small in sized:
         if is_small:
             joined = joined.join(F.broadcast(table), list(keys), how)
         else:
-            joined = _salted_join(joined, table, keys, how, _hot_key_hashes(facts, keys))
+            joined = _salted_join(joined, table, keys, how, next(hot))
     return joined
 
 
@@ -55,13 +57,15 @@ def join_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 
 def _sized(lookup: Lookup) -> tuple[Lookup, bool]:
-    """The lookup, materialized if it had to be measured, and whether it may be broadcast."""
-    spark = lookup.table.sparkSession
+    """The lookup, materialized if measuring it would repeat real work, and whether it may be broadcast."""
+    spark, plan = lookup.table.sparkSession, lookup.table._jdf.queryExecution().optimizedPlan()
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if lookup.table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+    if plan.stats().sizeInBytes() <= threshold:
         # All the files behind it are so small that Spark would broadcast it unasked.
         return lookup, True
-    stored = materialize(lookup.table)
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    stored = lookup.table if plan.nodeName() == "LogicalRelation" else materialize(lookup.table)
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return Lookup(stored, lookup.keys), threshold >= 0 and _bytes_in_memory(stored) <= limit
 
@@ -78,11 +82,12 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of every hot key and maybe some others, from one pass with a sketch of fixed size."""
-    if facts.isStreaming:
-        return []
-    return facts.selectExpr(f"{_key_hash(keys)} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+def _hot_key_hashes(facts: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each set of keys, hashes of every hot key and maybe some others: one pass, with sketches of fixed size."""
+    if facts.isStreaming or not key_sets:
+        return [[] for _ in key_sets]
+    hashes = facts.selectExpr(*(f"{_key_hash(keys)} AS key_{index}" for index, keys in enumerate(key_sets)))
+    return list(hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first())
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
@@ -103,6 +108,19 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def near_ids(table: DataFrame, batch: DataFrame, column: str, ranges: int = 32) -> DataFrame:
+    """The rows of ``table`` in a few ranges that hold every id of ``batch``, which is read twice.
+
+    The ranges reach the scan, so a table stored in the order of its ids is read only around those of the batch.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return table.where("false")
+    stretch = F.width_bucket(column, F.lit(float(low)), F.lit(high + 1.0), F.lit(ranges))
+    spans = batch.dropna(subset=column).groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    return table.where(" OR ".join(f"{column} BETWEEN {first}L AND {last}L" for _, first, last in spans))
+
+
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. Repeated rows stay, and columns that a table lacks are null."""
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), batches)

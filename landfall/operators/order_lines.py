@@ -14,22 +14,21 @@ from landfall.functions.text import is_present
 LINE_KEY = ("customer", "booking_number", "po_number", "equipment_number")
 
 
-def merge_records(records: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-    """Fold records into a table of order lines that does not hold them yet.
+def order_lines(records: DataFrame) -> DataFrame:
+    """The order lines that some records make by themselves; see :func:`merge_lines`."""
+    return merge_lines(records.selectExpr("*", "1L AS versions", "record_id AS first_record_id"))
+
+
+def merge_lines(lines: DataFrame) -> DataFrame:
+    """Unite order lines that were made from different records, in any order and any number of steps.
 
     Each line keeps the record exported last, ties going to the greatest ``record_id``, with the number of
     its ``versions`` and its ``first_record_id``. A record that lacks part of the key is a line of its own.
     This is an aggregation and not a window, so a line with very many versions shrinks before the shuffle.
     """
-    versions = records.selectExpr("*", "1L AS versions", "record_id AS first_record_id")
-    if lines is not None:
-        versions = versions.unionByName(lines)
     own_line = F.when(~reduce(and_, map(is_present, LINE_KEY)), F.col("record_id"))
-    payload = ", ".join(column for column in records.columns if column not in LINE_KEY)
-    totals = named(
-        latest=f"max_by(struct({payload}), struct(exported_at, record_id))",
-        versions="sum(versions)",
-        first_record_id="min(first_record_id)",
-    )
-    columns = (column if column in LINE_KEY else f"latest.{column}" for column in records.columns)
-    return versions.groupBy(*LINE_KEY, own_line).agg(*totals).selectExpr(*columns, "versions", "first_record_id")
+    totals = {"versions": "sum(versions)", "first_record_id": "min(first_record_id)"}
+    payload = [column for column in lines.columns if column not in (*LINE_KEY, *totals)]
+    latest = f"max_by(struct({', '.join(payload)}), struct(exported_at, record_id))"
+    columns = (f"latest.{column}" if column in payload else column for column in lines.columns)
+    return lines.groupBy(*LINE_KEY, own_line).agg(*named(latest=latest, **totals)).selectExpr(*columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import evaluated_once, named
@@ -13,8 +13,10 @@ from landfall.functions.numeric import weighted_mean, whole_number_bin
 from landfall.functions.text import null_if_missing, route_key
 from landfall.milestones import LANE
 from landfall.operators.cleaning import MONTH_FIRST
+from landfall.operators.csv_lines import with_fields
 from landfall.operators.distributions import counted_quantile, value_counts
-from landfall.operators.joins import union_batches
+from landfall.operators.joins import join_lookup, union_batches
+from landfall.operators.ranking import quantiles_of_counts
 from landfall.sources.scratch import materialize
 
 # 2 ** 14 registers per sketch give a standard error of 0.8% in at most 16 KB.
@@ -31,23 +33,62 @@ def _counts_per_field(stacked: DataFrame, fields: Sequence[str]) -> DataFrame:
     return union_batches([value_counts(stacked, "field", "value"), zeros])
 
 
-def profile_text_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per field: the narrowest type that fits every value, gaps, distinct values and the longest one."""
+def _value_summary() -> list[Column]:
+    """Aggregates over counts of text values: the narrowest type that fits all, gaps and distinct values."""
     inferred_type = r"""CASE
         WHEN count(value) = 0 THEN 'empty'
         WHEN bool_and(value RLIKE r'^[+-]?\d+\z') THEN 'integer'
         WHEN bool_and(value RLIKE r'^[+-]?\d+(\.\d+)?\z') THEN 'double'
         ELSE 'string'
     END"""
-    summary = named(
+    return named(
         inferred_type=inferred_type,
         missing="sum(nvl2(value, 0, n))",
         present="sum(nvl2(value, n, 0))",
         distinct_values="count(value)",
-        max_length="max(length(value))",
     )
+
+
+def profile_text_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per field: the narrowest type that fits every value, gaps, distinct values and the longest one."""
     values = _stacked(records, fields).withColumn("value", null_if_missing("value"))
-    return _counts_per_field(values, fields).groupBy("field").agg(*summary)
+    longest = named(max_length="max(length(value))")
+    return _counts_per_field(values, fields).groupBy("field").agg(*_value_summary(), *longest)
+
+
+def profile_csv_lines(lines: DataFrame) -> DataFrame:
+    """Per file and header field: its inferred type, gaps, distinct values and, for numbers, their exact summary.
+
+    Lines that are empty, misquoted or of another width than the header count as ``bad_lines`` only. A file
+    without a readable header gives no rows. Lines are split once and reduced to value counts straight away.
+    """
+    column = ["file_id", "position"]
+    headers = materialize(with_fields(lines.where("line_no = 1")).select("file_id", "fields").dropna())
+    widths = headers.selectExpr("file_id", "size(fields) AS width")
+    # Bad lines are counted at position 0.
+    counts = materialize(
+        with_fields(join_lookup(lines.where("line_no > 1"), widths, ["file_id"], "inner"))
+        .selectExpr("file_id", "fields", "array_size(fields) <=> width AS is_sound")
+        .selectExpr("file_id", "is_sound", "posexplode(if(is_sound, fields, array(''))) AS (place, value)")
+        .transform(value_counts, "file_id", *named(position="place + int(is_sound)", value=null_if_missing("value")))
+    )
+    summaries = materialize(counts.groupBy(*column).agg(*_value_summary()))
+    numeric = summaries.where("inferred_type IN ('integer', 'double')").select(*column)
+    numbers = join_lookup(counts, numeric, column, "left_semi").withColumn("value", F.col("value").try_cast("double"))
+    ranges = numbers.groupBy(*column).agg(
+        *named(min_value="min(value)", mean=weighted_mean("value", "n"), max_value="max(value)")
+    )
+    quartiles = quantiles_of_counts(numbers, column, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    bad_lines = summaries.where("position = 0").selectExpr("file_id", "missing AS bad_lines")
+    defaults = {"bad_lines": 0, "inferred_type": "empty", "missing": 0, "present": 0, "distinct_values": 0}
+    return (
+        headers.selectExpr("file_id", "posexplode(fields) AS (place, name)")
+        .withColumn("position", F.col("place") + 1)
+        .join(summaries.join(ranges, column, "left").join(quartiles, column, "left"), column, "left")
+        .join(bad_lines, "file_id", "left")
+        .fillna(defaults)
+        .select(*column, "name", *defaults, "min_value", "q1", "median", "mean", "q3", "max_value")
+    )
 
 
 def profile_measures(shipments: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles for groups too large for one task, and paging."""
+"""Exact ranks, running totals and quantiles for groups too large for one task, and paging."""
 
 from __future__ import annotations
 
@@ -43,6 +43,24 @@ def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return join_lookup(rows, slices, [*keys, "_slice"], "inner").selectExpr(*df.columns, "_place + _shift AS rank", "n")
 
 
+def with_total_before(df: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows that come earlier in ``order``.
+
+    A range shuffle cuts the rows into sorted slices of even size. Each slice is summed by itself, and only
+    the slices' totals meet in one place. End ``order`` with a column of many values, so that ties stay few.
+    """
+    rows = materialize(df.repartitionByRange(*order).withColumns({"_slice": F.spark_partition_id(), "_amount": amount}))
+    slices = rows.groupBy("_slice").agg(F.sum("_amount").alias("_amount"))
+
+    def earlier(window: Window) -> Column:
+        return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_amount")
+
+    shifts = slices.select("_slice", earlier(Window.orderBy("_slice")).alias("_shift"))
+    within = rows.withColumn("_within", earlier(Window.partitionBy("_slice").orderBy(*order)))
+    # There is one shift per shuffle partition.
+    return within.join(F.broadcast(shifts), "_slice").select(*df.columns, F.expr("_shift + _within").alias(name))
+
+
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], tie_breaker: str
 ) -> DataFrame:
@@ -72,6 +90,22 @@ def exact_quantiles(
     )
 
 
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Like :func:`exact_quantiles` for rows that each stand for ``n`` equal values."""
+    placed = materialize(with_total_before(counts.select(*keys, value, "n"), [*keys, value], F.col("n"), "before"))
+    groups = placed.groupBy(*keys).agg(*named(first="min(before)", total="sum(n)"))
+
+    def interpolated(position: str) -> str:
+        covers = (f"first + {side}({position}) BETWEEN before AND before + n - 1" for side in ("floor", "ceil"))
+        below, above = (f"max({value}) FILTER (WHERE {condition})" for condition in covers)
+        return f"{below} + ({position} - floor({position})) * ({above} - {below})"
+
+    wanted = {name: interpolated(f"({probability}D * (total - 1))") for name, probability in quantiles.items()}
+    return join_lookup(placed, groups, keys, "inner").groupBy(*keys, "total").agg(*named(**wanted)).drop("total")
+
+
 def approximate_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], rank_error: float = 0.001
 ) -> DataFrame:

@@ -184,9 +184,10 @@ def compute_statistics(
 
 
 def long_form(statistics: Statistics) -> DataFrame:
-    """All statistics as one table with a row per key and value; keys that do not apply are null."""
+    """All statistics as one table with a row per key and value, and the ``n`` shipments or sailings behind it."""
     tables = {name: STATISTIC_TABLES[name] for name in statistics}
     keys = dict.fromkeys(key for table in tables.values() for key in table.keys)
+    counted = {name: rows.withColumnRenamed("voyages", "n") for name, rows in statistics.items()}
     return union_batches(
-        statistics[name].unpivot(table.keys, table.values, "statistic", "value") for name, table in tables.items()
-    ).select("statistic", *keys, "value")
+        counted[name].unpivot([*table.keys, "n"], table.values, "statistic", "value") for name, table in tables.items()
+    ).select("statistic", *keys, "value", "n")

@@ -14,8 +14,9 @@ from landfall.operators.joins import join_lookup
 from landfall.operators.ranking import page
 from landfall.plans.dataset import Dataset
 from landfall.plans.results import output_or_scratch
-from landfall.sources.csv_files import write_csv
+from landfall.sources.csv_files import read_lines, write_csv
 from landfall.sources.schemas import SOURCE_DATE_FIELDS, SOURCE_FIELDS
+from landfall.sources.scratch import materialized
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,18 @@ def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_text_fields(_extracts(spark, data_dir), SOURCE_FIELDS)
 
 
+@materialized
+def profile_csv_files(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """A first look at CSV files of unknown layout: each file's columns with their type, gaps and numeric summary.
+
+    ``files`` names any Latin-1 CSV file or folder to use instead of the table ``csv_lines``, and adds ``path``.
+    """
+    if not files:
+        return profiling.profile_csv_lines(Dataset(spark, data_dir).input("csv_lines"))
+    lines = read_lines(spark, files, pattern="*")
+    return profiling.profile_csv_lines(lines).join(lines.where("line_no = 1").select("file_id", "path"), "file_id")
+
+
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every date field of each batch: the period covered, and the values missing or unreadable."""
     return profiling.date_coverage(_extracts(spark, data_dir), SOURCE_DATE_FIELDS)

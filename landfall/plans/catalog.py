@@ -57,14 +57,15 @@ def _steps(name: str) -> dict[str, str]:
     return steps | {name: statement}
 
 
+def standalone_sql(name: str) -> str:
+    """One of the ``.sql`` files together with all that it builds on, as one DuckDB statement over the input tables."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statement})" for step, statement in _steps(name).items())
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
 def equivalent_sql() -> dict[str, str]:
-    """For each job whose result SQL can state, one DuckDB statement over the input tables.
+    """The statement of each job whose result SQL can state.
 
     The ``.sql`` files beside the jobs are written for clarity and not for speed. The tests hold the jobs to them.
     """
-
-    def standalone(name: str) -> str:
-        steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statement})" for step, statement in _steps(name).items())
-        return f"WITH {steps}\nSELECT * FROM {name}"
-
-    return {name: standalone(name) for name in jobs() if name in _statements()}
+    return {name: standalone_sql(name) for name in jobs() if name in _statements()}

@@ -8,43 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import cleaning
 from landfall.operators.cleaning import DEFAULT_RULES, CleaningRules
-from landfall.operators.extract_lines import accepted_records, audit_files, check_lines, malformed_lines
-from landfall.operators.joins import join_lookup
-from landfall.operators.order_lines import LINE_KEY, merge_records
+from landfall.operators.extract_lines import accepted_records, audit_files, check_lines, split_lines
+from landfall.operators.joins import join_lookup, near_ids
+from landfall.operators.order_lines import LINE_KEY, merge_lines, order_lines
 from landfall.plans.dataset import Dataset
 from landfall.plans.results import output_or_scratch
-from landfall.sources.csv_files import read_csv, read_extract_lines, write_csv
+from landfall.sources.csv_files import read_csv, write_csv
 from landfall.sources.incremental import LoadHistory
 from landfall.sources.schemas import CLEAN_SHIPMENTS, TYPED_SHIPMENTS
-from landfall.sources.scratch import materialize_all
-from landfall.sources.tables import read_table_set, write_table, write_table_set
-from landfall.sources.versions import VersionedFolder
+from landfall.sources.scratch import materialize, scratch_scope
+from landfall.sources.tables import write_table
 
 # Batches are loaded one after the other, so that a stop during the second keeps the first.
 _BATCHES_IN_ORDER = ("batch != 'recent'", "batch = 'recent'")
 
 
-def _delivered_lines(dataset: Dataset, delivery: str | None) -> DataFrame:
-    return read_extract_lines(dataset.spark, delivery) if delivery else dataset.input("extract_lines")
-
-
+@scratch_scope()
 def load_extract_files(
     spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Read the customers' Latin-1 CSV extracts into one table of 42 named fields.
 
-    Stores the accepted ``records``, which it returns, and a ``quarantine`` of malformed lines. The lines
-    come from the ``extract_lines`` table, or from the CSV files in the folder ``delivery``.
+    Each line is checked once. The stored table is partitioned by ``outcome`` into the ``accepted`` records, which
+    the job returns, and the malformed lines in ``quarantine``. The lines come from the ``extract_lines`` table,
+    or from the CSV files in the folder ``delivery``.
     """
-    checked = check_lines(_delivered_lines(Dataset(spark, data_dir), delivery))
-    with VersionedFolder(spark, output_or_scratch(spark, output)).publish() as folder:
-        write_table_set(spark, {"records": accepted_records(checked), "quarantine": malformed_lines(checked)}, folder)
-    return read_table_set(spark, folder)["records"]
+    split = split_lines(check_lines(Dataset(spark, data_dir).extract_lines(delivery)))
+    judged = split.selectExpr("*", "nvl2(problem, 'quarantine', 'accepted') AS outcome")
+    stored = write_table(judged, output_or_scratch(spark, output), partition_by=["outcome"])
+    return accepted_records(stored.where("outcome = 'accepted'"))
 
 
 def extract_file_audit(spark: SparkSession, data_dir: str, delivery: str | None = None) -> DataFrame:
     """Account for every line of every delivered file, to tell which files a customer should send again."""
-    return audit_files(_delivered_lines(Dataset(spark, data_dir), delivery))
+    return audit_files(Dataset(spark, data_dir).extract_lines(delivery))
 
 
 def typed_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +49,7 @@ def typed_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).shipments(*TYPED_SHIPMENTS)
 
 
+@scratch_scope()
 def clean_shipments(
     spark: SparkSession,
     data_dir: str,
@@ -61,33 +59,31 @@ def clean_shipments(
     carrier_fields: Sequence[str] = DEFAULT_RULES.carrier_fields,
 ) -> DataFrame:
     """Build and store the clean table: typed shipments with port congestion and a holiday flag."""
-    dataset = Dataset(spark, data_dir)
-    rules = CleaningRules(dest_country, tuple(origin_countries), tuple(carrier_fields))
-    return write_table(dataset.clean(dataset.input("shipment_extracts"), rules=rules), output_or_scratch(spark, output))
+    dataset = Dataset(spark, data_dir, CleaningRules(dest_country, tuple(origin_countries), tuple(carrier_fields)))
+    made_from = output and dataset.provenance("clean_shipments")
+    clean = dataset.clean(dataset.input("shipment_extracts"))
+    return write_table(clean, output_or_scratch(spark, output), provenance=made_from)
 
 
+@scratch_scope()
 def clean_extract_files(
     spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Add newly delivered CSV files to a stored clean table, and return the whole table.
 
-    Files that the table already holds are passed over, so the job can be run again at any time.
+    Files that the table already holds are passed over, wherever they lie now, so the job can be run again at any
+    time. To add files to the history that training reads, use ``add_delivery``.
     """
     dataset = Dataset(spark, data_dir)
-    lines, table = _delivered_lines(dataset, delivery), LoadHistory(spark, output_or_scratch(spark, output))
-    calendars = materialize_all(spark, {"profile": dataset.congestion_profile, "holidays": dataset.holidays})
-    for batch in _BATCHES_IN_ORDER:
-        add_files(table, lines.where(batch), **calendars)
-    return table.all_rows()
-
-
-def add_files(table: LoadHistory, lines: DataFrame, profile: DataFrame, holidays: DataFrame) -> None:
-    """Clean the lines of the files that ``table`` does not hold yet, and add them in one step."""
-    loaded = table.loaded_ids()
-    new_lines = lines if loaded is None else join_lookup(lines, loaded, ["file_id"], "left_anti")
+    lines, table = dataset.extract_lines(delivery), LoadHistory(spark, output_or_scratch(spark, output))
     columns = ["file_id", "line_no", *(name for name in CLEAN_SHIPMENTS if name != "record_id")]
-    rows = cleaning.clean_shipments(accepted_records(check_lines(new_lines)), profile, holidays, columns)
-    table.record(rows, new_lines.select("file_id").distinct())
+    for batch in _BATCHES_IN_ORDER:
+        new_lines = lines.where(batch)
+        if (loaded := table.logged("ids")) is not None:
+            new_lines = join_lookup(new_lines, loaded, ["file_id"], "left_anti")
+        records = accepted_records(split_lines(check_lines(new_lines)))
+        table.record(dataset.clean(records, columns), new_lines.select("file_id").distinct())
+    return table.rows()
 
 
 def merge_resent_records(
@@ -96,26 +92,29 @@ def merge_resent_records(
     """Upsert the extracts into a stored table with one row per order line, holding its latest ``fields``."""
     extracts = Dataset(spark, data_dir).input("shipment_extracts")
     records = extracts.select("record_id", *LINE_KEY, "batch", *fields, "exported_at")
-    table = LoadHistory(spark, output_or_scratch(spark, output))
+    table = LoadHistory(spark, output_or_scratch(spark, output), merge_lines)
     for batch in _BATCHES_IN_ORDER:
         merge_batch(table, records.where(batch))
-    return table.latest_rows().drop("exported_at")
+    return table.rows().drop("exported_at")
 
 
+@scratch_scope()
 def merge_batch(table: LoadHistory, records: DataFrame) -> None:
-    """Merge records into a stored table of order lines. Records merged before change nothing."""
-    merged = table.loaded_ids()
-    new_records = records if merged is None else records.join(merged, "record_id", "left_anti")
-    table.record(merge_records(new_records, table.latest_rows()), new_records.select("record_id"))
+    """Store the order lines that new records touch. Records merged before write nothing."""
+    if (merged := table.logged("ids")) is not None:
+        records = materialize(records.join(near_ids(merged, records, "record_id"), "record_id", "left_anti"))
+    table.record(order_lines(records), records.select("record_id"))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count what each customer's batch loses to each cleaning rule, and quarantine the dropped records."""
-    extracts = Dataset(spark, data_dir).input("shipment_extracts")
-    write_table(cleaning.dropped_records(extracts), output_or_scratch(spark, output))
-    return cleaning.cleaning_funnel(extracts)
+    dataset = Dataset(spark, data_dir)
+    extracts = dataset.input("shipment_extracts")
+    write_table(cleaning.dropped_records(extracts, dataset.rules), output_or_scratch(spark, output))
+    return cleaning.cleaning_funnel(extracts, dataset.rules)
 
 
+@scratch_scope()
 def clean_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the clean table as CSV, and return it as a recipient would load it, types and text intact."""
     exported = write_csv(Dataset(spark, data_dir).shipments(*CLEAN_SHIPMENTS), output_or_scratch(spark, output))

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import date
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.functions.shipments import MEASURES, measures
 from landfall.milestones import Milestone
 from landfall.operators import baseline, cleaning, evaluation, features, ports, splits, statistics
+from landfall.operators.cleaning import CleaningRules
+from landfall.sources.csv_files import read_delivered_lines, read_extract_lines, read_header_names
 from landfall.sources.schemas import CLEAN_SHIPMENTS
 from landfall.sources.scratch import materialize
-from landfall.sources.tables import read_input, read_table_set
-from landfall.sources.versions import VersionedFolder
+from landfall.sources.tables import current_files, input_paths, input_signature, read_input, read_table_set
+from landfall.sources.versions import ADDED, VersionedFolder
+
+logger = logging.getLogger(__name__)
+
+_CLEANING_INPUTS = ("shipment_extracts", "port_imports", "holiday_calendar")
 
 
 class TrainingData(NamedTuple):
@@ -27,15 +38,27 @@ class TrainingData(NamedTuple):
 class Dataset:
     """What jobs and reports read from a data folder.
 
-    Derived tables are computed from the inputs, column by column as far as they are asked for. If a job
-    has stored ``clean_shipments``, ``port_summary`` or ``statistics`` under that name in the same folder,
-    the stored table is read instead, so a warehouse parses its extracts once.
+    Derived tables are computed from the inputs, column by column as far as they are asked for. If a job has
+    stored ``clean_shipments``, ``port_summary`` or ``statistics`` under that name in the same folder, the stored
+    table is read instead, but only while its input files and settings are still those it was made from.
+
+    Args:
+        spark: The session.
+        data_dir: The data folder.
+        rules: The cleaning rules; by default those that the folder's clean table was last stored with.
+        before: If given, shipments unloaded on or after this day are treated as unknown.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, rules: CleaningRules | None = None, before: date | None = None
+    ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.before = before
+        stored_rules = self._folder("clean_shipments").provenance().get("rules", {})
+        self.rules = rules or CleaningRules(**stored_rules)
         self._inputs: dict[str, DataFrame] = {}
+        self._signatures: dict[str, list[str]] = {}
 
     def input(self, name: str) -> DataFrame:
         """One of the input tables, checked against its declared schema."""
@@ -43,36 +66,93 @@ class Dataset:
             self._inputs[name] = read_input(self.spark, self.data_dir, name)
         return self._inputs[name]
 
-    def _stored(self, name: str) -> str | None:
-        versions = VersionedFolder(self.spark, f"{self.data_dir}/{name}").versions()
-        return versions[-1].path if versions else None
+    def has_input(self, name: str) -> bool:
+        """Whether the folder has this input table."""
+        return bool(input_paths(self.spark, self.data_dir, name))
+
+    def extract_lines(self, delivery: str | None = None, customers: Sequence[str] = ()) -> DataFrame:
+        """The lines of the extract files in the folder ``delivery``, or else those of ``extract_lines``."""
+        return read_extract_lines(self.spark, delivery, customers) if delivery else self.input("extract_lines")
+
+    def csv_lines(self, table: str, files: str | None = None) -> DataFrame:
+        """The lines of the files that feed an input table: those at ``files``, or else those in ``csv_lines``."""
+        if files:
+            return read_delivered_lines(self.spark, files, table)
+        return self.input("csv_lines").where(F.col("folder") == table)
+
+    def headers(self, mapping: str | None = None) -> dict[str, dict[str, str]]:
+        """Per input table, the field for each header: from the table at ``mapping``, or else any ``header_names``."""
+        headers: dict[str, dict[str, str]] = {}
+        if mapping or self.has_input("header_names"):
+            names = read_header_names(self.spark, mapping) if mapping else self.input("header_names")
+            for table, header, field in names.collect():
+                headers.setdefault(table, {})[header] = field
+        return headers
+
+    def _folder(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.data_dir}/{name}")
+
+    @cached_property
+    def cutoff(self) -> date | None:
+        """The first held-out day that the folder's statistics were last stored with, if one was given."""
+        stored = self._folder("statistics").provenance().get("cutoff")
+        return stored and date.fromisoformat(stored)
+
+    def provenance(self, name: str) -> dict[str, Any]:
+        """The input files and settings that a derived table is made from. Ask before reading those inputs."""
+        inputs = ("port_imports",) if name == "port_summary" else _CLEANING_INPUTS
+        for table in set(inputs).difference(self._signatures):
+            self._signatures[table] = input_signature(self.spark, self.data_dir, table)
+        made_from = {table: self._signatures[table] for table in inputs}
+        if name != "port_summary":
+            made_from["rules"] = asdict(self.rules)
+        if name == "statistics":
+            made_from |= {"cutoff": self.cutoff, "before": self.before}
+        return json.loads(json.dumps(made_from, default=str))
+
+    def stored(self, name: str) -> str | None:
+        """Where the files of a derived table lie, if it has been stored and is up to date."""
+        folder = self._folder(name)
+        if not folder.is_published():
+            return None
+        if folder.provenance() != self.provenance(name):
+            logger.warning("The stored %s was made from other inputs or settings, so it is computed afresh", name)
+            return None
+        return current_files(self.spark, folder.path)
+
+    def update_clean_table(self) -> None:
+        """Bring the folder's stored clean table up to date. If only extracts were added, only they are cleaned."""
+        folder, wanted = self._folder("clean_shipments"), self.provenance("clean_shipments")
+        held = folder.provenance()
+        if held == wanted:
+            return
+        parts = len(held.get("shipment_extracts", ()))
+        can_add = held == {**wanted, "shipment_extracts": wanted["shipment_extracts"][:parts]}
+        extracts = read_input(self.spark, self.data_dir, "shipment_extracts", skipped_parts=parts if can_add else 0)
+        with folder.publish(ADDED if can_add else "", wanted) as path:
+            self.clean(extracts).write.parquet(path)
 
     @cached_property
     def port_summary(self) -> DataFrame:
         """Daily volume and utilisation per port."""
-        stored = self._stored("port_summary")
+        stored = self.stored("port_summary")
         return self.spark.read.parquet(stored) if stored else ports.port_summary(self.input("port_imports"))
 
     @cached_property
     def congestion_profile(self) -> DataFrame:
-        """Typical utilisation per city and day of the year."""
-        return ports.congestion_profile(self.port_summary)
+        """Typical utilisation per city and day of the year, computed once."""
+        return materialize(ports.congestion_profile(self.port_summary))
 
     @cached_property
     def holidays(self) -> DataFrame:
         """The distinct valid dates of the holiday calendar."""
         return cleaning.holiday_dates(self.input("holiday_calendar"))
 
-    def clean(
-        self,
-        extracts: DataFrame,
-        columns: Sequence[str] = tuple(CLEAN_SHIPMENTS),
-        rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES,
-    ) -> DataFrame:
+    def clean(self, extracts: DataFrame, columns: Sequence[str] = tuple(CLEAN_SHIPMENTS)) -> DataFrame:
         """Clean raw records, opening the port and holiday tables only if ``columns`` needs them."""
         profile = None if cleaning.CONGESTION_COLUMNS.isdisjoint(columns) else self.congestion_profile
         holidays = self.holidays if "holiday" in columns else None
-        return cleaning.clean_shipments(extracts, profile, holidays, columns, rules)
+        return cleaning.clean_shipments(extracts, profile, holidays, columns, self.rules)
 
     def shipments(self, *columns: str, reread: bool = False) -> DataFrame:
         """The given columns and measures of all clean shipments.
@@ -82,20 +162,23 @@ class Dataset:
             reread: Whether the caller makes several passes. The extracts are then parsed only once.
         """
         columns = tuple(dict.fromkeys(columns))
-        if stored := self._stored("clean_shipments"):
+        if stored := self.stored("clean_shipments"):
             derived = [name for name in columns if name in MEASURES and name not in CLEAN_SHIPMENTS]
-            return self.spark.read.parquet(stored).withColumns(measures(*derived)).select(*columns)
-        clean = self.clean(self.input("shipment_extracts"), columns)
-        return materialize(clean) if reread else clean
+            clean = self.spark.read.parquet(stored).withColumns(measures(*derived))
+        else:
+            dated = dict.fromkeys([*columns, "unload"] if self.before else columns)
+            clean = self.clean(self.input("shipment_extracts"), list(dated))
+        known = (clean.where(F.col("unload") < self.before) if self.before else clean).select(*columns)
+        return materialize(known) if reread and not stored else known
 
     def statistics(self, names: Sequence[str], clean: DataFrame | None = None) -> dict[str, DataFrame]:
         """The named statistics. Pass ``clean`` if shipments with their inputs are already materialized."""
-        if stored := self._stored("statistics"):
+        if stored := self.stored("statistics"):
             tables = read_table_set(self.spark, stored)
             return {name: tables[name] for name in names}
         if clean is None:
             clean = self.shipments(*statistics.statistic_inputs(names), reread="origin_dwell" in names)
-        return statistics.compute_statistics(clean, names)
+        return statistics.compute_statistics(clean, names, self.cutoff)
 
     def calendars(self, milestones: Sequence[Milestone]) -> dict[str, DataFrame]:
         """The congestion profile and the holidays, as far as the milestones' features use them."""
@@ -128,5 +211,5 @@ class Dataset:
 
     @cached_property
     def error_bounds(self) -> DataFrame:
-        """The exact error bounds of the models in service, per milestone and lane."""
-        return evaluation.error_bounds(self.scored("in_service"))
+        """The exact error bounds of the models in service, per milestone and lane, computed once."""
+        return materialize(evaluation.error_bounds(self.scored("in_service")))

@@ -11,18 +11,30 @@ from landfall.sources.csv_files import read_port_import_files, read_port_summary
 from landfall.sources.tables import write_table
 
 
-def load_port_import_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_port_import_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    headers: str | None = None,
+    encoding: str = "UTF-8",
+    multi_line: bool = False,
+) -> DataFrame:
     """Stack a folder of numbered import CSV files into one stored table, and return control totals per file.
 
-    For this job, ``data_dir`` is that folder.
+    For this job, ``data_dir`` is that folder. Columns go by their headers, and a file that lacks one stops the job.
+    Set ``multi_line`` if values hold line breaks; each file is then read by a single task.
     """
-    return ports.file_totals(write_table(read_port_import_files(spark, data_dir), output_or_scratch(spark, output)))
+    mapping = Dataset(spark, data_dir).headers(headers).get("port_imports")
+    imports = read_port_import_files(spark, data_dir, mapping, encoding, multi_line)
+    return ports.file_totals(write_table(imports, output_or_scratch(spark, output)))
 
 
 def port_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store each port's daily volume and utilisation, with its city and coast."""
-    summary = ports.port_summary(Dataset(spark, data_dir).input("port_imports"))
-    return write_table(summary, output_or_scratch(spark, output))
+    dataset = Dataset(spark, data_dir)
+    made_from = output and dataset.provenance("port_summary")
+    summary = ports.port_summary(dataset.input("port_imports"))
+    return write_table(summary, output_or_scratch(spark, output), provenance=made_from)
 
 
 def congestion_profile(spark: SparkSession, data_dir: str, summary_csv: str | None = None) -> DataFrame:

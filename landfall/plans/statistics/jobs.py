@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.operators import statistics
 from landfall.plans.dataset import Dataset
 from landfall.plans.results import output_or_scratch
+from landfall.sources.scratch import scratch_scope
 from landfall.sources.tables import read_table_set, write_table_set
 from landfall.sources.versions import VersionedFolder
 
 
+@scratch_scope()
 def build_statistics(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str | None = None
 ) -> DataFrame:
@@ -21,11 +23,18 @@ def build_statistics(
     The latest year is held out, counted back from the latest unload date, mistyped or not. Give a ``cutoff``
     as yyyy-MM-dd to hold out everything from that day on instead.
     """
-    first_held_out = date.fromisoformat(cutoff) if cutoff else None
-    clean = Dataset(spark, data_dir).shipments(*statistics.statistic_inputs(), reread=True)
-    with VersionedFolder(spark, output_or_scratch(spark, output)).publish() as folder:
-        write_table_set(spark, statistics.compute_statistics(clean, cutoff=first_held_out), folder)
-    return statistics.long_form(read_table_set(spark, folder))
+    dataset = Dataset(spark, data_dir)
+    dataset.cutoff = date.fromisoformat(cutoff) if cutoff else None
+    return statistics.long_form(read_table_set(spark, store_statistics(dataset, output))).drop("n")
+
+
+def store_statistics(dataset: Dataset, output: str | None) -> str:
+    """Compute the six tables, store them with what they were made from, and return their folder."""
+    spark, made_from = dataset.spark, output and dataset.provenance("statistics")
+    clean = dataset.shipments(*statistics.statistic_inputs(), reread=True)
+    with VersionedFolder(spark, output_or_scratch(spark, output)).publish(provenance=made_from) as folder:
+        write_table_set(spark, statistics.compute_statistics(clean, cutoff=dataset.cutoff), folder)
+    return folder
 
 
 def weighted_history(spark: SparkSession, data_dir: str) -> DataFrame:

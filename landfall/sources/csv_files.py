@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
 from landfall.functions.dates import dotted_date, iso_date
-from landfall.operators.joins import join_lookup
-from landfall.sources.filesystem import qualified
-from landfall.sources.schemas import INPUT_TABLES, LATIN_1, Schema, conform, ddl, require_columns
+from landfall.operators.csv_lines import with_content_ids
+from landfall.operators.joins import join_lookup, union_batches
+from landfall.sources.filesystem import literal_pattern, qualified
+from landfall.sources.schemas import (
+    DELIVERED_FIELDS,
+    INPUT_TABLES,
+    LATIN_1,
+    Schema,
+    SchemaError,
+    conform,
+    ddl,
+    require_columns,
+)
 from landfall.sources.scratch import materialize
 from landfall.sources.tables import current_files
 from landfall.sources.versions import VersionedFolder
@@ -29,7 +41,8 @@ _ROWS_PER_FILE = 1_000_000
 # Naming a null marker that never occurs makes the reader tell a quoted empty text from an absent value.
 _UNUSED_NULL_MARKER = "\ufffe"
 
-_IMPORT_FIELDS = {name: kind for name, kind in INPUT_TABLES["port_imports"].items() if name != "import_file"}
+# The field that each of a sender's headers stands for.
+Headers = Mapping[str, str]
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
@@ -52,22 +65,57 @@ def read_inferred(spark: SparkSession, path: str, encoding: str = LATIN_1) -> Da
     return spark.read.options(**_DIALECT, encoding=encoding, inferSchema=True, nullValue="NA").csv(str(path))
 
 
-def _read_by_header(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Read every field as text, with header names such as ``Arrival Date`` turned into ``arrival_date``."""
-    df = spark.read.options(**_DIALECT, encoding=encoding).csv(str(path))
-    return df.toDF(*("_".join(name.lower().split()) for name in df.columns))
+def read_header_names(spark: SparkSession, path: str) -> DataFrame:
+    """Read a mapping with the columns ``folder``, ``header`` and ``field``, from UTF-8 CSV or from Parquet."""
+    read = spark.read.options(**_DIALECT).csv if str(path).endswith(".csv") else spark.read.parquet
+    return conform(read(str(path)), INPUT_TABLES["header_names"], str(path))
 
 
-def read_requests(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def _read_by_header(
+    spark: SparkSession, path: str, fields: Sequence[str], encoding: str, headers: Headers | None = None, **options
+) -> DataFrame:
+    """Read a file, or all CSV files of a folder, as text. Each file's own header says where its ``fields`` stand.
+
+    A header that ``headers`` does not map is taken by its spelling, so ``Arrival Date`` is ``arrival_date``. A file
+    that lacks a field or holds it twice is an error. Files with the same header are read in one scan, and
+    ``file_path`` says which one a row came from.
+    """
+    layouts = (
+        spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .where("_metadata.file_block_start = 0")
+        .selectExpr("_metadata.file_path", "binary(value) AS line", "monotonically_increasing_id() AS place")
+        .groupBy("file_path")
+        .agg(*named(header="min_by(line, place)"))
+        .groupBy("header")
+        .agg(*named(files="collect_list(file_path)"))
+    )
+
+    def read_layout(header: bytes, files: Sequence[str]) -> DataFrame:
+        written = next(csv.reader([header.decode(encoding).removeprefix("\ufeff")]))
+        names = [(headers or {}).get(name, "_".join(name.lower().split())) for name in written]
+        require_columns(names, fields, unquote(files[0]))
+        if doubled := [field for field in fields if names.count(field) > 1]:
+            raise SchemaError(f"{unquote(files[0])} holds columns more than once: {', '.join(doubled)}")
+        places = dict.fromkeys((f"_{place}" for place in range(len(names))), "string")
+        reader = spark.read.options(**_DIALECT, **options, encoding=encoding).schema(ddl(places))
+        chosen = (F.col(f"_{place}").alias(name) for place, name in enumerate(names) if names.count(name) == 1)
+        return reader.csv([literal_pattern(unquote(file)) for file in files]).select(*chosen, "_metadata.file_path")
+
+    no_rows = spark.createDataFrame([], ddl(dict.fromkeys([*fields, "file_path"], "string")))
+    return union_batches([read_layout(*layout) for layout in layouts.collect()] or [no_rows])
+
+
+def read_requests(spark: SparkSession, path: str, headers: Headers | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Read forecast requests, from CSV if ``path`` ends in ``.csv`` and from Parquet otherwise."""
-    is_csv = str(path).endswith(".csv")
-    requests = _read_by_header(spark, path, encoding) if is_csv else spark.read.parquet(str(path))
-    return conform(requests, INPUT_TABLES["transport_requests"], str(path))
+    schema = INPUT_TABLES["transport_requests"]
+    if str(path).endswith(".csv"):
+        return conform(_read_by_header(spark, path, list(schema), encoding, headers), schema, str(path))
+    return conform(spark.read.parquet(str(path)), schema, str(path))
 
 
 def read_holiday_calendar(spark: SparkSession, path: str) -> DataFrame:
     """Read a Latin-1 holiday calendar whose days stand in a column named ``date`` or ``holiday_date``."""
-    calendar = _read_by_header(spark, path, LATIN_1).withColumnRenamed("date", "holiday_date")
+    calendar = _read_by_header(spark, path, ["holiday_date"], LATIN_1, {"date": "holiday_date"})
     return conform(calendar, INPUT_TABLES["holiday_calendar"], str(path))
 
 
@@ -77,59 +125,81 @@ def read_port_summary(spark: SparkSession, path: str) -> DataFrame:
     It needs a city, an arrival date and ``cap``. Ports of one city are told apart by ``port``, or by
     ``port_name`` where the full text was not kept.
     """
-    summary = _read_by_header(spark, path, LATIN_1)
-    require_columns(summary.columns, ["city", "arrival_date", "cap"], str(path))
+    summary = _read_by_header(spark, path, ["city", "arrival_date", "cap"], LATIN_1)
     port = next(name for name in ("port", "port_name", "city") if name in summary.columns)
     typed = named(port=port, arrival_date=dotted_date("arrival_date"), cap="nanvl(try_cast(cap AS double), NULL)")
     return summary.select("city", *typed).where("arrival_date IS NOT NULL").withColumn("year", F.year("arrival_date"))
 
 
-def read_port_import_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stack a folder's numbered import files in one scan, with arrival dates typed.
+def read_port_import_files(
+    spark: SparkSession, folder: str, headers: Headers | None = None, encoding: str = "UTF-8", multi_line: bool = False
+) -> DataFrame:
+    """Stack a folder's numbered import files by column name, with arrival dates typed.
 
     ``import_file`` is the last number in the name of the folder's own entry that a row came from, be it
-    a file such as ``imports_12.csv`` or a subfolder such as ``import_file=12``.
+    a file such as ``imports_12.csv`` or a subfolder such as ``import_file=12``. Large files are read in
+    splits, unless ``multi_line`` says that quoted values may hold line breaks.
     """
     depth = qualified(spark, folder).rstrip("/").count("/") + 2
-    entry = f"substring_index(substring_index(_metadata.file_path, '/', {depth}), '/', -1)"
+    entry = f"substring_index(substring_index(file_path, '/', {depth}), '/', -1)"
     without_url_escapes = f"regexp_replace({entry}, '%..', ' ')"
     number = rf"try_cast(regexp_extract({without_url_escapes}, r'((?:(?<==)-)?\d+)\D*$') AS bigint)"
+    fields = DELIVERED_FIELDS["port_imports"]
     return (
-        spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .schema(ddl(_IMPORT_FIELDS))
-        .csv(str(folder))
-        .selectExpr(f"{number} AS import_file", "*")
+        _read_by_header(spark, folder, list(fields), encoding, headers, multiLine=multi_line, mode="FAILFAST")
+        .select(*named(import_file=number, **{name: f"try_cast({name} AS {kind})" for name, kind in fields.items()}))
         .withColumn("arrival_date", iso_date("arrival_date"))
     )
 
 
-def read_extract_lines(spark: SparkSession, folder: str, customers: Sequence[str] = ()) -> DataFrame:
-    """Turn delivered files ``.../<batch>/<customer>.csv`` into rows of the ``extract_lines`` table.
+def read_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """The numbered lines of a file, or of the files at any depth of a folder whose names match ``pattern``.
 
     Large files are read in splits by many tasks. A line's number is its place in its split plus the lines
-    of the file's earlier splits. ``file_id`` is a hash of the file's path, so it is the same on every run.
+    of the file's earlier splits.
 
-    Args:
-        spark: The session.
-        folder: The delivery, searched at any depth.
-        customers: If given, only these customers' files are read.
+    Returns:
+        The columns of ``csv_lines``, and ``path``. ``file_id`` is a hash of the path and ``folder`` its last folder.
     """
-    names = f"{{{','.join(customers)}}}" if customers else "*"
     lines = materialize(
-        spark.read.text(str(folder), recursiveFileLookup=True, pathGlobFilter=f"{names}.csv").selectExpr(
-            "xxhash64(_metadata.file_path) AS file_id",
-            "split_part(_metadata.file_path, '/', -2) AS batch",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
             "binary(value) AS raw_line",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS place",
         )
     )
-    shift = "sum(size) OVER (PARTITION BY file_id ORDER BY split_start) - size - first_place + 1 AS shift"
+    shift = "sum(size) OVER (PARTITION BY path ORDER BY split_start) - size - first_place + 1 AS shift"
     splits = (
-        lines.groupBy("file_id", "split_start")
+        lines.groupBy("path", "split_start")
         .agg(*named(size="count(*)", first_place="min(place)"))
-        .selectExpr("file_id", "split_start", shift)
+        .selectExpr("path", "split_start", shift)
+    )
+    return join_lookup(lines, splits, ["path", "split_start"], "inner").selectExpr(
+        "xxhash64(path) AS file_id",
+        "place + shift AS line_no",
+        "split_part(path, '/', -2) AS folder",
+        "split_part(path, '/', -1) AS file_name",
+        "raw_line",
+        "path",
     )
-    numbered = join_lookup(lines, splits, ["file_id", "split_start"], "inner")
-    return numbered.selectExpr("file_id", "place + shift AS line_no", "batch", "file_name", "raw_line")
+
+
+def read_delivered_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Turn the files that feed an input table into rows of ``csv_lines``, each file known by its name and content."""
+    return with_content_ids(read_lines(spark, path).drop("path").withColumn("folder", F.lit(table)))
+
+
+def read_extract_lines(spark: SparkSession, folder: str, customers: Sequence[str] = ()) -> DataFrame:
+    """Turn delivered files ``.../<batch>/<customer>.csv`` into rows of the ``extract_lines`` table.
+
+    A file is known by its batch, name and content: it keeps its ``file_id`` when it is moved, and a new file at
+    an old path gets a new one.
+
+    Args:
+        spark: The session.
+        folder: The delivery, searched at any depth.
+        customers: If given, only these customers' files are read.
+    """
+    names = f"{{{','.join(customers)}}}" if customers else "*"
+    return with_content_ids(read_lines(spark, folder, f"{names}.csv").drop("path").withColumnRenamed("folder", "batch"))

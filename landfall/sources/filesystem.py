@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import os.path
+import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -21,6 +24,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only ``path``, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def pattern_of(paths: Sequence[str]) -> str:
+    """One glob pattern for several files or folders of the same file system, for readers that take one path."""
+    parent = os.path.commonprefix(list(paths)).rpartition("/")[0] + "/"
+    return f"{literal_pattern(parent)}{{{','.join(literal_pattern(path.removeprefix(parent)) for path in paths)}}}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)

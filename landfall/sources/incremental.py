@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
 from landfall.sources.tables import read_table_set, write_table_set
-from landfall.sources.versions import Version, VersionedFolder
+from landfall.sources.versions import ADDED, Version, VersionedFolder
+
+# Reduces rows that several steps wrote to one per key, with the same columns.
+Combine = Callable[[DataFrame], DataFrame]
+
+# A step writes only its own rows, and readers combine them. After this many, one writes the whole table instead.
+CHANGES_PER_SNAPSHOT = 16
+_SNAPSHOT = "snapshot"
 
 
 class LoadHistory:
@@ -18,9 +25,13 @@ class LoadHistory:
     A load that stops halfway leaves neither rows nor ids behind, so running it again is safe.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, combine: Combine | None = None, max_changes: int = CHANGES_PER_SNAPSHOT
+    ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
+        self.combine = combine
+        self.max_changes = max_changes
 
     def _read(self, table: str, loads: Sequence[Version]) -> DataFrame | None:
         if not loads:
@@ -28,73 +39,81 @@ class LoadHistory:
         schema = read_table_set(self.spark, loads[-1].path)[table].schema
         return self.spark.read.schema(schema).parquet(*(f"{load.path}/{table}" for load in loads))
 
-    def loaded_ids(self) -> DataFrame | None:
-        """The ids that all finished loads took in, or ``None`` before the first."""
-        return self._read("ids", self.folder.versions())
+    def logged(self, table: str) -> DataFrame | None:
+        """The ``ids``, or any further table, of all finished loads together; ``None`` before the first."""
+        return self._read(table, self.folder.versions())
 
-    def all_rows(self) -> DataFrame | None:
-        """The rows of every load together, for tables that each load adds to."""
-        return self._read("rows", self.folder.versions())
+    def rows(self) -> DataFrame | None:
+        """The table as of the last finished load, or ``None`` before the first."""
+        loads = self.folder.live_versions()
+        rows = self._read("rows", loads)
+        return self.combine(rows) if self.combine and len(loads) > 1 else rows
 
-    def latest_rows(self) -> DataFrame | None:
-        """The rows of the last load, for tables that each load rewrites."""
-        return self._read("rows", self.folder.versions()[-1:])
+    def record(self, rows: DataFrame, ids: DataFrame, **further: DataFrame) -> None:
+        """Store a load. One that took in no ids writes nothing, unless it is the first and so sets up the table."""
+        loads, label = self.folder.live_versions(), ADDED
+        if loads and ids.isEmpty():
+            return
+        if self.combine and len(loads) > self.max_changes:
+            rows, label = self.combine(rows.unionByName(self._read("rows", loads))), _SNAPSHOT
+        with self.folder.publish(label) as folder:
+            write_table_set(self.spark, {"rows": rows, "ids": ids, **further}, folder)
 
-    def record(self, rows: DataFrame, ids: DataFrame) -> None:
-        """Store a load."""
-        with self.folder.publish() as folder:
-            write_table_set(self.spark, {"rows": rows, "ids": ids}, folder)
 
+def latest_per_key(keys: Sequence[str]) -> Combine:
+    """Combines the rows of a :class:`StreamTable` so that a later micro-batch replaces an earlier one's."""
 
-class KeyedTable:
-    """A table that a stream upserts into, once per micro-batch.
+    def combine(rows: DataFrame) -> DataFrame:
+        values = {name: f"max_by({name}, batch_id)" for name in rows.columns if name not in keys}
+        return rows.groupBy(*keys).agg(*named(**values))
+
+    return combine
 
-    A micro-batch writes only the rows it changed, and readers take each key's latest row. Every so often
-    the whole table is written instead, so that readers never have many changes to merge.
-    """
+
+def totals_per_key(keys: Sequence[str], **functions: str) -> Combine:
+    """Combines the rows of a :class:`StreamTable` by an aggregate function, such as ``sum``, for each column."""
+    totals = {name: f"{function}({name})" for name, function in {**functions, "batch_id": "max"}.items()}
+    return lambda rows: rows.groupBy(*keys).agg(*named(**totals))
+
+
+class StreamTable:
+    """A table that a stream writes to once per micro-batch: by appending, or with ``combine`` by upserting."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, changes_per_snapshot: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Combine | None = None,
+        max_changes: int = CHANGES_PER_SNAPSHOT,
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
-        self.keys = list(keys)
         self.schema = schema
-        self.changes_per_snapshot = changes_per_snapshot
-
-    def _live_versions(self) -> list[Version]:
-        versions = self.folder.versions()
-        snapshots = [index for index, version in enumerate(versions) if version.label.startswith("snapshot")]
-        return versions[snapshots[-1] :] if snapshots else []
+        self.combine = combine
+        self.max_changes = max_changes
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*(v.path for v in versions))
 
-    def _latest_per_key(self, rows: DataFrame) -> DataFrame:
-        values = {name: f"max_by({name}, batch_id)" for name in rows.columns if name not in self.keys}
-        return rows.groupBy(*self.keys).agg(*named(**values)).select(*rows.columns)
-
     def holds(self, batch_id: int) -> bool:
         """Whether the micro-batch was applied before, as it may have been when a stream restarts."""
         versions = self.folder.versions()
         return bool(versions) and int(versions[-1].label.rpartition("-")[2]) >= batch_id
 
     def read(self) -> DataFrame:
-        """The current row of every key; no rows before the first upsert."""
-        versions = self._live_versions()
+        """The current rows; none before the first micro-batch."""
+        versions = self.folder.live_versions()
         rows = self._scan(versions)
-        return (self._latest_per_key(rows) if len(versions) > 1 else rows).drop("batch_id")
+        return (self.combine(rows) if self.combine and len(versions) > 1 else rows).select(*rows.columns[:-1])
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace the rows of ``changes``, one per key, unless the micro-batch was applied before."""
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Write a micro-batch's rows, at most one per key, unless it was applied before."""
         if self.holds(batch_id):
-            # Spark expects every micro-batch to be computed, so that stateful steps before it commit.
-            changes.write.format("noop").mode("append").save()
             return
-        versions = self._live_versions()
+        versions, label = self.folder.live_versions(), ADDED
         rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        kind = "changes" if versions else "snapshot"
-        if len(versions) > self.changes_per_snapshot:
-            rows, kind = self._latest_per_key(rows.unionByName(self._scan(versions))), "snapshot"
-        with self.folder.publish(f"{kind}-{batch_id}") as folder:
+        if self.combine and len(versions) > self.max_changes:
+            rows, label = self.combine(rows.unionByName(self._scan(versions))), _SNAPSHOT
+        with self.folder.publish(f"{label}-{batch_id}") as folder:
             rows.write.parquet(folder)

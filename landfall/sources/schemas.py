@@ -136,6 +136,21 @@ INPUT_TABLES: Mapping[str, Schema] = {
         "trained_on": "date",
     },
     "holiday_calendar": {"holiday_date": "string"},
+    "csv_lines": {
+        "file_id": "bigint",
+        "line_no": "bigint",
+        "folder": "string",
+        "file_name": "string",
+        "raw_line": "binary",
+    },
+    "header_names": dict.fromkeys(("folder", "header", "field"), "string"),
+}
+
+# The fields that a delivered file must hold, for each input table whose files name their columns.
+DELIVERED_FIELDS: Mapping[str, Schema] = {
+    "port_imports": {name: kind for name, kind in INPUT_TABLES["port_imports"].items() if name != "import_file"},
+    "transport_requests": INPUT_TABLES["transport_requests"],
+    "holiday_calendar": dict.fromkeys(("holiday_date", "holiday_name"), "string"),
 }
 
 

@@ -54,15 +54,15 @@ def release_scratch() -> None:
         _scratch_folders.pop().remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and return it as a Parquet table in the shared folder.
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` now and return it as a Parquet table in the shared folder, opened in ``spark`` if given.
 
     Unlike a cached copy, the table survives the loss of executors, is read column by column, and has
     a measured size that later joins can go by. It lasts until the enclosing :func:`scratch_scope` ends.
     """
     folder = _new_folder(df.sparkSession)
     df.write.parquet(f"{folder.path}/rows")
-    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    table = (spark or df.sparkSession).read.schema(df.schema).parquet(f"{folder.path}/rows")
     _table_folders[table] = folder
     return _in_current_scope(table)
 

@@ -3,36 +3,80 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.session import concurrently
-from landfall.sources.filesystem import exists, read_json, write_json
-from landfall.sources.schemas import INPUT_TABLES, conform
+from landfall.sources.filesystem import exists, pattern_of, qualified, read_json, write_json
+from landfall.sources.schemas import INPUT_TABLES, conform, ddl
 from landfall.sources.versions import VersionedFolder
 
 _SCHEMAS_FILE = "schemas.json"
+_BASE_FILE = "_extends.json"
 
 
 def current_files(spark: SparkSession, path: str) -> str:
-    """The current version of a job's output, or ``path`` itself if it is an ordinary file or folder."""
-    versions = VersionedFolder(spark, path).versions()
-    return versions[-1].path if versions else str(path)
+    """The folder with a job's current output, or ``path`` itself if it is an ordinary file or folder.
+
+    For an output that has been added to, this is a glob pattern of its folders.
+    """
+    folders = [version.path for version in VersionedFolder(spark, path).live_versions()] or [str(path)]
+    return folders[0] if len(folders) == 1 else pattern_of(folders)
+
+
+def extend_folder(spark: SparkSession, base_dir: str, data_dir: str) -> None:
+    """Make ``data_dir`` a data folder that begins with the inputs of ``base_dir``, without copying them."""
+    base, link = qualified(spark, base_dir), f"{data_dir}/{_BASE_FILE}"
+    if base == qualified(spark, data_dir):
+        return
+    if not exists(spark, link):
+        write_json(spark, link, base)
+    elif (earlier := read_json(spark, link)) != base:
+        raise ValueError(f"{data_dir} already extends {earlier}")
+
 
+def imports_path(data_dir: str, name: str) -> str:
+    """Where the imports that add to an input table are kept."""
+    return f"{data_dir}/imports/{name}"
 
-def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the files of an input table lie in a data folder."""
-    return current_files(spark, f"{data_dir}/{name}.parquet")
 
+def input_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The parts of an input table, oldest first: those of an extended folder, ``<name>.parquet``, and each import."""
+    link, own = f"{data_dir}/{_BASE_FILE}", f"{data_dir}/{name}.parquet"
+    return [
+        *(input_paths(spark, read_json(spark, link), name) if exists(spark, link) else []),
+        *([current_files(spark, own)] if exists(spark, own) else []),
+        *(f"{load.path}/rows" for load in VersionedFolder(spark, imports_path(data_dir, name)).live_versions()),
+    ]
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_input(spark: SparkSession, data_dir: str, name: str, skipped_parts: int = 0) -> DataFrame:
     """Read one input table against its declared schema, failing clearly if it or a column is absent."""
-    path = input_path(spark, data_dir, name)
-    if not exists(spark, path):
-        raise FileNotFoundError(f"The input table {name} is needed, but there is nothing at {path}")
-    return conform(spark.read.parquet(path), INPUT_TABLES[name], path)
+    paths, schema = input_paths(spark, data_dir, name)[skipped_parts:], INPUT_TABLES[name]
+    if not paths:
+        raise FileNotFoundError(f"The input table {name} is needed, but there is nothing at {data_dir}/{name}.parquet")
+    # Imports were written with the declared types, so any number of them is one scan.
+    imported = [path for path in paths if path.endswith("/rows")]
+    parts = [conform(spark.read.parquet(path), schema, path) for path in paths if path not in imported]
+    parts += [spark.read.schema(ddl(schema)).parquet(*imported)] if imported else []
+    return reduce(lambda table, part: table.union(part), parts)
+
+
+def input_signature(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """For each part of an input table, a text that changes whenever one of its files does. No rows are read."""
+
+    def signature(path: str) -> str:
+        if path.endswith("/rows"):
+            return path.split("/")[-2]
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        digest = "bit_xor(xxhash64(substring_index(path, '/', -1), length, modificationTime))"
+        return files.selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]
+
+    return [signature(path) for path in input_paths(spark, data_dir, name)]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -40,9 +84,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_files(spark, path))
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), provenance: dict[str, Any] | None = None
+) -> DataFrame:
     """Store ``df`` in place of any earlier table at ``path``, and return the stored rows."""
-    with VersionedFolder(df.sparkSession, path).publish() as folder:
+    with VersionedFolder(df.sparkSession, path).publish(provenance=provenance) as folder:
         df.write.parquet(folder, partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(folder)
     return stored.select(*df.columns) if partition_by else stored

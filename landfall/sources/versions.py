@@ -11,13 +11,17 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from landfall.sources.filesystem import create_file, list_names
+from landfall.sources.filesystem import create_file, exists, list_names, read_json, write_json
 
 _MARKER = re.compile(r"_(?P<name>v(?P<number>\d+)-[0-9a-f]+(?:-(?P<label>.+))?)\.published")
+_PROVENANCE_FILE = "_provenance.json"
+
+# A version whose label begins with this adds to the versions before it. Any other replaces them.
+ADDED = "added"
 
 
 class Version(NamedTuple):
@@ -40,6 +44,17 @@ class VersionedFolder:
         markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path, "_v*.published")))
         return sorted(Version(int(m["number"]), m["label"] or "", f"{self.path}/{m['name']}") for m in markers)
 
+    def live_versions(self) -> list[Version]:
+        """The last version that replaced its predecessors, and those that have been added to it."""
+        versions = self.versions()
+        whole = [index for index, version in enumerate(versions) if not version.label.startswith(ADDED)]
+        return versions[max(whole, default=0) :]
+
+    def provenance(self) -> dict[str, Any]:
+        """What the current version was made from, as it was given to :meth:`publish`; empty if unknown."""
+        files = [f"{version.path}/{_PROVENANCE_FILE}" for version in self.versions()[-1:]]
+        return read_json(self.spark, files[0]) if files and exists(self.spark, files[0]) else {}
+
     def is_published(self) -> bool:
         """Whether any write has finished here."""
         return bool(self.versions())
@@ -52,9 +67,15 @@ class VersionedFolder:
         return versions[-1].path
 
     @contextmanager
-    def publish(self, label: str = "") -> Iterator[str]:
+    def publish(self, label: str = "", provenance: dict[str, Any] | None = None) -> Iterator[str]:
         """Yield a new folder to write to, and make it the current version if the block succeeds."""
         number = max((version.number for version in self.versions()), default=0) + 1
         name = f"v{number:06d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
         yield f"{self.path}/{name}"
+        if provenance:
+            write_json(self.spark, f"{self.path}/{name}/{_PROVENANCE_FILE}", provenance)
         create_file(self.spark, f"{self.path}/_{name}.published")
+_PROVENANCE_FILE = "_provenance.json"
+
+# A version whose label begins with this adds to the versions before it. Any other replaces them.
+ADDED = "added"

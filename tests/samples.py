@@ -79,6 +79,17 @@ def csv_line(fields: Iterable[str | None], quoting: int = csv.QUOTE_MINIMAL) ->
     return text.getvalue().encode("latin-1", errors="replace")
 
 
+def record_line(**fields) -> bytes:
+    """:func:`extract` as a line of a customer's file."""
+    return csv_line(extract(0, **fields).get(field) for field in SOURCE_FIELDS)
+
+
+def deliver(path: Path, *lines: bytes) -> None:
+    """Write a delivered file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(b"\r\n".join(lines))
+
+
 def _iso_text(draw: random.Random, day: date, spoilt: float) -> str | None:
     return draw.choice(NOT_ISO_DATES) if draw.random() < spoilt else f"{day}{draw.choice(['', ' 10:00'])}"
 
@@ -152,6 +163,22 @@ def _messy_lines(extracts: list[dict]) -> list[dict]:
     return lines
 
 
+def _messy_csv_lines() -> list[dict]:
+    files = [
+        [b',n,"x, ""y""",n', b"0,+3,-1.5,a", b'1,NA,"2",\xe9', b"", b"2,007,2", b'3,4,"cut', b'4,"",2,1', b"5,10,9,"],
+        [b"only,header"],
+        [b'mis"quoted', b"1"],
+        [b"", b"1"],
+        [b"one", b"1" * 22, b"", b"5", b"5", b"1,200"],
+        [b"dates", b"2024-01-01", b"1."],
+    ]
+    return [
+        {"file_id": file_id, "line_no": number, "folder": "other", "file_name": "any.csv", "raw_line": line}
+        for file_id, lines in enumerate([*files, files[0]])
+        for number, line in enumerate(lines, 1)
+    ]
+
+
 def _messy_imports(draw: random.Random, count: int) -> list[dict]:
     ports = ["Pier 1, Seattle, Washington"] * 6 + ["Muelle,  Puerto Añil , Florida"] * 4
     ports += ["Pier 2, SEATTLE, Washington", "Pier 1,Tacoma", "Anchorage", "a, b, c, d", "Idle, Nome, Alaska", "", None]
@@ -220,6 +247,7 @@ def messy_tables() -> dict[str, list[dict]]:
     return {
         "shipment_extracts": extracts,
         "extract_lines": _messy_lines(extracts),
+        "csv_lines": _messy_csv_lines(),
         "port_imports": _messy_imports(draw, 4000),
         "transport_requests": _messy_requests(draw, 300),
         "forecast_log": _messy_log(draw, runs, len(extracts)),
