@@ -14,7 +14,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.milestones import Milestone
-from landfall.models.inputs import Inputs, WeightedRows, weighted_rows
+from landfall.models.inputs import TREE_SHARD_ROWS, Inputs, TreeRows, single_rows
 from landfall.operators.joins import join_lookup
 from landfall.operators.splits import SEED
 from landfall.session import concurrently
@@ -48,9 +48,7 @@ class _GroveRegressor(RandomForestRegressor):
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Settings of a forest of bagged squared-error trees.
-
-    Rows with the same inputs are drawn into a tree's sample together; see :func:`weighted_rows`.
+    """Settings of a forest of squared-error trees, each fitted on its own bootstrap sample of the rows.
 
     Attributes:
         inputs: What the trees may split on.
@@ -60,6 +58,7 @@ class RandomForest:
         min_leaf_rows: Fewest rows in a leaf.
         bins: Most candidate thresholds per input.
         seed: Seed of the first grove; later ones add the number of trees before them.
+        shard_rows: Rows per task. The random draws depend on it, and on nothing about the cluster.
     """
 
     inputs: Inputs
@@ -69,6 +68,7 @@ class RandomForest:
     min_leaf_rows: int = 10
     bins: int = 32
     seed: int = SEED
+    shard_rows: int = TREE_SHARD_ROWS
 
     @classmethod
     def for_milestone(cls, milestone: Milestone, trees: int = FINAL_TREES) -> RandomForest:
@@ -77,21 +77,22 @@ class RandomForest:
 
     def fit(self, train: DataFrame, weight: str = "1") -> Forest:
         """Fit on rows with the inputs and ``y``, each counted ``weight`` times."""
-        return self.grow(weighted_rows(train, self.inputs, weight))
+        return self.grow(single_rows(train, self.inputs, self.shard_rows, weight))
 
-    def grow(self, data: WeightedRows, stops: Sequence[int] = ()) -> Forest:
+    def grow(self, data: TreeRows, stops: Sequence[int] = ()) -> Forest:
         """Fit on prepared rows. :meth:`Forest.first` can cut the result at each tree count in ``stops``."""
 
         def grove(span: tuple[int, int]) -> Grove:
             start, end = span
             return _GroveRegressor(
                 labelCol="y",
-                weightCol="n",
                 numTrees=end - start,
                 maxDepth=data.usable_depth(self.depth, self.min_leaf_rows),
                 maxBins=self.bins,
-                minWeightFractionPerNode=data.leaf_share(self.min_leaf_rows),
-                featureSubsetStrategy=str(self.features_per_split or math.isqrt(len(self.inputs.names))),
+                minInstancesPerNode=self.min_leaf_rows,
+                # A tree that cannot split is just the mean, and a sample of so few rows might be empty.
+                bootstrap=data.can_split(self.min_leaf_rows),
+                featureSubsetStrategy=str(self.features_per_split or math.isqrt(self.inputs.size)),
                 cacheNodeIds=True,
                 seed=self.seed + start,
             ).fit(data.rows)
@@ -113,6 +114,10 @@ class Forest(Transformer):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return predict(dataset, {"y_hat": self})
 
+    def score_history(self, rows: DataFrame) -> DataFrame:
+        """Add ``y_hat`` by :func:`predict_history`."""
+        return predict_history(rows, {"y_hat": self})
+
     def _cut(self, trees: int) -> int:
         edges = list(accumulate(self.sizes))
         if trees not in edges:
@@ -152,29 +157,31 @@ class Forest(Transformer):
 
 
 def predict(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
-    """Add one prediction column per named forest. The forests must have the same inputs and may share trees.
+    """Add one prediction column per named forest, row by row and without a shuffle.
 
-    Walking hundreds of trees costs far more than a join, so each distinct combination of inputs is scored
-    once and joined back. That reads ``rows`` twice, and leaves rows with a missing input unscored. A stream
-    is scored row by row and must have no missing inputs.
+    The forests must have the same inputs and may share trees. A row with a missing input gets null.
     """
     inputs = next(iter(forests.values())).settings.inputs
-    if rows.isStreaming:
-        return _walk_trees(rows, inputs, forests)
-    combinations = rows.select(*inputs.columns).dropna().distinct()
-    spread = combinations.repartition(rows.sparkSession.sparkContext.defaultParallelism, *inputs.columns)
-    return join_lookup(rows, materialize(_walk_trees(spread, inputs, forests)), inputs.columns)
-
-
-def _walk_trees(rows: DataFrame, inputs: Inputs, forests: Mapping[str, Forest]) -> DataFrame:
     groves = dict.fromkeys(grove for forest in forests.values() for grove in forest.groves)
     outputs = {grove: f"_grove_{index}" for index, grove in enumerate(groves)}
-    scored = rows.select("*", inputs.vector())
+    scored = inputs.with_vector(rows)
     for grove, output in outputs.items():
         scored = grove.transform(scored).withColumnRenamed("prediction", output)
+    is_complete = " AND ".join(f"{column} IS NOT NULL" for column in inputs.columns)
 
     def mean(forest: Forest) -> str:
         terms = (f"{size} * {outputs[grove]}" for grove, size in zip(forest.groves, forest.sizes, strict=True))
-        return f"({' + '.join(terms)}) / {forest.settings.trees}"
+        return f"if({is_complete}, ({' + '.join(terms)}) / {forest.settings.trees}, NULL)"
 
     return scored.selectExpr(*rows.columns, *(f"{mean(forest)} AS {name}" for name, forest in forests.items()))
+
+
+def predict_history(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+    """Like :func:`predict` for stored shipments, of which many have the same inputs.
+
+    Each distinct combination walks the trees once and is joined back. ``rows`` is read twice.
+    """
+    columns = next(iter(forests.values())).settings.inputs.columns
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    combinations = rows.select(*columns).dropna().distinct().repartition(tasks, *columns)
+    return join_lookup(rows, materialize(predict(combinations, forests)), columns)

@@ -3,27 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
 from landfall.operators.encoding import Scaling, standardised
-from landfall.sources.scratch import checkpoint, materialize
+from landfall.sources.scratch import checkpoint, discard, materialize
 
-MAX_DENSE_LEVELS = 4096
-
-# Tree learners exchange one histogram per node and task, so a task needs enough rows to be worth its own.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 250_000
-
-# Bagging draws weighted rows whole. One that outweighs this share of the total is dealt into equal parts,
-# so that no tree loses a dominant group at a stroke or ends up with an empty sample.
-MAX_ROW_SHARE = 1 / 64
+# Tree learners exchange one histogram per node and shard, so a shard needs enough rows to be worth its own.
+TREE_SHARD_ROWS = 50_000
 
 
 class NoTrainingRows(ValueError):
@@ -36,89 +30,96 @@ class Inputs:
 
     Attributes:
         numeric: Columns used as numbers.
-        levels: For each category column, the values that get an indicator. Others set none.
         scaling: Mean and deviation for the numeric columns that are standardised first.
+        indicators: The width of a sparse indicator vector in ``ones``, as ``one_hot`` adds it; 0 for none.
+        categories: The most ones in a row.
     """
 
     numeric: Sequence[str]
-    levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     scaling: Scaling = field(default_factory=dict)
+    indicators: int = 0
+    categories: int = 1
 
     @property
     def columns(self) -> list[str]:
         """The columns that a row must have."""
-        return [*self.numeric, *self.levels]
+        return [*self.numeric, "ones"] if self.indicators else list(self.numeric)
+
+    @property
+    def size(self) -> int:
+        """The number of inputs, each indicator counting as one."""
+        return len(self.numeric) + self.indicators
 
     @property
     def names(self) -> list[str]:
-        """A name for each element of :meth:`array`."""
-        return [*self.numeric, *(f"{column}={level}" for column, levels in self.levels.items() for level in levels)]
+        """A name for each input."""
+        return [*self.numeric, *(f"indicator_{position}" for position in range(self.indicators))]
 
-    def array(self) -> Column:
-        """A row's inputs as one array of doubles."""
+    def numbers(self) -> Column:
+        """A row's numeric inputs as one array of doubles."""
         scaled = standardised(self.scaling)
-        numbers = F.array(*(scaled.get(name, name) for name in self.numeric)).cast("array<double>")
-        return F.concat(numbers, *(_indicators(column, levels) for column, levels in self.levels.items()))
-
-    def vector(self) -> Column:
-        """A row's inputs as the ``features`` column that MLlib takes."""
-        size = {"ml_attr": {"num_attrs": len(self.names)}}
-        return array_to_vector(self.array()).alias("features", metadata=size)
-
-
-def _indicators(column: str, levels: Sequence[str]) -> Column:
-    """A window onto a constant array with a single 1, placed so that the 1 falls on the row's level."""
-    zeros, position = F.array_repeat(F.lit(0.0), len(levels)), F.array_position(F.lit(list(levels)), F.col(column))
-    start = len(levels) + 2 - F.coalesce(position, F.lit(0)).cast("int")
-    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, len(levels))
-
-
-def observed_levels(rows: DataFrame, column: str) -> dict[str, list[str]]:
-    """The sorted values of a small category, for :attr:`Inputs.levels`. A large one is refused."""
-    found = rows.select(column).dropna().distinct().take(MAX_DENSE_LEVELS + 1)
-    if len(found) > MAX_DENSE_LEVELS:
-        raise ValueError(f"{column} has over {MAX_DENSE_LEVELS} values; encode it sparsely with one_hot instead")
-    return {column: sorted(level for (level,) in found)}
-
-
-class WeightedRows(NamedTuple):
-    """Distinct ``features`` with their mean label ``y`` and their count ``n``, and the sum of those counts."""
+        return F.array(*(scaled.get(name, name) for name in self.numeric)).cast("array<double>")
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` column that MLlib takes. Indicators stay sparse, and a missing number is 0."""
+        numbers = array_to_vector(F.transform(self.numbers(), lambda number: F.coalesce(number, F.lit(0.0))))
+        size = {"ml_attr": {"num_attrs": len(self.numeric)}}
+        if not self.indicators:
+            return rows.select("*", numbers.alias("features", metadata=size))
+        if self.categories != 1:
+            raise ValueError("MLlib's models take the indicators of a single category")
+        # The encoder drops its last level, which here stands for a row without any.
+        levels = {"ml_attr": {"type": "nominal", "num_vals": self.indicators + 1}}
+        level = F.expr(f"double(coalesce(get(ones, 0), {self.indicators}))").alias("_level", metadata=levels)
+        parts = rows.select("*", numbers.alias("_numbers", metadata=size), level)
+        encoded = OneHotEncoder(inputCol="_level", outputCol="_indicators").fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=["_numbers", "_indicators"], outputCol="features")
+        return assembler.transform(encoded).select(*rows.columns, "features")
+
+
+class TreeRows(NamedTuple):
+    """``features`` and ``y`` in shards, and the number of training rows that they stand for."""
 
     rows: DataFrame
     total: int
 
+    def can_split(self, min_rows: int) -> bool:
+        """Whether there are enough rows for two leaves."""
+        return self.total >= 2 * min_rows
+
+    def usable_depth(self, depth: int, min_rows: int) -> int:
+        """``depth``, or 0 if no split is possible."""
+        return depth if self.can_split(min_rows) else 0
+
     def leaf_share(self, min_rows: int) -> float:
-        """The share of all rows that makes MLlib keep at least ``min_rows`` in every leaf."""
+        """For weighted rows, the share that makes MLlib keep at least ``min_rows`` in every leaf."""
         return min(min_rows / self.total, 0.5) * (1 - 1e-9)
 
-    def usable_depth(self, depth: int, min_rows: int) -> int:
-        """``depth``, or 0 if there are too few rows for two leaves."""
-        return depth if self.total >= 2 * min_rows else 0
 
+def single_rows(train: DataFrame, inputs: Inputs, shard_rows: int, weight: str = "1") -> TreeRows:
+    """Every training row by itself, ``weight`` times, so that a bootstrap draws each one independently."""
+    own = ["record_id"] if "record_id" in train.columns else []
+    copies = f"explode(sequence(1, int({weight}))) AS copy"
+    rows = train.where(f"{weight} > 0").selectExpr(*own, *inputs.columns, "y", copies)
+    total = rows.count()
+    return TreeRows(_sharded(rows, total, shard_rows, inputs, ["y"]), total)
 
-def weighted_rows(train: DataFrame, inputs: Inputs, weight: str = "1") -> WeightedRows:
-    """Fold training rows with the same inputs into one row with their count and mean label.
 
-    Features are mostly lookups, so the lines of a container, and many containers, repeat each other. A
-    squared-error split depends only on counts and means, and the cost of fitting then follows the distinct
-    inputs, which grow far more slowly than the shipments. Rows are placed and ordered by value, so that a
-    seed gives the same model however the input was partitioned.
+def weighted_rows(train: DataFrame, inputs: Inputs) -> TreeRows:
+    """Fold training rows with the same inputs into one row with their count ``n`` and mean label.
 
-    Args:
-        train: Rows with the inputs and ``y``.
-        inputs: The model's inputs.
-        weight: A column saying how many times each row counts.
+    A squared-error split depends only on counts and means, so this is exact for learners that draw no sample.
     """
-    keys = inputs.columns
-    totals = named(y=f"sum({weight} * y) / sum({weight})", n=f"sum({weight})")
-    counts = materialize(train.where(f"{weight} > 0").groupBy(*keys).agg(*totals))
-    distinct, total = counts.selectExpr("count(*)", "sum(n)").first()
-    if not distinct:
+    folded = materialize(train.groupBy(*inputs.columns).agg(*named(y="avg(y)", n="count(*)")))
+    distinct, total = folded.selectExpr("count(*)", "sum(n)").first()
+    rows = _sharded(folded, distinct, TREE_SHARD_ROWS, inputs, ["y", "n"])
+    discard(folded)
+    return TreeRows(rows, total)
+
+
+def _sharded(rows: DataFrame, count: int, shard_rows: int, inputs: Inputs, keep: Sequence[str]) -> DataFrame:
+    """Place and order rows by their values, so that a seed gives the same model on any cluster."""
+    if not count:
         raise NoTrainingRows("There are no rows to fit on")
-    busy = min(math.ceil(distinct / MIN_ROWS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(2, busy, math.ceil(distinct / MAX_ROWS_PER_TASK))
-    # Dividing by a power of two keeps the weights exact.
-    parts = f"int(pow(2, greatest(ceil(log2(n / {total * MAX_ROW_SHARE}D)), 0)))"
-    dealt = counts.selectExpr(*keys, "y", f"explode(array_repeat(n / {parts}, {parts})) AS n")
-    rows = dealt.repartition(tasks, *keys).sortWithinPartitions(*keys).select(inputs.vector(), "y", "n")
-    return WeightedRows(checkpoint(rows), total)
+    placed = rows.repartition(math.ceil(count / shard_rows), *rows.columns).sortWithinPartitions(*rows.columns)
+    return checkpoint(inputs.with_vector(placed).select("features", *keep))

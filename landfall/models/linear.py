@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
 from landfall.models.inputs import Inputs, NoTrainingRows
+from landfall.operators.joins import join_lookup
+from landfall.sources.scratch import materialize
 
 
 class LinearModel(Transformer):
@@ -46,6 +48,45 @@ class LeastSquares:
             return LinearModel(coefficients, summary.mean, summary.rows)
         # The iteration settings apply only to collinear features, for which MLlib falls back on L-BFGS.
         solver = LinearRegression(labelCol="y", solver="normal", regParam=0.0, maxIter=1000, tol=1e-14)
-        model = solver.fit(train.select(Inputs(varying).vector(), "y"))
+        model = solver.fit(Inputs(varying).with_vector(train).select("features", "y"))
         coefficients.update(zip(varying, model.coefficients.toArray().tolist(), strict=True))
         return LinearModel(coefficients, model.intercept, summary.rows)
+
+
+class GroupedLinearModel(Transformer):
+    """A line that is shifted for each group. A group that was not fitted gets the average shift."""
+
+    def __init__(self, line: LinearModel, group: str, shifts: DataFrame):
+        super().__init__()
+        self.line = line
+        self.group = group
+        self.shifts = shifts
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        shifted = join_lookup(self.line.transform(dataset), self.shifts, [self.group])
+        return shifted.withColumn("y_hat", F.expr("y_hat + coalesce(_shift, 0)")).drop("_shift")
+
+
+@dataclass(frozen=True)
+class GroupedLeastSquares:
+    """Least squares with an indicator for every value of ``group``, however many there are.
+
+    The slopes of such a fit are those of a fit on each row's deviations from its group's means (the
+    Frisch-Waugh-Lovell theorem). The indicators' coefficients follow from the means, and stay a table.
+    """
+
+    features: Sequence[str]
+    group: str
+
+    def fit(self, train: DataFrame) -> GroupedLinearModel:
+        """Fit on rows with the features, a group and ``y``."""
+        columns = (*self.features, "y")
+        exact_means = {name: f"if(min({name}) = max({name}), min({name}), avg({name}))" for name in columns}
+        means = materialize(train.groupBy(self.group).agg(*named(n="count(*)", **exact_means)))
+        by_group = means.select(self.group, F.struct(*columns).alias("_mean"))
+        with_means = join_lookup(train, by_group, [self.group], "inner")
+        slopes = LeastSquares(self.features).fit(with_means.selectExpr(*(f"{c} - _mean.{c} AS {c}" for c in columns)))
+        gaps = slopes.transform(means).selectExpr(self.group, "n", "y - y_hat AS gap")
+        average = gaps.selectExpr("sum(n * gap) / sum(n)").first()[0]
+        line = LinearModel(slopes.coefficients, slopes.intercept + average, slopes.rows)
+        return GroupedLinearModel(line, self.group, gaps.selectExpr(self.group, f"gap - {average!r}D AS _shift"))

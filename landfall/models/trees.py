@@ -96,7 +96,7 @@ class BoostedModel(Transformer):
         self.model = model
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.model.transform(dataset.select("*", self.inputs.vector())).drop("features")
+        return self.model.transform(self.inputs.with_vector(dataset)).drop("features")
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from landfall.operators.splits import IS_TEST, IS_TRAIN
 from landfall.plans.dataset import Dataset
 from landfall.plans.results import empty_without_training_rows, for_trainable, output_or_scratch, small_table
 from landfall.session import concurrently
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import materialize, materialized, scratch_scope
 from landfall.sources.tables import append_results, write_table_set
 from landfall.sources.versions import VersionedFolder
 
@@ -47,6 +47,7 @@ def _fit_network(train: DataFrame, milestone: Milestone, epochs: int) -> Network
 
 
 @empty_without_training_rows("model string, part string, n bigint, mae double, mape double, rmse double, r2 double")
+@scratch_scope()
 def compare_models(
     spark: SparkSession,
     data_dir: str,
@@ -59,7 +60,7 @@ def compare_models(
     chosen, split = _holdout(spark, data_dir, milestone, keep=LANE)
     train = split.where(IS_TRAIN)
     families: dict[str, Callable[[], DataFrame]] = {
-        "forest": lambda: RandomForest.for_milestone(chosen, trees).fit(train).transform(split),
+        "forest": lambda: RandomForest.for_milestone(chosen, trees).fit(train).score_history(split),
         "network": lambda: _fit_network(train, chosen, epochs).transform(split),
         "tree": lambda: RegressionTree(chosen.features).fit(train).transform(split),
         "linear": lambda: LeastSquares(chosen.features).fit(train).transform(split),
@@ -74,6 +75,7 @@ def compare_models(
 
 
 @empty_without_training_rows(_COEFFICIENTS)
+@scratch_scope()
 def linear_coefficients(spark: SparkSession, data_dir: str, milestone: str | None = None) -> DataFrame:
     """How many days each feature adds in a least-squares fit, for every milestone or for one."""
     milestones = milestones_named(milestone)
@@ -89,6 +91,7 @@ def linear_coefficients(spark: SparkSession, data_dir: str, milestone: str | Non
 
 
 @empty_without_training_rows(NODE_SCHEMA)
+@scratch_scope()
 def regression_tree_nodes(spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name) -> DataFrame:
     """The nodes of one small regression tree, to explain forecasts to planners."""
     chosen, split = _holdout(spark, data_dir, milestone)
@@ -96,6 +99,7 @@ def regression_tree_nodes(spark: SparkSession, data_dir: str, milestone: str = G
 
 
 @empty_without_training_rows(_PREDICTIONS)
+@materialized
 def boosted_trees(
     spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, depth: int = 5, trees: int = 100
 ) -> DataFrame:
@@ -106,6 +110,7 @@ def boosted_trees(
 
 
 @empty_without_training_rows(_PREDICTIONS)
+@materialized
 def neural_regressor(
     spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, epochs: int = EPOCHS
 ) -> DataFrame:
@@ -116,6 +121,7 @@ def neural_regressor(
 
 
 @empty_without_training_rows(EPOCH_SCHEMA)
+@scratch_scope()
 def neural_loss_history(
     spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, epochs: int = EPOCHS
 ) -> DataFrame:
@@ -128,6 +134,7 @@ def neural_loss_history(
     "depth int, trees int, n_train bigint, n_test bigint,"
     " train_mae double, train_mape double, test_mae double, test_mape double, position int"
 )
+@materialized
 def forest_grid_search(
     spark: SparkSession,
     data_dir: str,
@@ -154,6 +161,7 @@ def forest_grid_search(
 
 
 @empty_without_training_rows(_IMPORTANCES)
+@scratch_scope()
 def feature_importance(
     spark: SparkSession, data_dir: str, milestone: str = GATE_IN.name, trees: int = FINAL_TREES
 ) -> DataFrame:

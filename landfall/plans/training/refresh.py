@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.columns import named
 from landfall.milestones import DEPART, LANE, MILESTONES, milestone_named
-from landfall.models.bundle import ERROR_BOUNDS, Bundle
-from landfall.models.forest import FINAL_TREES, RandomForest
+from landfall.models.bundle import BACKTEST_ERRORS, ERROR_BOUNDS, Bundle
+from landfall.models.forest import FINAL_TREES, Forest, RandomForest
 from landfall.models.inputs import NoTrainingRows
 from landfall.operators.cleaning import clean_shipments
 from landfall.operators.evaluation import error_bounds
@@ -21,6 +22,8 @@ from landfall.operators.statistics import compute_statistics
 from landfall.plans.dataset import Dataset
 from landfall.plans.results import output_or_scratch
 from landfall.plans.training.forests import backtest
+from landfall.session import concurrently
+from landfall.sources.scratch import materialized, scratch_scope
 from landfall.sources.tables import read_table_set, write_table_set
 from landfall.sources.versions import VersionedFolder
 
@@ -28,19 +31,24 @@ logger = logging.getLogger(__name__)
 
 
 class Stages:
-    """The stored results of one run. A stage is computed only if no finished result is there."""
+    """Stored steps of a run. One is computed unless a finished result from the same inputs and settings is there."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, provenance: dict[str, Any]):
         self.spark = spark
         self.folder = folder
+        self.provenance = provenance
+
+    def is_done(self, stage: str) -> bool:
+        """Whether the stage's stored result can be used."""
+        return VersionedFolder(self.spark, f"{self.folder}/{stage}").provenance() == self.provenance
 
     def tables(self, stage: str, compute: Callable[[], Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
         """The stored tables of a stage."""
         stored = VersionedFolder(self.spark, f"{self.folder}/{stage}")
-        if stored.is_published():
+        if self.is_done(stage):
             logger.info("Stage %s was finished earlier", stage)
         else:
-            with stored.publish() as folder:
+            with scratch_scope(), stored.publish(provenance=self.provenance) as folder:
                 write_table_set(self.spark, compute(), folder)
         return read_table_set(self.spark, stored.current())
 
@@ -49,6 +57,7 @@ class Stages:
         return self.tables(stage, lambda: {"rows": compute()})["rows"]
 
 
+@materialized
 def refresh_forecast_bundle(
     spark: SparkSession,
     data_dir: str,
@@ -59,15 +68,16 @@ def refresh_forecast_bundle(
     """Go from raw extracts to a saved model with error bounds of its own, and describe it lane by lane.
 
     Every stage stores its result under ``output``, ending with ``models/<milestone>``. Run the job again
-    with the same ``output`` to resume after the last finished stage or to add another milestone, and with
-    a new one for new data.
+    with the same ``output`` to resume after the last finished stage or to add another milestone. Stages whose
+    input files or settings have changed since are done again.
     """
     chosen, dataset, output = milestone_named(milestone), Dataset(spark, data_dir), output_or_scratch(spark, output)
-    stages, models_dir = Stages(spark, output), f"{output}/models"
+    data = Stages(spark, output, dataset.provenance("statistics"))
+    fits = Stages(spark, output, {**data.provenance, "trees": trees})
 
     def clean_extracts() -> DataFrame:
         extracts = dataset.input("shipment_extracts")
-        return clean_shipments(extracts, calendars["congestion_profile"], calendars["holidays"])
+        return clean_shipments(extracts, calendars["congestion_profile"], calendars["holidays"], rules=dataset.rules)
 
     def score_holdout() -> DataFrame:
         try:
@@ -76,28 +86,36 @@ def refresh_forecast_bundle(
             logger.warning("There is under a year of %s shipments, so the model gets no error bounds", chosen.name)
             return split.where("false").selectExpr("*", "double(NULL) AS error")
 
-    calendars = stages.tables("calendars", lambda: dataset.calendars(MILESTONES))
-    clean = stages.table("clean", clean_extracts)
-    statistics = stages.tables("statistics", lambda: compute_statistics(clean))
-    rows = stages.table(f"features/{chosen.name}", lambda: training_rows(clean, statistics, [chosen], keep=LANE))
-    split = time_split(rows)
-    scored = stages.table(f"backtest/{chosen.name}", score_holdout)
-    bounds = stages.table(f"bounds/{chosen.name}", lambda: error_bounds(scored))
+    def measure_errors() -> dict[str, DataFrame]:
+        errors = fits.table(f"backtest/{chosen.name}", score_holdout).select("milestone", "record_id", *LANE, "error")
+        bounds = fits.table(f"bounds/{chosen.name}", lambda: error_bounds(errors))
+        return {BACKTEST_ERRORS: errors, ERROR_BOUNDS: bounds}
+
+    def fit_final_forest() -> Forest | None:
+        is_needed = has_rows and not fits.is_done(f"models/{chosen.name}")
+        return RandomForest.for_milestone(chosen, trees).fit(rows) if is_needed else None
+
+    calendars = data.tables("calendars", lambda: dataset.calendars(MILESTONES))
+    clean = data.table("clean", clean_extracts)
+    statistics = data.tables("statistics", lambda: compute_statistics(clean, cutoff=dataset.cutoff))
+    rows = data.table(f"features/{chosen.name}", lambda: training_rows(clean, statistics, [chosen], keep=LANE))
+    split, has_rows = time_split(rows), not rows.isEmpty()
+    measured, forest = concurrently(spark, lambda step: step(), (measure_errors, fit_final_forest))
 
-    tables = {**statistics, **calendars, ERROR_BOUNDS: bounds}
-    if rows.isEmpty():
+    tables = {**statistics, **calendars, **measured}
+    if not has_rows:
         logger.warning("There are no usable %s shipments, so no model is saved", chosen.name)
-        return _describe_lanes(tables, split, scored)
-    if not Bundle.is_saved(spark, models_dir, chosen):
-        Bundle(chosen, RandomForest.for_milestone(chosen, trees).fit(rows), tables).save(spark, models_dir)
-    return _describe_lanes(Bundle.load(spark, models_dir, chosen).tables, split, scored)
+        return _describe_lanes(tables, split)
+    if forest:
+        Bundle(chosen, forest, tables).save(spark, f"{output}/models", fits.provenance)
+    return _describe_lanes(Bundle.load(spark, f"{output}/models", chosen).tables, split)
 
 
-def _describe_lanes(tables: FeatureTables, split: DataFrame, scored: DataFrame) -> DataFrame:
+def _describe_lanes(tables: FeatureTables, split: DataFrame) -> DataFrame:
     details = (
         tables["lane_transit_mean"].select(*LANE, "mean_all_departed"),
         split.groupBy(*LANE).agg(*named(n_train=f"count_if({IS_TRAIN})", n_test=f"count_if({IS_TEST})")),
-        scored.groupBy(*LANE).agg(*named(holdout_mae="avg(abs(error))")),
+        tables[BACKTEST_ERRORS].groupBy(*LANE).agg(*named(holdout_mae="avg(abs(error))")),
         tables[ERROR_BOUNDS].select(*LANE, "q10", "q90"),
     )
     lanes = join_lookups(tables["lane_route_mean"], [Lookup(detail, LANE) for detail in details])
