@@ -14,7 +14,11 @@ from landfall.operators.joins import join_lookup
 from landfall.operators.metrics import METRICS, regression_metrics
 from landfall.operators.ranking import approximate_quantiles, exact_quantiles
 
-BOUND_QUANTILES = {"q10": 0.1, "q90": 0.9}
+# The share of errors that lies between the bounds, unless another is asked for, and the bounds' names for it.
+DEFAULT_LEVEL = 0.8
+DEFAULT_BOUNDS = ("q10", "q90")
+# Their names at a level of the caller's choice.
+CHOSEN_BOUNDS = ("q_low", "q_high")
 
 
 def logged_predictions(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -56,12 +60,23 @@ def run_metrics(scored: DataFrame) -> DataFrame:
     return regression_metrics(scored, ["run_id", "milestone"], ("me", *METRICS))
 
 
-def error_bounds(scored: DataFrame, exact: bool = True) -> DataFrame:
-    """The 10% and 90% quantiles of error per milestone and lane, exact or from a sketch."""
-    errors = scored.dropna(subset=LANE)
+def tail_probabilities(level: float) -> tuple[float, float]:
+    """The two quantiles between which this share of the errors lies, with equal tails."""
+    if not 0 < level < 1:
+        raise ValueError(f"The level must lie strictly between 0 and 1, but it is {level}")
+    return round((1 - level) / 2, 15), round((1 + level) / 2, 15)
+
+
+def error_bounds(scored: DataFrame, exact: bool = True, level: float | None = None) -> DataFrame:
+    """Quantiles of error per milestone and lane, exact or from a sketch.
+
+    They are ``q10`` and ``q90``, or with a ``level`` the ``q_low`` and ``q_high`` that enclose that share.
+    """
+    names, level = (DEFAULT_BOUNDS, DEFAULT_LEVEL) if level is None else (CHOSEN_BOUNDS, level)
+    errors, quantiles = scored.dropna(subset=LANE), dict(zip(names, tail_probabilities(level), strict=True))
     if exact:
-        return exact_quantiles(errors, MILESTONE_LANE, "error", BOUND_QUANTILES, tie_breaker="record_id")
-    return approximate_quantiles(errors, MILESTONE_LANE, "error", BOUND_QUANTILES)
+        return exact_quantiles(errors, MILESTONE_LANE, "error", quantiles, tie_breaker="record_id")
+    return approximate_quantiles(errors, MILESTONE_LANE, "error", quantiles)
 
 
 def band_coverage(windows: DataFrame) -> DataFrame:

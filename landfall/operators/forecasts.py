@@ -10,6 +10,7 @@ from landfall.functions.dates import iso_date
 from landfall.functions.numeric import whole_days
 from landfall.milestones import BOOKED, DEPART, MILESTONES, by_milestone
 from landfall.operators.baseline import MILESTONE_LANE
+from landfall.operators.evaluation import CHOSEN_BOUNDS, DEFAULT_BOUNDS
 from landfall.operators.joins import join_lookup
 from landfall.sources.schemas import REQUEST_DATES
 
@@ -50,13 +51,14 @@ def with_arrival_window(predictions: DataFrame, bounds: DataFrame, add_bounds: b
     many days, the window moves earlier. ``add_bounds`` gives the mirrored window instead, for comparison
     with tools that add them. Lanes without bounds get no window.
     """
-    low, high = whole_days("q10"), whole_days("q90")
+    names = [name for name in (*DEFAULT_BOUNDS, *CHOSEN_BOUNDS) if name in bounds.columns]
+    low, high = map(whole_days, names)
     to_earliest, to_latest = (low, high) if add_bounds else (-high, -low)
     window = {
         "earliest": F.date_add("estimated_unload", to_earliest),
         "latest": F.date_add("estimated_unload", to_latest),
     }
-    bounded = join_lookup(predictions, bounds.select(*MILESTONE_LANE, "q10", "q90"), MILESTONE_LANE)
+    bounded = join_lookup(predictions, bounds.select(*MILESTONE_LANE, *names), MILESTONE_LANE)
     return with_estimated_unload(bounded).withColumns(window)
 
 

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.milestones import MILESTONES
 from landfall.operators import baseline, evaluation
 from landfall.operators.baseline import LABEL_INPUTS
+from landfall.operators.evaluation import DEFAULT_LEVEL
 from landfall.operators.forecasts import with_arrival_window
 from landfall.operators.joins import union_batches
 from landfall.operators.splits import IS_TEST, IS_TRAIN, time_split
 from landfall.plans.dataset import Dataset
 from landfall.plans.results import output_or_scratch
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.tables import append_results, read_scored, write_table
 
 
+@scratch_scope()
 def lane_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How well each lane's historical mean predicts the latest year, appended to a results table."""
     split = baseline.split_labels(Dataset(spark, data_dir).shipments(*LABEL_INPUTS, reread=True))
@@ -27,24 +29,31 @@ def rolling_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.rolling_backtest(Dataset(spark, data_dir).shipments(*LABEL_INPUTS))
 
 
+@scratch_scope()
 def scored_shipments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Attach logged predictions to their shipments, work out each error, and store the rows by milestone."""
     return write_table(Dataset(spark, data_dir).scored(), output_or_scratch(spark, output), partition_by=["milestone"])
 
 
+@scratch_scope()
 def regression_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accuracy of every model run, appended to a results table."""
     return append_results(evaluation.run_metrics(Dataset(spark, data_dir).scored()), output_or_scratch(spark, output))
 
 
-def error_bounds(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
+def error_bounds(
+    spark: SparkSession, data_dir: str, scored: str | None = None, level: float | None = None
+) -> DataFrame:
     """The exact 10% and 90% quantiles of the in-service models' errors, per milestone and lane.
 
     ``scored`` names the stored rows of a backtest of all milestones, to use instead of the forecast log.
+    A ``level`` such as 0.9 gives the quantiles that enclose that share of the errors instead.
     """
     if scored:
-        return evaluation.error_bounds(union_batches(read_scored(spark, scored, m.name) for m in MILESTONES))
-    return Dataset(spark, data_dir).error_bounds
+        errors = union_batches(read_scored(spark, scored, m.name) for m in MILESTONES)
+    else:
+        errors = Dataset(spark, data_dir).scored("in_service")
+    return evaluation.error_bounds(errors, level=level)
 
 
 def approx_error_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,26 +61,32 @@ def approx_error_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_bounds(Dataset(spark, data_dir).scored("in_service"), exact=False)
 
 
-def arrival_windows(spark: SparkSession, data_dir: str, add_bounds: bool = False) -> DataFrame:
+def arrival_windows(
+    spark: SparkSession, data_dir: str, add_bounds: bool = False, level: float = DEFAULT_LEVEL
+) -> DataFrame:
     """The estimated, earliest and latest unload date of every in-service prediction, beside the real one."""
     scored = materialize(Dataset(spark, data_dir).scored("in_service"))
-    windows = with_arrival_window(scored, evaluation.error_bounds(scored), add_bounds)
+    windows = with_arrival_window(scored, evaluation.error_bounds(scored, level=level), add_bounds)
     return windows.select("record_id", "run_id", "milestone", "earliest", "estimated_unload", "latest", "unload")
 
 
-def band_coverage(spark: SparkSession, data_dir: str, add_bounds: bool = False) -> DataFrame:
+def band_coverage(
+    spark: SparkSession, data_dir: str, add_bounds: bool = False, level: float = DEFAULT_LEVEL
+) -> DataFrame:
     """Month by month, how often containers were really unloaded inside their window."""
-    return evaluation.band_coverage(arrival_windows(spark, data_dir, add_bounds))
+    return evaluation.band_coverage(arrival_windows(spark, data_dir, add_bounds, level))
 
 
-def forward_band_coverage(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+def forward_band_coverage(
+    spark: SparkSession, data_dir: str, days: int = 90, level: float = DEFAULT_LEVEL
+) -> DataFrame:
     """Band coverage in each milestone's last ``days``, with bounds from the shipments unloaded before them.
 
     ``band_coverage`` judges bounds on the errors they came from, which flatters them on thin lanes. This is
     the coverage that customers would have seen.
     """
     split = time_split(materialize(Dataset(spark, data_dir).scored("in_service")), days=days, per_milestone=True)
-    bounds = evaluation.error_bounds(split.where(IS_TRAIN))
+    bounds = evaluation.error_bounds(split.where(IS_TRAIN), level=level)
     return evaluation.band_coverage(with_arrival_window(split.where(IS_TEST), bounds))
 
 
