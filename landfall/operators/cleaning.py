@@ -68,13 +68,6 @@ def screen_records(extracts: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     return extracts.where(in_scope & unloaded & sound_book_date)
 
 
-def fields_behind(columns: Iterable[str], rules: CleaningRules = DEFAULT_RULES) -> list[str]:
-    """The raw columns that :func:`type_shipments` reads to return ``columns``."""
-    screened = ["batch", "dest_country", "origin_country", "unload", "book_date"]
-    read = (rules.carrier_fields if name == "carrier" else [name] for name in inputs_of(columns))
-    return list(dict.fromkeys([*screened, *(field for fields in read for field in fields)]))
-
-
 def type_shipments(
     extracts: DataFrame, columns: Iterable[str] = TYPED_SHIPMENTS, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,85 +1,140 @@
 """Each job processes the files that are there, stops, and returns the table it maintains.
 
-``arrivals`` names the folder that new files land in. Without it, the data folder's own table is replayed in
-several micro-batches. Running a job again with the same ``output`` resumes it.
+``arrivals`` names the folder that new files land in; without it, the data folder's own table is streamed.
+A micro-batch takes at most ``batch_files`` files. Running a job again with the same ``output`` resumes it, with
+the model and the lookups that its first run stored there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.milestones import DEPART, milestone_named
+from landfall.models.bundle import Bundle
 from landfall.models.forest import FINAL_TREES
 from landfall.operators.baseline import LABEL_INPUTS
 from landfall.plans.dataset import Dataset
 from landfall.plans.forecasting.jobs import ready_bundles
 from landfall.plans.results import empty_without_training_rows, output_or_scratch
-from landfall.streaming.arrivals import read_arrivals, replay
+from landfall.plans.training.forests import train_bundles
+from landfall.sources.scratch import scratch_scope
+from landfall.sources.tables import read_table, write_table
+from landfall.sources.versions import VersionedFolder
+from landfall.streaming.arrivals import FILES_PER_BATCH, read_arrivals, stream_input
 from landfall.streaming.forecasts import ErrorMonitor, ForecastBoard, Forecasts
 from landfall.streaming.job import StreamingJob
 from landfall.streaming.shipments import CleanShipments, LaneStatistics, PortUtilisation
 
 
-def _catch_up(job: StreamingJob, data_dir: str, arrivals: str | None) -> DataFrame:
-    if arrivals:
-        return job.catch_up(read_arrivals(job.spark, arrivals, job.source))
-    return job.catch_up(replay(job.spark, data_dir, job.source, f"{job.output}/replay", job.fields))
+def _catch_up(job: StreamingJob, data_dir: str, arrivals: str | None, batch_files: int) -> DataFrame:
+    read, folder = (read_arrivals, arrivals) if arrivals else (stream_input, data_dir)
+    return job.catch_up(read(job.spark, folder, job.source, batch_files))
+
+
+def _kept(
+    spark: SparkSession, path: str, compute: Callable[[], DataFrame], made_from: dict[str, Any] | None = None
+) -> DataFrame:
+    """The table at ``path``, computed by the first run and again only if ``made_from`` changes."""
+    folder = VersionedFolder(spark, path)
+    if folder.is_published() and folder.provenance() == (made_from or {}):
+        return read_table(spark, path)
+    return write_table(compute(), path, provenance=made_from)
 
 
+@scratch_scope()
 def stream_clean_shipments(
-    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    arrivals: str | None = None,
+    batch_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Clean extract records as they arrive and add each to the clean table exactly once."""
-    dataset = Dataset(spark, data_dir)
-    job = CleanShipments(spark, output_or_scratch(spark, output), dataset.congestion_profile, dataset.holidays)
-    return _catch_up(job, data_dir, arrivals)
+    dataset, output = Dataset(spark, data_dir), output_or_scratch(spark, output)
+    profile = _kept(spark, f"{output}/congestion_profile", lambda: dataset.congestion_profile)
+    holidays = _kept(spark, f"{output}/holidays", lambda: dataset.holidays)
+    return _catch_up(CleanShipments(spark, output, profile, holidays, dataset.rules), data_dir, arrivals, batch_files)
 
 
 def stream_port_utilisation(
-    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    arrivals: str | None = None,
+    batch_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep daily port volume and utilisation current while import records arrive, some of them months late."""
-    return _catch_up(PortUtilisation(spark, output_or_scratch(spark, output)), data_dir, arrivals)
+    return _catch_up(PortUtilisation(spark, output_or_scratch(spark, output)), data_dir, arrivals, batch_files)
 
 
 def stream_lane_statistics(
-    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    arrivals: str | None = None,
+    batch_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each lane's transit time and days at sea current, without rereading the history."""
-    return _catch_up(LaneStatistics(spark, output_or_scratch(spark, output)), data_dir, arrivals)
+    job = LaneStatistics(spark, output_or_scratch(spark, output), Dataset(spark, data_dir).rules)
+    return _catch_up(job, data_dir, arrivals, batch_files)
 
 
-@empty_without_training_rows(
-    "request_id bigint, carrier string, origin_port string, dest_port string,"
-    " anchor_date date, y_hat double, q10 double, q90 double, earliest date, estimated_unload date, latest date"
-)
+@empty_without_training_rows(Forecasts.schema)
+@scratch_scope()
 def stream_forecasts(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     arrivals: str | None = None,
+    batch_files: int = FILES_PER_BATCH,
     models: str | None = None,
     milestone: str = DEPART.name,
     trees: int = FINAL_TREES,
 ) -> DataFrame:
-    """Serve one milestone's forecasts as requests arrive, from saved ``models`` or a forest trained first."""
-    (bundle,) = ready_bundles(Dataset(spark, data_dir), [milestone_named(milestone)], models, trees)
-    return _catch_up(Forecasts(spark, output_or_scratch(spark, output), bundle), data_dir, arrivals)
+    """Serve one milestone's forecasts as requests arrive, from saved ``models`` or a forest trained at the start."""
+    dataset, output, chosen = Dataset(spark, data_dir), output_or_scratch(spark, output), milestone_named(milestone)
+    if models is None:
+        models = f"{output}/models"
+        if not Bundle.is_saved(spark, models, chosen):
+            train_bundles(dataset, [chosen], models, trees, dataset.error_bounds)
+    (bundle,) = ready_bundles(dataset, [chosen], models)
+    return _catch_up(Forecasts(spark, output, bundle), data_dir, arrivals, batch_files)
 
 
+@scratch_scope()
 def stream_forecast_board(
-    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    arrivals: str | None = None,
+    batch_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep one current lane-mean forecast per shipment, replaced as the shipment passes its milestones."""
-    job = ForecastBoard(spark, output_or_scratch(spark, output), Dataset(spark, data_dir).lane_means())
-    return _catch_up(job, data_dir, arrivals)
+    output = output_or_scratch(spark, output)
+    lane_means = _kept(spark, f"{output}/lane_means", Dataset(spark, data_dir).lane_means)
+    return _catch_up(ForecastBoard(spark, output, lane_means), data_dir, arrivals, batch_files)
 
 
+@scratch_scope()
 def stream_error_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    arrivals: str | None = None,
+    batch_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Watch the errors of the models in service over sliding four-week windows, to notice drift."""
-    dataset = Dataset(spark, data_dir)
-    shipments = dataset.shipments("record_id", *LABEL_INPUTS, reread=True)
-    job = ErrorMonitor(spark, output_or_scratch(spark, output), dataset.input("model_runs"), shipments)
-    return _catch_up(job, data_dir, arrivals)
+    """Watch the errors of the models in service over sliding four-week windows, to notice drift.
+
+    The shipments' outcomes are stored in the order of their ids, and stored again when the history has grown.
+    """
+    dataset, output = Dataset(spark, data_dir), output_or_scratch(spark, output)
+
+    def outcomes() -> DataFrame:
+        return dataset.shipments("record_id", *LABEL_INPUTS, reread=True).orderBy("record_id")
+
+    shipments = _kept(spark, f"{output}/outcomes", outcomes, dataset.provenance("clean_shipments"))
+    job = ErrorMonitor(spark, output, dataset.input("model_runs"), shipments)
+    return _catch_up(job, data_dir, arrivals, batch_files)

@@ -2,38 +2,27 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.sources.filesystem import pattern_of, qualified
 from landfall.sources.schemas import INPUT_TABLES, ddl
-from landfall.sources.tables import input_path, read_input
-from landfall.sources.versions import VersionedFolder
+from landfall.sources.tables import input_paths, read_input
 
-REPLAY_BATCHES = 3
+# Bounds a micro-batch, and with it the work that a failure repeats.
+FILES_PER_BATCH = 1000
 
-# Bounds a micro-batch, and with it the work that a failure repeats and the rows that one key can gather.
-MAX_FILES_PER_BATCH = 1000
+# By default Spark passes over files that are a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, batch_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, batch_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the files that arrive in ``folder``, against the declared schema of an input table."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFilesPerTrigger", batch_files)
-    return reader.parquet(str(folder))
-
-
-def replay(spark: SparkSession, data_dir: str, table: str, staging: str, fields: Sequence[str] = ("*",)) -> DataFrame:
-    """Stream a whole stored input table in several micro-batches, to backfill a streaming job.
-
-    A table of many files is streamed where it lies. If there are too few to make several batches, its
-    ``fields`` are first cut into pieces under ``staging``, once, so that a resumed replay finds the same files.
-    """
-    rows, pieces = read_input(spark, data_dir, table), VersionedFolder(spark, staging)
-    if not pieces.is_published() and len(rows.inputFiles()) < REPLAY_BATCHES:
-        with pieces.publish() as folder:
-            piece_size = math.ceil(rows.count() / REPLAY_BATCHES)
-            rows.select(*fields).write.option("maxRecordsPerFile", piece_size).parquet(folder)
-    folder = pieces.current() if pieces.is_published() else input_path(spark, data_dir, table)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table, min(max(round(files / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH))
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
+    return reader.options(maxFilesPerTrigger=batch_files, maxFileAge=_ANY_AGE).parquet(str(folder))
+
+
+def stream_input(spark: SparkSession, data_dir: str, table: str, batch_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream an input table where it lies. A resumed stream finds the files and imports added since."""
+    read_input(spark, data_dir, table)
+    parts = [qualified(spark, path) for path in input_paths(spark, data_dir, table)]
+    return read_arrivals(spark, pattern_of(parts), table, batch_files)

@@ -1,4 +1,4 @@
-"""Streams over forecast requests and logged predictions."""
+"""Streams over forecast requests and logged predictions. Their state is the rows seen so far."""
 
 from __future__ import annotations
 
@@ -17,86 +17,101 @@ from landfall.operators.forecasts import (
     with_arrival_window,
     with_baseline_forecast,
 )
-from landfall.sources.scratch import materialize
-from landfall.streaming.job import AppendingJob, UpsertingJob
+from landfall.operators.joins import near_ids
+from landfall.sources.incremental import totals_per_key
+from landfall.streaming.job import UpdatingJob
 from landfall.streaming.repeats import first_deliveries
 
 
-class Forecasts(AppendingJob):
-    """Answers each request for a bundle's milestone exactly once. Its state is the ids answered so far."""
+class Forecasts(UpdatingJob):
+    """Answers each request for a bundle's milestone exactly once."""
 
     source = "transport_requests"
+    schema = (
+        "request_id bigint, carrier string, origin_port string, dest_port string,"
+        " anchor_date date, y_hat double, q10 double, q90 double, earliest date, estimated_unload date, latest date"
+    )
 
     def __init__(self, spark: SparkSession, output: str, bundle: Bundle):
         super().__init__(spark, output)
         self.bundle = bundle
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        fresh = first_deliveries(of_milestone(arrivals, self.bundle.milestone), "request_id")
-        forecasts = with_arrival_window(self.bundle.predict(validate_requests(fresh)), self.bundle.tables[ERROR_BOUNDS])
+        own = of_milestone(arrivals.drop("shipment_ref", "requested_at"), self.bundle.milestone)
+        return first_deliveries(validate_requests(own).where(IS_VALID))
+
+    def changed_rows(self, updates: DataFrame) -> DataFrame:
+        forecasts = with_arrival_window(self.bundle.predict(updates), self.bundle.tables[ERROR_BOUNDS])
         return forecasts.select("request_id", *LANE, *WINDOW_COLUMNS)
 
 
-class ForecastBoard(UpsertingJob):
+class ForecastBoard(UpdatingJob):
     """Keeps each shipment's latest forecast beside its first, in whatever order its requests arrive."""
 
     source = "transport_requests"
-    keys = ("shipment_ref",)
-    schema = (
-        "shipment_ref bigint, request_id bigint, milestone string,"
-        " estimated_unload date, first_estimate date, shift_days int, forecasts bigint"
-    )
+    _request = "struct<requested_at: timestamp_ntz, request_id: bigint, milestone: string, estimated_unload: date>"
+    schema = f"shipment_ref bigint, oldest {_request}, newest {_request}, forecasts bigint"
 
     def __init__(self, spark: SparkSession, output: str, lane_means: DataFrame):
-        super().__init__(spark, output)
-        self.lane_means = materialize(lane_means)
+        super().__init__(spark, output, totals_per_key(["shipment_ref"], oldest="min", newest="max", forecasts="sum"))
+        self.lane_means = lane_means
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        request = "struct(requested_at, request_id, milestone, estimated_unload)"
-        return (
+        return first_deliveries(
             validate_requests(arrivals)
             .where(f"{IS_VALID} AND shipment_ref IS NOT NULL")
             .select("shipment_ref", "request_id", "requested_at", "milestone", *LANE, "anchor_date")
-            .transform(first_deliveries, "request_id")
-            .transform(with_baseline_forecast, self.lane_means)
+        )
+
+    def changed_rows(self, updates: DataFrame) -> DataFrame:
+        request = "struct(requested_at, request_id, milestone, estimated_unload)"
+        return (
+            with_baseline_forecast(updates, self.lane_means)
             .where("estimated_unload IS NOT NULL")
             .groupBy("shipment_ref")
             .agg(*named(oldest=f"min({request})", newest=f"max({request})", forecasts="count(*)"))
-            .selectExpr(
-                "shipment_ref",
-                "newest.request_id",
-                "newest.milestone",
-                "newest.estimated_unload",
-                "oldest.estimated_unload AS first_estimate",
-                "datediff(newest.estimated_unload, oldest.estimated_unload) AS shift_days",
-                "forecasts",
-            )
+        )
+
+    def table(self) -> DataFrame:
+        return self.stored.read().selectExpr(
+            "shipment_ref",
+            "newest.request_id",
+            "newest.milestone",
+            "newest.estimated_unload",
+            "oldest.estimated_unload AS first_estimate",
+            "datediff(newest.estimated_unload, oldest.estimated_unload) AS shift_days",
+            "forecasts",
         )
 
 
-class ErrorMonitor(UpsertingJob):
+class ErrorMonitor(UpdatingJob):
     """Keeps the bias and mean absolute error of the models in service, over four weeks from every Monday.
 
-    ``shipments`` is scanned in every micro-batch, so it should be a stored or materialized table.
+    Store ``shipments`` in the order of ``record_id``. A micro-batch then reads them only around its own ids.
     """
 
     source = "forecast_log"
-    keys = ("milestone", "window_start")
-    schema = "milestone string, window_start date, n bigint, bias double, mae double"
+    schema = "milestone string, window_start date, n bigint, errors double, absolute_errors double"
 
     def __init__(self, spark: SparkSession, output: str, runs: DataFrame, shipments: DataFrame):
-        super().__init__(spark, output)
+        sums = dict.fromkeys(("n", "errors", "absolute_errors"), "sum")
+        super().__init__(spark, output, totals_per_key(["milestone", "window_start"], **sums))
         self.runs_in_service = runs.where("in_service")
         self.shipments = shipments
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
+        return first_deliveries(logged_predictions(arrivals, self.runs_in_service).drop("in_service"))
+
+    def changed_rows(self, updates: DataFrame) -> DataFrame:
         # Spark counts windows from 1 January 1970, four days before a Monday.
         four_weeks = F.window("scored_at", "28 days", "7 days", "4 days")
         return (
-            logged_predictions(arrivals, self.runs_in_service)
-            .transform(first_deliveries, "record_id", "run_id")
-            .transform(with_outcomes, self.shipments)
+            with_outcomes(updates, near_ids(self.shipments, updates, "record_id"))
             .groupBy("milestone", four_weeks)
-            .agg(*named(n="count(*)", bias="avg(error)", mae="avg(abs(error))"))
-            .selectExpr("milestone", "date(window.start) AS window_start", "n", "bias", "mae")
+            .agg(*named(n="count(*)", errors="sum(error)", absolute_errors="sum(abs(error))"))
+            .selectExpr("milestone", "date(window.start) AS window_start", "n", "errors", "absolute_errors")
         )
+
+    def table(self) -> DataFrame:
+        means = ("errors / n AS bias", "absolute_errors / n AS mae")
+        return self.stored.read().selectExpr("milestone", "window_start", "n", *means)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from landfall.session import is_local
-from landfall.sources.incremental import KeyedTable
+from landfall.session import session_settings
+from landfall.sources.incremental import Combine, StreamTable
+from landfall.sources.scratch import materialize, scratch_scope
 
 # Without watermarks the state only grows, so it is kept on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -24,32 +23,9 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings while a stream starts, which is when it takes its own copy of them."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The state settings that the session leaves open.
-
-    Every state partition costs files in every micro-batch, so a single machine gets one per core. On a
-    cluster ``spark.sql.shuffle.partitions`` decides, once and for all, at a stream's first start.
-    """
-    settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open."""
+    return {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
 
 
 class StreamingJob(ABC):
@@ -60,11 +36,9 @@ class StreamingJob(ABC):
 
     Attributes:
         source: The input table whose rows arrive.
-        fields: The columns of it that the job reads.
     """
 
     source: str
-    fields: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -88,7 +62,8 @@ class StreamingJob(ABC):
         """Run every ``interval``, such as ``"1 minute"``, or by default until the files present are done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._sink(self.transform(arrivals)).option("checkpointLocation", self.checkpoint_path)
-        with _STARTING, _session_settings(self.spark, _stream_settings(self.spark)):
+        # A stream takes its own copy of the settings as it starts.
+        with _STARTING, session_settings(self.spark, _state_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
@@ -107,26 +82,35 @@ class AppendingJob(StreamingJob):
         return self.spark.read.parquet(self.table_path)
 
 
-class UpsertingJob(StreamingJob):
-    """Upserts the current values of a streaming aggregation into a :class:`KeyedTable`."""
+class UpdatingJob(StreamingJob):
+    """Turns what changed in a streaming aggregation into rows of a :class:`StreamTable`, batch by batch.
+
+    :meth:`changed_rows` gets a stored table and not a stream, so its joins can be measured, salted and pruned.
+
+    Attributes:
+        schema: The columns of the stored table.
+    """
 
-    keys: Sequence[str]
     schema: str
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, combine: Combine | None = None):
         super().__init__(spark, output)
-        self.stored = KeyedTable(spark, self.table_path, self.keys, self.schema)
+        self.stored = StreamTable(spark, self.table_path, self.schema, combine)
 
-    def changed_rows(self, aggregates: DataFrame) -> DataFrame:
+    def changed_rows(self, updates: DataFrame) -> DataFrame:
         """The table rows that follow from one micro-batch of :meth:`transform`."""
-        return aggregates
+        return updates
 
     def _sink(self, results: DataFrame) -> DataStreamWriter:
-        def upsert(aggregates: DataFrame, batch_id: int) -> None:
-            self.stored.upsert(self.changed_rows(aggregates), batch_id)
-
-        return results.writeStream.outputMode(self.output_mode).foreachBatch(upsert)
+        @scratch_scope()
+        def write(updates: DataFrame, batch_id: int) -> None:
+            # Spark expects even a repeated micro-batch to be computed, so that its state is committed.
+            computed = materialize(updates, self.spark)
+            if not self.stored.holds(batch_id):
+                self.stored.apply(self.changed_rows(computed), batch_id)
+
+        return results.writeStream.outputMode(self.output_mode).foreachBatch(write)
 
     def table(self) -> DataFrame:
         return self.stored.read()

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from landfall.functions.columns import named
 
-def first_deliveries(arrivals: DataFrame, *ids: str) -> DataFrame:
-    """Keep one row per combination of ``ids``, however much later its copies arrive.
-
-    Unlike an aggregation, ``dropDuplicates`` on a stream does not combine rows before its shuffle, so a
-    sender stuck in a retry loop would flood one task. Copies within each block of rows are dropped first.
-    """
 
-    def drop_nearby_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            yield block.filter(~block.select(ids).to_pandas().duplicated().to_numpy())
+def first_deliveries(arrivals: DataFrame) -> DataFrame:
+    """In update mode: each distinct row once, in the micro-batch that first brings it.
 
-    return arrivals.mapInArrow(drop_nearby_copies, arrivals.schema).dropDuplicates(list(ids))
+    Unlike ``dropDuplicates``, an aggregation combines copies before its shuffle, so a sender stuck in a retry loop
+    cannot flood one task. A micro-batch has a single timestamp, which it keeps when it is run again after a stop.
+    """
+    return (
+        arrivals.withColumn("_seen", F.current_timestamp())
+        .groupBy(*arrivals.columns)
+        .agg(*named(_is_new="min(_seen) = max(_seen)"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -5,34 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.columns import named
-from landfall.functions.numeric import weighted_mean, weighted_std
+from landfall.functions.numeric import weighted_std
 from landfall.milestones import LANE
-from landfall.operators.cleaning import clean_shipments, fields_behind, type_shipments
-from landfall.operators.distributions import value_counts
+from landfall.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_shipments, type_shipments
 from landfall.operators.ports import daily_volume, with_utilisation
 from landfall.operators.statistics import PLAUSIBLE_PASSAGE
-from landfall.sources.schemas import TYPED_SHIPMENTS
-from landfall.sources.scratch import materialize_all
-from landfall.streaming.job import AppendingJob, UpsertingJob
-
-_PASSAGE = (*LANE, "atd", "route", "pod", "y_depart")
+from landfall.sources.incremental import latest_per_key
+from landfall.streaming.job import AppendingJob, UpdatingJob
 
 
 class CleanShipments(AppendingJob):
-    """Cleans extract records as they arrive. It keeps no state and shuffles nothing."""
+    """Cleans extract records as they arrive, against stored calendars. It keeps no state and shuffles nothing."""
 
     source = "shipment_extracts"
-    fields = fields_behind(TYPED_SHIPMENTS)
 
-    def __init__(self, spark: SparkSession, output: str, profile: DataFrame, holidays: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        profile: DataFrame,
+        holidays: DataFrame,
+        rules: CleaningRules = DEFAULT_RULES,
+    ):
         super().__init__(spark, output)
-        self.calendars = materialize_all(spark, {"profile": profile, "holidays": holidays})
+        self.profile = profile
+        self.holidays = holidays
+        self.rules = rules
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return clean_shipments(arrivals, **self.calendars)
+        return clean_shipments(arrivals, self.profile, self.holidays, rules=self.rules)
 
 
-class PortUtilisation(UpsertingJob):
+class PortUtilisation(UpdatingJob):
     """Keeps daily volume and utilisation current. Its state is one total per port and day.
 
     A new peak changes the utilisation of every day in its year, so each micro-batch derives it from all
@@ -40,46 +44,48 @@ class PortUtilisation(UpsertingJob):
     """
 
     source = "port_imports"
-    fields = ("port", "arrival_date", "containers")
-    keys = ("port", "arrival_date")
     schema = "port string, arrival_date date, containers bigint, max_cap bigint, cap double"
     output_mode = "complete"
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output, latest_per_key(["port", "arrival_date"]))
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return daily_volume(arrivals)
 
-    def changed_rows(self, aggregates: DataFrame) -> DataFrame:
-        return with_utilisation(aggregates).join(self.table(), [*self.keys, "containers", "max_cap"], "left_anti")
+    def changed_rows(self, updates: DataFrame) -> DataFrame:
+        unchanged = ["port", "arrival_date", "containers", "max_cap"]
+        return with_utilisation(updates).join(self.table(), unchanged, "left_anti")
 
 
-class LaneStatistics(UpsertingJob):
-    """Keeps each lane's transit time and days at sea current.
+class LaneStatistics(UpdatingJob):
+    """Keeps each lane's transit time and days at sea current. A micro-batch writes only the lanes that it touches.
 
-    Its state is a count per sailing and day of unload, at most four per sailing however much it carried.
+    A lane's state is a few sums and its set of sailings, which the calendar bounds however much they carried.
     That is also how a sailing spread over many micro-batches counts once.
     """
 
     source = "shipment_extracts"
-    fields = fields_behind(_PASSAGE)
-    keys = LANE
     schema = (
         "carrier string, origin_port string, dest_port string,"
         " n bigint, mean_days double, std_days double, voyages bigint, route_mean double"
     )
-    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, output: str, rules: CleaningRules = DEFAULT_RULES):
+        super().__init__(spark, output, latest_per_key(LANE))
+        self.rules = rules
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        shipments = type_shipments(arrivals, _PASSAGE)
-        return value_counts(shipments.dropna(subset=LANE).where(PLAUSIBLE_PASSAGE), *LANE, "atd", "route", "y_depart")
-
-    def changed_rows(self, aggregates: DataFrame) -> DataFrame:
-        once_per_sailing = f"row_number() OVER (PARTITION BY {', '.join(LANE)}, atd, route ORDER BY y_depart) = 1"
-        statistics = named(
-            n="sum(n)",
-            mean_days=weighted_mean("y_depart", "n"),
-            std_days=weighted_std("y_depart", "n"),
-            voyages="count(days_at_sea)",
-            route_mean="avg(days_at_sea)",
+        days = named(n="count(*)", mean_days="avg(y_depart)", std_days=weighted_std("y_depart", "1"))
+        return (
+            type_shipments(arrivals, (*LANE, "atd", "route", "pod", "y_depart"), self.rules)
+            .dropna(subset=LANE)
+            .where(PLAUSIBLE_PASSAGE)
+            .groupBy(*LANE)
+            .agg(*days, *named(sailings="collect_set(struct(atd, route))"))
+            .selectExpr(
+                "* EXCEPT (sailings)",
+                "bigint(size(sailings)) AS voyages",
+                "aggregate(sailings, 0L, (total, sailing) -> total + sailing.route) / size(sailings) AS route_mean",
+            )
         )
-        sailings = aggregates.repartition(*LANE).selectExpr("*", f"if({once_per_sailing}, route, NULL) AS days_at_sea")
-        return sailings.groupBy(*LANE).agg(*statistics)
