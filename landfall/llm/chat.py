@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.chat_templates import Template, Turn, chatml, lay_out
-from landfall.llm.tables import with_total_before
 from landfall.llm.tasks import map_partitions
 from landfall.operators.joins import join_lookup
+from landfall.operators.ranking import with_total_before
 from landfall.sources.scratch import materialize
 
 _PART_SCHEMA = """
@@ -68,8 +68,8 @@ def format_conversations(
     def formatted(placed: DataFrame, order: list[str], is_whole: bool) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct(*order, "is_context")))
         parts = placed.groupBy("conv_key", "part").agg(in_order.alias("turns"))
-        fields = parts.selectExpr("try_cast(conv_key AS bigint)", "part", "turns.role", "turns.text", "turns.is_context")
-        return map_partitions(fields, render, _PART_SCHEMA).withColumn("is_whole", F.lit(is_whole))
+        fields = ("try_cast(conv_key AS bigint)", "part", "turns.role", "turns.text", "turns.is_context")
+        return map_partitions(parts.selectExpr(*fields), render, _PART_SCHEMA).withColumn("is_whole", F.lit(is_whole))
 
     short = join_lookup(turns, long, ["conv_key"], "left_anti").selectExpr("*", "0L AS part", "false AS is_context")
     whole = formatted(short, _TURN_ORDER, True)

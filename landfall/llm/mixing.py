@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.tables import keep_copies, row_key, with_total_before
+from landfall.llm.tables import keep_copies, row_key
 from landfall.llm.tasks import map_texts
 from landfall.llm.words import Words
 from landfall.operators.joins import join_lookup
+from landfall.operators.ranking import with_total_before
 from landfall.sources.scratch import materialize, materialized
 
 # Never null, and ordered like the sources by code point with null last.
@@ -124,9 +125,8 @@ def _with_targets(supply: DataFrame, budget: float, max_epochs: int) -> DataFram
 @materialized
 def _schedule(sizes: DataFrame, sources: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
     epochs = F.least(F.floor(F.col("target") / F.col("source_size")) + 1, F.lit(max_epochs)).cast("int")
-    queues = with_total_before(
-        sources.where("target > 0").withColumn("epochs", epochs), ["source_key"], F.expr("epochs * source_size"), "offset"
-    )
+    served = sources.where("target > 0").withColumn("epochs", epochs)
+    queues = with_total_before(served, ["source_key"], F.expr("epochs * source_size"), "offset")
     queued = (
         join_lookup(sizes.where("size > 0"), queues, ["source_key"], "inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs")))

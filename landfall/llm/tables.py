@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_lookup, union_batches
+from landfall.operators.ranking import with_total_before
+from landfall.session import session_settings
 from landfall.sources.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, a null text being empty."""
@@ -65,33 +65,9 @@ def keep_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     return repeat_rows(kept, F.coalesce(copies, F.lit(1))).drop(name, copies)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each query's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def with_total_before(df: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all rows that come earlier in ``order``.
-
-    A range shuffle cuts the rows into sorted slices of even size. Each slice is summed by itself, and only
-    the slices' totals meet in one place. End ``order`` with a column of many values, so that ties stay few.
-    """
-    rows = materialize(df.repartitionByRange(*order).withColumns({"_slice": F.spark_partition_id(), "_amount": amount}))
-    slices = rows.groupBy("_slice").agg(F.sum("_amount").alias("_amount"))
-
-    def earlier(window: Window) -> Column:
-        return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_amount")
-
-    shifts = slices.select("_slice", earlier(Window.orderBy("_slice")).alias("_shift"))
-    within = rows.withColumn("_within", earlier(Window.partitionBy("_slice").orderBy(*order)))
-    # There is one shift per shuffle partition.
-    return within.join(F.broadcast(shifts), "_slice").select(*df.columns, F.expr("_shift + _within").alias(name))
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def in_blocks(
