@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked ``node`` its ``root``, the smallest node it can reach. Roots themselves get no row.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), which need a polylogarithmic number of rounds and never add links. A node's neighbours
+    and Beyond" (2014), which need a polylogarithmic number of passes and never add links. A node's neighbours
     are only ever aggregated or joined, so a hub does not have to fit in a task.
 
     Args:

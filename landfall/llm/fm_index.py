@@ -10,7 +10,7 @@ from landfall.llm.arrays import run_starts
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The suffixes in sorted order, for a sequence whose last symbol is its only zero.
 
-    Prefix doubling: each round sorts by twice as many symbols, and only the suffixes that are still tied.
+    Prefix doubling: each pass sorts by twice as many symbols, and only the suffixes that are still tied.
     """
     size = len(symbols)
     bits = max(int(symbols.max()).bit_length(), 1)

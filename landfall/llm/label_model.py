@@ -32,11 +32,11 @@ class LabelModel:
     accuracy_on_bad: np.ndarray
 
     @classmethod
-    def fit(cls, patterns: np.ndarray, counts: np.ndarray, rounds: int = 500, tolerance: float = 1e-8) -> LabelModel:
+    def fit(cls, patterns: np.ndarray, counts: np.ndarray, steps: int = 500, tolerance: float = 1e-8) -> LabelModel:
         """Expectation-maximisation over the distinct rows of votes and the number of texts with each."""
         # Every objection halves the first guess, which also settles which of the two classes is the good one.
         good = 0.5 ** (patterns == BAD).sum(axis=1)
-        for _ in range(rounds):
+        for _ in range(steps):
             model = cls._most_likely(patterns, counts * good, counts * (1 - good))
             earlier, good = good, model.posterior(patterns)
             if np.abs(good - earlier).max(initial=0) < tolerance:

@@ -3,8 +3,8 @@
 1. Spark counts every training token. The frequent ones are looked up in a table of bounded size, the rest by a join.
 2. The most frequent tokens make up the network's vocabulary. All others share one id, whose probability is
    divided among them by their smoothed counts, so every text gets a proper probability.
-3. The training documents are dealt into shards by their hashes. In each round, tasks train copies of the network
-   on their shards and Spark averages the weights. Each round takes eight times the shards of the last, until all
+3. The training documents are dealt into shards by their hashes. In each phase, tasks train copies of the network
+   on their shards and Spark averages the weights. Each phase takes eight times the shards of the last, until all
    have been learnt from. Nothing in this depends on the number of cores.
 4. Every document is scored from its first token to its end.
 
@@ -39,7 +39,7 @@ RARE, _FIRST_WORD = END + 1, END + 2
 # The most tokens whose counts are broadcast, at 16 bytes each. No result depends on it.
 MAX_BROADCAST_TOKENS = 2**20
 
-_ROUND_GROWTH = 8
+_PHASE_GROWTH = 8
 _MIN_UPDATES_PER_SHARD = 64
 _WEIGHT_BLOCKS = 32
 
@@ -172,18 +172,18 @@ def _encode(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
 
 def _train(encoded: DataFrame, lexicon: _Lexicon, settings: Settings) -> Gru:
     model = Gru.initial(lexicon.id_counts, settings.classes, settings.hidden, settings.seed)
-    shards, rounds = math.ceil(lexicon.tokens / settings.shard_tokens), 0
+    shards, phases = math.ceil(lexicon.tokens / settings.shard_tokens), 0
     for epoch in range(settings.epochs):
         dealt = encoded.select(F.xxhash64("draw", F.lit(epoch)).alias("draw"), "ids")
         dealt, first = dealt.withColumn("shard", F.pmod("draw", F.lit(shards))), 0
         while first < shards:
-            last, rounds = first * _ROUND_GROWTH, rounds + 1
+            last, phases = first * _PHASE_GROWTH, phases + 1
             due = dealt.where(F.col("shard").between(first, last))
-            model, first = _train_round(model, due, settings, settings.rate / rounds), last + 1
+            model, first = _train_phase(model, due, settings, settings.rate / phases), last + 1
     return model
 
 
-def _train_round(model: Gru, documents: DataFrame, settings: Settings, rate: float) -> Gru:
+def _train_phase(model: Gru, documents: DataFrame, settings: Settings, rate: float) -> Gru:
     """Train a copy on each shard, and average the copies by their numbers of tokens."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -243,7 +243,7 @@ def _score(encoded: DataFrame, counts: DataFrame, lexicon: _Lexicon, model: Gru)
             "doc_id",
             "held_out",
             "n_tokens",
-            "n_tokens - n_unseen AS n_known",
+            f"if({lexicon.documents} > 0, n_tokens - n_unseen, 0) AS n_known",
             f"{lexicon.tokens}L AS train_tokens",
             f"log_counts + unlisted - n_tokens * log10({lexicon.smoothed_tokens}D) AS base_score",
             f"network + rare_log_counts + unlisted - n_rare * log10({lexicon.id_counts[RARE]}D) AS score",

@@ -5,7 +5,7 @@
 2. **Seed.** Documents are joined on their anchors. Each occurrence meets only the anchor's earliest one, so a
    passage in a million documents makes a million pairs.
 3. **Extend.** The words on both sides of the two occurrences are compared until they differ. A window that
-   the earliest occurrence lacks may still be shared by later ones, so such windows seed a second round, at
+   the earliest occurrence lacks may still be shared by later ones, so such windows seed a second join, at
    their full length. No repeat is missed.
 4. **Chain.** Matches that continue each other in both documents become one maximal repeat.
 

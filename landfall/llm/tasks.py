@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -42,7 +43,7 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{TransientFolder(spark, shared_folder(spark)).path}/{package.name}-modules.zip"
+        path = f"{TransientFolder(spark, shared_folder(spark)).path}/{package.name}-{uuid.uuid4().hex}.zip"
         create_file(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied.add(spark.sparkContext)

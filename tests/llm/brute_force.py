@@ -108,7 +108,7 @@ def top_scores(vectors: list[tuple], queries: list[tuple], k: int) -> list[tuple
     """Each query's id, rank, neighbour and score, for integer vectors."""
     result = []
     for query_id, query in queries:
-        scored = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        scored = [(-sum(a * b for a, b in zip(query, row)), vec_id) for vec_id, row in vectors if vec_id != query_id]
         result += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(sorted(scored)[:k], 1)]
     return result
 
