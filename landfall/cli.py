@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from landfall.sources.csv_files import write_csv
 from landfall.sources.schemas import SchemaError
 from landfall.sources.tables import write_table
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _WRITERS = {"parquet": write_table, "csv": write_csv}
 
 # Options that several jobs share. Each job's description explains the rest.
@@ -56,11 +58,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, a
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help are taken from the jobs themselves."""
-    parser = argparse.ArgumentParser(prog="landfall", description="Transit-time analytics for ocean freight.")
+    parser = argparse.ArgumentParser(prog="landfall", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -77,12 +79,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print or store the table that it returns."""
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default the freight jobs, and print or store the table that it returns."""
+    parser = build_parser(offered)
     arguments = parser.parse_args(argv)
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(message)s")
-    job = jobs()[arguments.job]
+    job = (offered or jobs())[arguments.job]
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _job_options(job)}
     try:
         result = job(build_session(), arguments.data_dir, **options)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import evaluated_once, named
 from landfall.operators.joins import join_lookup
-from landfall.sources.schemas import DELIVERED_FIELDS, LATIN_1
+from landfall.sources.schemas import DELIVERED_FIELDS, INPUT_TABLES, LATIN_1
 from landfall.sources.scratch import materialize
 
 # A field is quoted, with inner quotes doubled, or holds no quote at all. The quantifiers are possessive,
@@ -43,10 +43,14 @@ def distinct_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(lines: DataFrame) -> DataFrame:
+    """The lines of each different file once, with its ``content_id``. ``lines`` is read twice."""
+    return join_lookup(lines, materialize(distinct_files(lines).drop("last_line")), ["file_id"], "inner")
+
+
 def with_content_ids(lines: DataFrame) -> DataFrame:
-    """The lines of each different file once, with its ``content_id`` as ``file_id``. ``lines`` is read twice."""
-    identified = join_lookup(lines, materialize(distinct_files(lines)), ["file_id"], "inner")
-    return identified.withColumn("file_id", F.col("content_id")).select(*lines.columns)
+    """Like :func:`without_copies`, with the ``content_id`` as ``file_id``."""
+    return without_copies(lines).withColumn("file_id", F.col("content_id")).select(*lines.columns)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -86,11 +90,13 @@ def parse_files(lines: DataFrame, table: str, headers: Mapping[str, str]) -> Par
 
     Args:
         lines: Rows of ``csv_lines``.
-        table: The input table whose fields a file must hold exactly once. Empty values and ``NA`` are null.
+        table: The input table. A file must hold each field that jobs read, or that ``headers`` names, exactly
+            once. Empty values and ``NA`` are null.
         headers: The field for each of the senders' headers. A field may also stand under its own name.
     """
     schema = DELIVERED_FIELDS[table]
-    layouts = materialize(_layouts(lines, list(schema), {field: field for field in schema} | dict(headers)))
+    needed = [field for field in schema if field in INPUT_TABLES[table] or field in headers.values()]
+    layouts = materialize(_layouts(lines, list(schema), needed, {field: field for field in schema} | dict(headers)))
     is_accepted = "size(absent) + size(doubled) = 0"
     accepted = layouts.where(is_accepted).select("file_id", "width", "places")
 
@@ -120,7 +126,7 @@ def parse_files(lines: DataFrame, table: str, headers: Mapping[str, str]) -> Par
     )
 
 
-def _layouts(lines: DataFrame, fields: list[str], headers: Mapping[str, str]) -> DataFrame:
+def _layouts(lines: DataFrame, fields: list[str], needed: list[str], headers: Mapping[str, str]) -> DataFrame:
     """Per file: its ``width``, the ``places`` of the fields, and those that it does not hold exactly once."""
     meanings = F.map_from_arrays(F.lit(list(headers)), F.lit(list(headers.values())))
     held = F.transform(F.coalesce("fields", F.array()), lambda header: F.try_element_at(meanings, header))
@@ -136,7 +142,7 @@ def _layouts(lines: DataFrame, fields: list[str], headers: Mapping[str, str]) ->
             "file_name",
             F.size("held").alias("width"),
             F.transform(F.lit(fields), lambda field: F.array_position("held", field).cast("int") - 1).alias("places"),
-            F.filter(F.lit(fields), lambda field: times_held(field) == 0).alias("absent"),
+            F.filter(F.lit(needed), lambda field: times_held(field) == 0).alias("absent"),
             F.filter(F.lit(fields), lambda field: times_held(field) > 1).alias("doubled"),
         )
     )

@@ -183,11 +183,14 @@ def compute_statistics(
     return {name: table.build(histories[table.history]) for name, table in tables.items()}
 
 
-def long_form(statistics: Statistics) -> DataFrame:
-    """All statistics as one table with a row per key and value, and the ``n`` shipments or sailings behind it."""
+def long_form(statistics: Statistics, counts: bool = False) -> DataFrame:
+    """All statistics as one table with a row per key and value; keys that do not apply are null.
+
+    ``counts`` adds ``n``, the shipments or sailings behind each value.
+    """
     tables = {name: STATISTIC_TABLES[name] for name in statistics}
     keys = dict.fromkeys(key for table in tables.values() for key in table.keys)
     counted = {name: rows.withColumnRenamed("voyages", "n") for name, rows in statistics.items()}
     return union_batches(
         counted[name].unpivot([*table.keys, "n"], table.values, "statistic", "value") for name, table in tables.items()
-    ).select("statistic", *keys, "value", "n")
+    ).select("statistic", *keys, "value", *(["n"] if counts else []))

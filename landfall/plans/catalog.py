@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,11 +26,11 @@ _TRAINING = (forests, refresh, comparison, legacy)
 _MODULES = (intake, cleaning, ports, statistics, features, *_TRAINING, forecasting, evaluation, analysis, streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that start from a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

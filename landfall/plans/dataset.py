@@ -20,7 +20,7 @@ from landfall.operators.cleaning import CleaningRules
 from landfall.sources.csv_files import read_delivered_lines, read_extract_lines, read_header_names
 from landfall.sources.schemas import CLEAN_SHIPMENTS
 from landfall.sources.scratch import materialize
-from landfall.sources.tables import current_files, input_paths, input_signature, read_input, read_table_set
+from landfall.sources.tables import current_files, input_parts, input_signature, read_input, read_table_set
 from landfall.sources.versions import ADDED, VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ class Dataset:
 
     def has_input(self, name: str) -> bool:
         """Whether the folder has this input table."""
-        return bool(input_paths(self.spark, self.data_dir, name))
+        return bool(input_parts(self.spark, self.data_dir, name))
 
     def extract_lines(self, delivery: str | None = None, customers: Sequence[str] = ()) -> DataFrame:
         """The lines of the extract files in the folder ``delivery``, or else those of ``extract_lines``."""

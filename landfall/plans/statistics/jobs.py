@@ -25,7 +25,7 @@ def build_statistics(
     """
     dataset = Dataset(spark, data_dir)
     dataset.cutoff = date.fromisoformat(cutoff) if cutoff else None
-    return statistics.long_form(read_table_set(spark, store_statistics(dataset, output))).drop("n")
+    return statistics.long_form(read_table_set(spark, store_statistics(dataset, output)))
 
 
 def store_statistics(dataset: Dataset, output: str | None) -> str:

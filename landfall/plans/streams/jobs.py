@@ -2,7 +2,7 @@
 
 ``arrivals`` names the folder that new files land in; without it, the data folder's own table is streamed.
 A micro-batch takes at most ``batch_files`` files. Running a job again with the same ``output`` resumes it, with
-the model and the lookups that its first run stored there.
+any model and lookups that its first run had to compute.
 """
 
 from __future__ import annotations

@@ -113,12 +113,6 @@ def read_requests(spark: SparkSession, path: str, headers: Headers | None = None
     return conform(spark.read.parquet(str(path)), schema, str(path))
 
 
-def read_holiday_calendar(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Latin-1 holiday calendar whose days stand in a column named ``date`` or ``holiday_date``."""
-    calendar = _read_by_header(spark, path, ["holiday_date"], LATIN_1, {"date": "holiday_date"})
-    return conform(calendar, INPUT_TABLES["holiday_calendar"], str(path))
-
-
 def read_port_summary(spark: SparkSession, path: str) -> DataFrame:
     """Read a port summary kept as a Latin-1 CSV with day.month.year dates, for the congestion profile.
 

@@ -146,7 +146,7 @@ INPUT_TABLES: Mapping[str, Schema] = {
     "header_names": dict.fromkeys(("folder", "header", "field"), "string"),
 }
 
-# The fields that a delivered file must hold, for each input table whose files name their columns.
+# The fields of a delivered file, for each input table whose files name their columns.
 DELIVERED_FIELDS: Mapping[str, Schema] = {
     "port_imports": {name: kind for name, kind in INPUT_TABLES["port_imports"].items() if name != "import_file"},
     "transport_requests": INPUT_TABLES["transport_requests"],

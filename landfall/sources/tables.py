@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,39 +44,44 @@ def imports_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/imports/{name}"
 
 
-def input_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+class InputPart(NamedTuple):
+    """Files of an input table. Those of an import have the declared types and never change."""
+
+    path: str
+    import_name: str | None = None
+
+
+def input_parts(spark: SparkSession, data_dir: str, name: str) -> list[InputPart]:
     """The parts of an input table, oldest first: those of an extended folder, ``<name>.parquet``, and each import."""
     link, own = f"{data_dir}/{_BASE_FILE}", f"{data_dir}/{name}.parquet"
+    imports = VersionedFolder(spark, imports_path(data_dir, name)).live_versions()
     return [
-        *(input_paths(spark, read_json(spark, link), name) if exists(spark, link) else []),
-        *([current_files(spark, own)] if exists(spark, own) else []),
-        *(f"{load.path}/rows" for load in VersionedFolder(spark, imports_path(data_dir, name)).live_versions()),
+        *(input_parts(spark, read_json(spark, link), name) if exists(spark, link) else []),
+        *([InputPart(current_files(spark, own))] if exists(spark, own) else []),
+        *(InputPart(f"{load.path}/rows", load.path.rpartition("/")[2]) for load in imports),
     ]
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, skipped_parts: int = 0) -> DataFrame:
     """Read one input table against its declared schema, failing clearly if it or a column is absent."""
-    paths, schema = input_paths(spark, data_dir, name)[skipped_parts:], INPUT_TABLES[name]
-    if not paths:
+    parts, schema = input_parts(spark, data_dir, name)[skipped_parts:], INPUT_TABLES[name]
+    if not parts:
         raise FileNotFoundError(f"The input table {name} is needed, but there is nothing at {data_dir}/{name}.parquet")
-    # Imports were written with the declared types, so any number of them is one scan.
-    imported = [path for path in paths if path.endswith("/rows")]
-    parts = [conform(spark.read.parquet(path), schema, path) for path in paths if path not in imported]
-    parts += [spark.read.schema(ddl(schema)).parquet(*imported)] if imported else []
-    return reduce(lambda table, part: table.union(part), parts)
+    scans = [conform(spark.read.parquet(part.path), schema, part.path) for part in parts if not part.import_name]
+    if imported := [part.path for part in parts if part.import_name]:
+        scans.append(spark.read.schema(ddl(schema)).parquet(*imported))
+    return reduce(lambda table, scan: table.union(scan), scans)
 
 
 def input_signature(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """For each part of an input table, a text that changes whenever one of its files does. No rows are read."""
 
-    def signature(path: str) -> str:
-        if path.endswith("/rows"):
-            return path.split("/")[-2]
+    def listing_digest(path: str) -> str:
         files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
         digest = "bit_xor(xxhash64(substring_index(path, '/', -1), length, modificationTime))"
         return files.selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]
 
-    return [signature(path) for path in input_paths(spark, data_dir, name)]
+    return [part.import_name or listing_digest(part.path) for part in input_parts(spark, data_dir, name)]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.sources.filesystem import pattern_of, qualified
 from landfall.sources.schemas import INPUT_TABLES, ddl
-from landfall.sources.tables import input_paths, read_input
+from landfall.sources.tables import input_parts, read_input
 
 # Bounds a micro-batch, and with it the work that a failure repeats.
 FILES_PER_BATCH = 1000
@@ -23,6 +23,7 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, batch_files: int
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, batch_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream an input table where it lies. A resumed stream finds the files and imports added since."""
+    # A stream would fill absent columns with nulls, whereas this fails.
     read_input(spark, data_dir, table)
-    parts = [qualified(spark, path) for path in input_paths(spark, data_dir, table)]
+    parts = [qualified(spark, part.path) for part in input_parts(spark, data_dir, table)]
     return read_arrivals(spark, pattern_of(parts), table, batch_files)
