@@ -74,7 +74,8 @@ def profile_csv_lines(lines: DataFrame) -> DataFrame:
     )
     summaries = materialize(counts.groupBy(*column).agg(*_value_summary()))
     numeric = summaries.where("inferred_type IN ('integer', 'double')").select(*column)
-    numbers = join_lookup(counts, numeric, column, "left_semi").withColumn("value", F.col("value").try_cast("double"))
+    texts = join_lookup(counts.dropna(), numeric, column, "left_semi")
+    numbers = texts.withColumn("value", F.col("value").try_cast("double"))
     ranges = numbers.groupBy(*column).agg(
         *named(min_value="min(value)", mean=weighted_mean("value", "n"), max_value="max(value)")
     )
