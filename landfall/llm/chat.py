@@ -59,8 +59,8 @@ def format_conversations(
         "coalesce(string(conv_id), '') AS conv_key",
         "turn IS NULL AS is_unnumbered",
         "turn",
-        "coalesce(string(role), '') AS role",
-        "coalesce(string(text), '') AS text",
+        "coalesce(make_valid_utf8(string(role)), '') AS role",
+        "coalesce(make_valid_utf8(string(text)), '') AS text",
     )
     long = materialize(turns.groupBy("conv_key").agg(F.count("*").alias("n")).where(F.col("n") > part_turns))
     render = partial(_render_parts, template=template, trained_roles=trained_roles)

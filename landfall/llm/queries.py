@@ -31,6 +31,7 @@ from landfall.llm import (
 )
 from landfall.llm.arrays import from_lists
 from landfall.llm.chat_templates import read_chatml, unescape
+from landfall.llm.tables import read_corpus_table
 from landfall.llm.tasks import chunks, map_partitions
 from landfall.sources.scratch import scratch_path
 
@@ -46,11 +47,6 @@ _CHAT_DIGESTS = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``benchmark``, ``embeddings`` and ``conversations``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and whether to keep it, learnt from the documents alone."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -59,13 +55,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 13 or more words that an earlier one holds."""
-    cut = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=13)
+    cut = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=13, single_spaced=True)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_output(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, and describe each as it is read back."""
-    return export_tokens(read_corpus_table(spark, data_dir, "documents"))
+    return export_tokens(read_corpus_table(spark, data_dir, "documents"), output)
 
 
 def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
@@ -146,6 +142,11 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS), share=1.0, max_epochs=3)
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as ChatML, with the spans of their turns and a loss mask over the assistant's texts."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(rows: DataFrame) -> DataFrame:
     """Format conversations as ChatML, and read each one's turns and trained text back from the result.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landfall.llm.tables import texts_of
+from landfall.llm.tables import decodable_texts_of
 from landfall.llm.tasks import map_texts
 from landfall.llm.trigrams import TrigramIndex, trigram_query
 
@@ -80,4 +80,4 @@ def scan_secrets(
         return [shard["doc_id"], [sorted(spans, key=lambda span: span[1]) for spans in found]]
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
-    return map_texts(texts_of(docs), scan_shard, schema, shard_bytes)
+    return map_texts(decodable_texts_of(docs), scan_shard, schema, shard_bytes)

@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import from_lists, merge_spans, ranges, run_starts
+from landfall.llm.arrays import from_binaries, from_lists, merge_spans, offsets_of, ranges, run_starts, to_binaries
 from landfall.llm.tables import short_lived_shuffles, texts_of
 from landfall.llm.tasks import map_texts
 from landfall.llm.words import Words, sequence_hashes
@@ -76,12 +76,15 @@ def find_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 6) ->
         return materialize(_chain(matches))
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 6) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = 13, anchor_words: int = 6, single_spaced: bool = False
+) -> DataFrame:
     """Cut what :func:`find_repeats` finds, so that only the earliest document keeps a passage.
 
     Returns:
-        One row per input row: ``doc_id``, ``n_words``, ``n_removed`` and ``text``, which is the kept words
-        joined by single spaces.
+        One row per input row: ``doc_id``, ``n_words``, ``n_removed`` and ``text``. A word goes together with
+        the white space after it, and all else stays as it is, unless ``single_spaced`` asks for just the kept
+        words joined by single spaces.
     """
     spans = (
         find_repeats(docs, min_words, anchor_words)
@@ -89,7 +92,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 6)
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     rows = _with_variant(docs).join(spans, _ROW, "left")
-    return map_texts(rows, _cut, "doc_id long, n_words long, n_removed long, text string")
+    cut = partial(_cut, single_spaced=single_spaced)
+    return map_texts(rows, cut, "doc_id long, n_words long, n_removed long, text string")
 
 
 def _with_variant(docs: DataFrame) -> DataFrame:
@@ -215,12 +219,24 @@ def _chain(matches: DataFrame) -> DataFrame:
     )
 
 
-def _cut(batch: pa.RecordBatch) -> list:
+def _cut(batch: pa.RecordBatch, single_spaced: bool) -> list:
     words = Words.split(batch["text"])
     counts, spans = from_lists(batch["spans"])
     first_words = np.repeat(words.offsets[:-1], counts)
     starts, ends = merge_spans(*(first_words + spans.field(edge).to_numpy() for edge in ("start", "end")))
     keep = np.ones(len(words), bool)
     keep[ranges(starts, ends - starts)] = False
-    kept = words.where(keep).single_spaced()
-    return [batch["doc_id"], words.counts, words.counts - kept.counts, kept.passages(kept.offsets[:-1], kept.counts)]
+    kept = words.where(keep)
+    if single_spaced:
+        texts = kept.single_spaced().passages(kept.offsets[:-1], kept.counts)
+    else:
+        texts = _without_words(batch["text"], words, np.flatnonzero(~keep))
+    return [batch["doc_id"], words.counts, words.counts - kept.counts, texts]
+
+
+def _without_words(texts: pa.Array, words: Words, removed: np.ndarray) -> pa.StringArray:
+    text_offsets, data = from_binaries(texts)
+    starts, next_starts = words.starts[removed], np.append(words.starts, len(data))[removed + 1]
+    stays = np.ones(len(data), bool)
+    stays[ranges(starts, np.minimum(next_starts, text_offsets[words.rows[removed] + 1]) - starts)] = False
+    return to_binaries(offsets_of(stays)[text_offsets], data[stays]).view(pa.string())

@@ -16,11 +16,21 @@ from landfall.session import session_settings
 from landfall.sources.scratch import materialize
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``documents``, ``benchmark``, ``embeddings`` and ``conversations``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, a null text being empty."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def decodable_texts_of(docs: DataFrame) -> DataFrame:
+    """Like :func:`texts_of` for work on characters: bytes that are not UTF-8 become replacement characters."""
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def row_key() -> Column:
     """A never-null key of a document row, which also tells apart texts with the same or no ``doc_id``."""
     return F.expr("concat_ws(':', bigint(doc_id), hex(xxhash64(coalesce(string(text), ''))))")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import offsets_of, run_starts, to_lists
 from landfall.llm.seekable import FrameReader, FrameWriter
-from landfall.llm.tables import texts_of
+from landfall.llm.tables import decodable_texts_of
 from landfall.llm.tasks import chunks, map_partitions
 from landfall.llm.tokenizing import Encoder, encoder_for
 from landfall.sources.filesystem import qualified
@@ -55,7 +55,7 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(content)
     # The input partition breaks ties, so that the copies of one row can go to several tasks.
     ordered = (
-        texts_of(docs)
+        decodable_texts_of(docs)
         .withColumns({"variant": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange("doc_id", "variant", "origin")
         .sortWithinPartitions("doc_id", "variant")
