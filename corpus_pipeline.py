@@ -6,9 +6,13 @@ executor never costs more than part of one stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm import decontamination, quality, queries, simhash
+from landfall.llm.tables import read_corpus_table
+from landfall.session import build_session
 from landfall.sources.scratch import discard, materialized
 
 
@@ -24,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark phrase. What stands around a test question often gives it away."""
-    benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     report = decontamination.find_contamination(docs, benchmark, queries.PHRASE_WORDS)
     return decontamination.drop_contaminated(docs, report)
 
@@ -51,10 +55,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder. The token files go to ``output``, or to scratch space."""
     *selecting, (_, export) = STAGES
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in selecting:
         earlier, docs = docs, materialized(stage)(spark, docs, sf_dir)
         discard(earlier)
     listing = materialized(export)(spark, docs, sf_dir, output)
     discard(docs)
     return listing
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder holding documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where the token files go")
+    arguments = parser.parse_args()
+    stored = run(build_session(), arguments.data_dir, arguments.output)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
