@@ -17,7 +17,7 @@ from landfall.milestones import Milestone
 from landfall.models.inputs import TREE_SHARD_ROWS, Inputs, TreeRows, single_rows
 from landfall.operators.joins import join_lookup
 from landfall.operators.splits import SEED
-from landfall.session import concurrently
+from landfall.session import SHUFFLE_PARTITIONS, concurrently
 from landfall.sources.filesystem import read_json, write_json
 from landfall.sources.scratch import materialize
 
@@ -182,6 +182,6 @@ def predict_history(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame
     Each distinct combination walks the trees once and is joined back. ``rows`` is read twice.
     """
     columns = next(iter(forests.values())).settings.inputs.columns
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     combinations = rows.select(*columns).dropna().distinct().repartition(tasks, *columns)
     return join_lookup(rows, materialize(predict(combinations, forests)), columns)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.session import concurrently
+from landfall.session import SHUFFLE_PARTITIONS, concurrently
 from landfall.sources.scratch import materialize
 
 # The most bytes, as measured, that a lookup may have and still be broadcast.
@@ -99,7 +99,7 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     if not hot:
         return facts.join(table.hint("merge"), list(keys), how)
     # Salts are hashed to tasks, so it takes several per task to fill them evenly.
-    spread = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    spread = min(4 * int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS)), MAX_SALTS)
     salts = f"if({_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hot)}), {spread}, 1)"
     origin = ", ".join(["spark_partition_id()", *(name for name, kind in facts.dtypes if kind == "bigint")])
     salted = facts.withColumn("_salt", F.expr(f"pmod(hash({origin}), {salts})"))

@@ -100,10 +100,12 @@ def merge_resent_records(
 
 @scratch_scope()
 def merge_batch(table: LoadHistory, records: DataFrame) -> None:
-    """Store the order lines that new records touch. Records merged before write nothing."""
+    """Store the order lines that new records touch. Of records merged before, only the ids are shuffled."""
+    ids = records.select("record_id")
     if (merged := table.logged("ids")) is not None:
-        records = materialize(records.join(near_ids(merged, records, "record_id"), "record_id", "left_anti"))
-    table.record(order_lines(records), records.select("record_id"))
+        ids = materialize(ids.join(near_ids(merged, ids, "record_id"), "record_id", "left_anti"))
+        records = near_ids(records, ids, "record_id").join(ids, "record_id", "left_semi")
+    table.record(order_lines(records), ids)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

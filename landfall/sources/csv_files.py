@@ -13,7 +13,7 @@ from landfall.functions.columns import named
 from landfall.functions.dates import dotted_date, iso_date
 from landfall.operators.csv_lines import with_content_ids
 from landfall.operators.joins import join_lookup, union_batches
-from landfall.sources.filesystem import literal_pattern, qualified
+from landfall.sources.filesystem import is_file, literal_pattern, qualified
 from landfall.sources.schemas import (
     DELIVERED_FIELDS,
     INPUT_TABLES,
@@ -41,6 +41,8 @@ _ROWS_PER_FILE = 1_000_000
 # Naming a null marker that never occurs makes the reader tell a quoted empty text from an absent value.
 _UNUSED_NULL_MARKER = "\ufffe"
 
+_CSV_NAMES = "*.{csv,CSV}"
+
 # The field that each of a sender's headers stands for.
 Headers = Mapping[str, str]
 
@@ -71,6 +73,12 @@ def read_header_names(spark: SparkSession, path: str) -> DataFrame:
     return conform(read(str(path)), INPUT_TABLES["header_names"], str(path))
 
 
+def _text_lines(spark: SparkSession, path: str, pattern: str = _CSV_NAMES) -> DataFrame:
+    """The lines of one file of any name, or of a folder's files whose names match."""
+    names = "*" if is_file(spark, path) else pattern
+    return spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter=names)
+
+
 def _read_by_header(
     spark: SparkSession, path: str, fields: Sequence[str], encoding: str, headers: Headers | None = None, **options
 ) -> DataFrame:
@@ -81,7 +89,7 @@ def _read_by_header(
     ``file_path`` says which one a row came from.
     """
     layouts = (
-        spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter="*.csv")
+        _text_lines(spark, path)
         .where("_metadata.file_block_start = 0")
         .selectExpr("_metadata.file_path", "binary(value) AS line", "monotonically_increasing_id() AS place")
         .groupBy("file_path")
@@ -146,7 +154,7 @@ def read_port_import_files(
     )
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, pattern: str = _CSV_NAMES) -> DataFrame:
     """The numbered lines of a file, or of the files at any depth of a folder whose names match ``pattern``.
 
     Large files are read in splits by many tasks. A line's number is its place in its split plus the lines
@@ -156,7 +164,7 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFr
         The columns of ``csv_lines``, and ``path``. ``file_id`` is a hash of the path and ``folder`` its last folder.
     """
     lines = materialize(
-        spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
+        _text_lines(spark, path, pattern).selectExpr(
             "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
             "binary(value) AS raw_line",
             "_metadata.file_block_start AS split_start",

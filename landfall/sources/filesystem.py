@@ -41,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the entries of a folder that match a glob pattern; none if there is no such folder."""
     files, location = _locate(spark, folder)
