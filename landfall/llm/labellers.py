@@ -1,4 +1,4 @@
-"""Rules of thumb that call a text good or bad, or abstain. None needs to know the text's language.
+"""Rules of thumb that call a text good or bad, or abstain. None needs a list of words.
 
 They overlap on purpose, and each is blind to most kinds of junk. How far each can be trusted is left to
 :mod:`landfall.llm.label_model`.
@@ -31,6 +31,9 @@ _KIND_OF_BYTE[list(b".?")] = STOP
 _KIND_OF_BYTE[list(b""",;:'"()-""")] = PUNCTUATION
 _KIND_OF_BYTE[list(string.whitespace.encode())] = BLANK
 
+# In UTF-8, the characters from Greek on begin with this byte or a higher one.
+_BEYOND_LATIN = 0xCD
+
 
 class Traits:
     """What can be seen of each word in a batch of texts. Each trait is worked out once, when first asked for."""
@@ -82,6 +85,10 @@ class Traits:
         """The share of each text's words that are marked."""
         return np.diff(offsets_of(marked)[self.words.offsets]) / np.maximum(self.words.counts, 1)
 
+    def if_latin(self, measure: np.ndarray) -> np.ndarray:
+        """The measure where most words are in Latin script, and elsewhere NaN, on which a labeller abstains."""
+        return np.where(self.share(self.words.data[self.words.starts] < _BEYOND_LATIN) >= 0.5, measure, np.nan)
+
 
 @dataclass(frozen=True)
 class Labeller:
@@ -121,12 +128,12 @@ def words_without_letters(traits: Traits) -> np.ndarray:
 
 def words_in_capitals(traits: Traits) -> np.ndarray:
     """Shouting."""
-    return traits.share(traits.holds(UPPER) & ~traits.holds(LOWER) & (traits.words.lengths > 1))
+    return traits.if_latin(traits.share(traits.holds(UPPER) & ~traits.holds(LOWER) & (traits.words.lengths > 1)))
 
 
 def lack_of_short_words(traits: Traits) -> np.ndarray:
     """Lists of keywords do without articles and prepositions."""
-    return 1 - traits.share(traits.holds(LOWER, UPPER, CASELESS) & (traits.words.lengths <= 4))
+    return traits.if_latin(1 - traits.share(traits.holds(LOWER, UPPER, CASELESS) & (traits.words.lengths <= 4)))
 
 
 def stuttered_words(traits: Traits) -> np.ndarray:

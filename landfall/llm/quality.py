@@ -94,8 +94,8 @@ class QualityModel:
 
         def is_kept(texts: pa.Array) -> pa.Array:
             traits = (Traits(part["text"]) for part in chunks([pa.record_batch({"text": texts})], "text"))
-            verdicts = [(self._scores(some) >= threshold) & (some.words.counts > 0) for some in traits]
-            return pa.array(np.concatenate([np.zeros(0, bool), *verdicts]))
+            decisions = [(self._scores(some) >= threshold) & (some.words.counts > 0) for some in traits]
+            return pa.array(np.concatenate([np.zeros(0, bool), *decisions]))
 
         supply_library(docs.sparkSession)
         return docs.where(F.arrow_udf(is_kept, "boolean")(F.col("text").cast("string")))
