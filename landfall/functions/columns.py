@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Expression = str | Column
@@ -21,6 +21,14 @@ def named(**expressions: Expression) -> list[Column]:
     ]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``df`` does not have."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def evaluated_once(expression: Column) -> Column:
     """Compute a costly expression once per row, however often it is filtered on later.
 

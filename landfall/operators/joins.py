@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import unused_name
 from landfall.session import SHUFFLE_PARTITIONS, concurrently
 from landfall.sources.scratch import materialize
 
@@ -101,11 +102,12 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     # Salts are hashed to tasks, so it takes several per task to fill them evenly.
     spread = min(4 * int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS)), MAX_SALTS)
     salts = f"if({_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hot)}), {spread}, 1)"
-    origin = ", ".join(["spark_partition_id()", *(name for name, kind in facts.dtypes if kind == "bigint")])
-    salted = facts.withColumn("_salt", F.expr(f"pmod(hash({origin}), {salts})"))
+    ids = (f"`{name.replace('`', '``')}`" for name, kind in facts.dtypes if kind == "bigint")
+    origin, salt = ", ".join(["spark_partition_id()", *ids]), unused_name(facts, "_salt")
+    salted = facts.withColumn(salt, F.expr(f"pmod(hash({origin}), {salts})"))
     same_types = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    repeated = same_types.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    repeated = same_types.withColumn(salt, F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return salted.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def near_ids(table: DataFrame, batch: DataFrame, column: str, ranges: int = 32) -> DataFrame:
