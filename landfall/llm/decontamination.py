@@ -20,9 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import unused_name
 from landfall.llm.arrays import distinct, from_binaries, merge_spans, offsets_of, ranges, row_numbers, to_lists
 from landfall.llm.fm_index import FmIndex
-from landfall.llm.tables import in_blocks, repeat_rows, row_key, texts_of, unused_name
+from landfall.llm.tables import in_blocks, repeat_rows, row_key, texts_of
 from landfall.llm.tasks import chunks, map_partitions
 from landfall.llm.words import ALPHANUMERIC, Words
 from landfall.operators.joins import join_lookup
