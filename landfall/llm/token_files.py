@@ -27,7 +27,7 @@ from landfall.llm.tokenizing import Encoder, encoder_for
 from landfall.sources.filesystem import qualified
 from landfall.sources.versions import VersionedFolder
 
-_ENCODED_BYTES = 4 * 2**20
+_ENCODED_BYTES = 2 * 2**20
 _TOKENS_PER_BATCH = 2**20
 
 
@@ -117,6 +117,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -
     """Each document's partition, id and tokens."""
     for batch in chunks(batches, "text", _ENCODED_BYTES):
         offsets, ids = encoder.encode(batch["text"])
+        pa.default_memory_pool().release_unused()
         closed = np.split(np.insert(ids, offsets[1:], end_id), offsets[1:-1] + np.arange(1, len(batch)))
         yield from zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), closed, strict=True)
 

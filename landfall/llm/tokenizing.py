@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from landfall.llm.arrays import distinct, from_binaries, from_lists, offsets_of, to_binaries, to_lists
 
-# The most pieces that a Python worker remembers between batches; they take about 50 bytes each.
-REMEMBERED_PIECES = 1_000_000
+# The most pieces that a Python worker remembers between batches; looking them up takes far more room than they do.
+REMEMBERED_PIECES = 450_000
 _PIECES_PER_CALL = 2048
 
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
