@@ -11,6 +11,9 @@ from landfall.functions.columns import named
 from landfall.operators.joins import join_lookup
 from landfall.sources.scratch import materialize
 
+# The most rows that one task gathers to cut a page from. No result depends on it.
+MAX_GATHERED_ROWS = 10_000
+
 
 def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``rank``, counted from 0 within each group, and the group's size ``n``.
@@ -43,7 +46,7 @@ def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return join_lookup(rows, slices, [*keys, "_slice"], "inner").selectExpr(*df.columns, "_place + _shift AS rank", "n")
 
 
-def with_total_before(df: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
+def with_total_before(df: DataFrame, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
     """Add the sum of ``amount`` over all rows that come earlier in ``order``.
 
     A range shuffle cuts the rows into sorted slices of even size. Each slice is summed by itself, and only
@@ -122,7 +125,14 @@ def approximate_quantiles(
 def page(df: DataFrame, order: Sequence[Column | str], offset: int, size: int) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + size`` in a total order, each with its ``position``.
 
-    Every task keeps only its own first ``offset + size`` rows, so the table is never sorted as a whole.
+    For an early page, every task keeps only its own first ``offset + size`` rows, and the table is never sorted
+    as a whole. A deep or very long page is cut from rows that are numbered across the cluster.
     """
+    if offset < 0 or size < 0:
+        raise ValueError("offset and size must not be negative")
+    if offset + size > MAX_GATHERED_ROWS:
+        numbered = with_total_before(df, order, F.lit(1), "_before")
+        on_page = numbered.where(F.col("_before").between(offset, offset + size - 1))
+        return on_page.select(*named(position="_before + 1"), *df.columns)
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset
     return df.orderBy(*order).offset(offset).limit(size).select(*named(position=position), "*")
