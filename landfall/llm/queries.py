@@ -42,6 +42,7 @@ MAX_BIT_DISTANCE = 4
 PHRASE_WORDS = 10
 SOURCE_WEIGHTS = (1, 2, 3)
 
+_TOKEN_DIGESTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _CHAT_DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -75,15 +76,13 @@ def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str
     output = output or scratch_path(docs.sparkSession, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_files.write_token_files(docs, output, tokenizer_file, END_OF_DOCUMENT)
-    stored = token_files.read_token_files(docs.sparkSession, output)
-    return map_partitions(stored, _token_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_files.map_token_files(docs.sparkSession, output, _token_digests, _TOKEN_DIGESTS)
 
 
-def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in batches:
-        lengths, ids = from_lists(batch["ids"])
-        documents = np.split(ids.to_numpy().astype("<i4", copy=False), np.cumsum(lengths)[:-1])
-        yield [batch["doc_id"], batch["start"], lengths, [zlib.crc32(document) for document in documents]]
+def _token_digests(batch: pa.RecordBatch) -> list:
+    lengths, ids = from_lists(batch["ids"])
+    documents = np.split(ids.to_numpy().astype("<i4", copy=False), np.cumsum(lengths)[:-1])
+    return [batch["doc_id"], batch["start"], lengths, [zlib.crc32(document) for document in documents]]
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

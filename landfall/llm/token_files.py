@@ -8,7 +8,7 @@ leaves behind is never read. The output must be on a file system that both Spark
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import offsets_of, run_starts, to_lists
 from landfall.llm.seekable import FrameReader, FrameWriter
 from landfall.llm.tables import decodable_texts_of
-from landfall.llm.tasks import chunks, map_partitions
+from landfall.llm.tasks import Columns, chunks, map_partitions
 from landfall.llm.tokenizing import Encoder, encoder_for
 from landfall.sources.filesystem import qualified
 from landfall.sources.versions import VersionedFolder
@@ -94,6 +94,21 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] |
     Returns:
         ``doc_id``, ``start`` (the tokens of all documents before it) and ``ids``.
     """
+    return map_token_files(spark, path, lambda batch: batch.columns, "doc_id long, start long, ids array<int>", doc_ids)
+
+
+def map_token_files(
+    spark: SparkSession,
+    path: str,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    doc_ids: Collection[int] | None = None,
+) -> DataFrame:
+    """Turn each batch of the rows of :func:`read_token_files` into the columns of ``schema``.
+
+    ``work`` runs where the frames are decompressed. As a step of its own, it would take a second Python worker
+    for every task, and all ids would pass through the JVM on their way there.
+    """
     folder = VersionedFolder(spark, qualified(spark, path)).current()
     wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
 
@@ -102,11 +117,11 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] |
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             if wanted is None or _may_hold(shard, wanted):
                 with files.open_input_file(f"{location}/{shard['name']}") as file:
-                    yield from _decoded(FrameReader(file), shard["start"], wanted)
+                    yield from map(work, _decoded(FrameReader(file), shard["start"], wanted))
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     manifest = spark.read.parquet(f"{folder}/manifest").repartition(tasks)
-    return map_partitions(manifest, read, "doc_id long, start long, ids array<int>")
+    return map_partitions(manifest, read, schema)
 
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:
@@ -129,11 +144,12 @@ def _may_hold(shard: dict, wanted: np.ndarray) -> bool:
     return below < np.searchsorted(wanted, shard["last_id"], "right")
 
 
-def _decoded(reader: FrameReader, start: int, wanted: np.ndarray | None) -> Iterator[list]:
+def _decoded(reader: FrameReader, start: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     frames = np.arange(len(reader.doc_ids))
     if wanted is not None:
         frames = frames[pc.is_in(reader.doc_ids, pa.array(wanted)).to_numpy(zero_copy_only=False)]
     for group in np.split(frames, np.flatnonzero(run_starts(reader.token_offsets[frames] // _TOKENS_PER_BATCH)))[1:]:
         lengths = reader.token_offsets[group + 1] - reader.token_offsets[group]
         ids = np.concatenate([reader.read(frame) for frame in group]).astype(np.int32)
-        yield [reader.doc_ids.take(group), start + reader.token_offsets[group], to_lists(offsets_of(lengths), ids)]
+        columns = [reader.doc_ids.take(group), start + reader.token_offsets[group], to_lists(offsets_of(lengths), ids)]
+        yield pa.record_batch(columns, ["doc_id", "start", "ids"])
