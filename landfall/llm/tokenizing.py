@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from landfall.llm.arrays import distinct, from_binaries, from_lists, offsets_of, to_binaries, to_lists
+from landfall.llm.arrays import distinct, from_binaries, from_lists, offsets_of, scramble, to_binaries, to_lists
 
-# The most pieces that a Python worker remembers between batches; looking them up takes far more room than they do.
-REMEMBERED_PIECES = 450_000
+# A Python worker remembers pieces in this many slots. A key holds a piece's bytes and then its length.
+CACHE_SLOTS = 1_500_000
+_KEY_BYTES = 24
+_IDS_PER_SLOT = 10
 _PIECES_PER_CALL = 2048
 
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
@@ -42,47 +43,69 @@ class PieceEncoder(Encoder):
     """Gives the same ids several times faster, for byte-level BPE.
 
     Such a tokenizer never forms a token across the point where white space begins. Texts are cut there, and
-    only the pieces that are not remembered go to the tokenizer.
+    only the pieces that are not remembered go to the tokenizer. The cache has a fixed size: a piece takes the slot
+    that its hash points to, and one that is too long for a slot is encoded once in every batch.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, slots: int = CACHE_SLOTS):
         super().__init__(definition)
         vocabulary = self.tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._pieces = pa.array([], pa.binary())
-        self._piece_ids = pa.array([], pa.list_(pa.uint32()))
-        self._uses = np.zeros(0, np.int64)
+        id_type = np.min_scalar_type(max(vocabulary.values()))
+        self._cache = np.zeros(slots, [("key", "u8", _KEY_BYTES // 8), ("n", "u1"), ("ids", id_type, _IDS_PER_SLOT)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         text_offsets, data = from_binaries(texts)
         cuts = distinct(np.concatenate([text_offsets, _white_space_starts(data)]))
-        numbers = self._learn(to_binaries(cuts, data))
-        lengths, ids = from_lists(self._piece_ids.take(numbers))
-        self._forget_rare_pieces()
+        pieces = to_binaries(cuts, data).dictionary_encode()
+        lengths, ids = from_lists(self._look_up(pieces.dictionary).take(pieces.indices))
         return offsets_of(lengths)[np.searchsorted(cuts, text_offsets)], ids.to_numpy()
 
-    def _learn(self, pieces: pa.BinaryArray) -> np.ndarray:
-        """The place of each piece among the remembered ones, to which the new ones are added."""
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        numbers, remembered = numbered.indices.to_numpy()[known:], numbered.dictionary
-        new = (remembered.slice(start, _PIECES_PER_CALL) for start in range(known, len(remembered), _PIECES_PER_CALL))
-        piece_ids = pa.concat_arrays(chain([self._piece_ids], map(self._encode_pieces, new)))
-        uses = np.bincount(numbers, minlength=len(remembered))
-        uses[:known] += self._uses
-        self._pieces, self._piece_ids, self._uses = remembered, piece_ids, uses
-        return numbers
-
-    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
-        ids = self._ids(pieces.cast(pa.string()).to_pylist())
-        return to_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), from_binaries(pieces)[0]), ids)
-
-    def _forget_rare_pieces(self) -> None:
-        if len(self._pieces) > REMEMBERED_PIECES:
-            kept = np.sort(np.argsort(-self._uses, kind="stable")[: REMEMBERED_PIECES * 3 // 4])
-            self._pieces, self._piece_ids = self._pieces.take(kept), self._piece_ids.take(kept)
-            self._uses = self._uses[kept]
+    def _look_up(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each piece, from the cache or else from the tokenizer."""
+        keys = _keys(pieces)
+        entries = self._cache.take(self._slots(keys))
+        in_use = np.arange(_IDS_PER_SLOT) < entries["n"][:, None]
+        found = [to_lists(offsets_of(entries["n"].astype(np.int64)), entries["ids"][in_use].astype(np.uint32))]
+        new = np.flatnonzero((entries["key"] != keys).any(axis=1))
+        for start in range(0, len(new), _PIECES_PER_CALL):
+            some = new[start : start + _PIECES_PER_CALL]
+            found.append(self._learn(pieces.take(some), keys[some]))
+        places = np.arange(len(pieces))
+        places[new] = len(pieces) + np.arange(len(new))
+        return pa.concat_arrays(found).take(places)
+
+    def _learn(self, pieces: pa.BinaryArray, keys: np.ndarray) -> pa.ListArray:
+        """Encode pieces, and remember those that fit into a slot."""
+        byte_offsets, data = from_binaries(pieces)
+        # Each string costs the tokenizer time, so pieces stay joined wherever it would part them itself.
+        joined = to_binaries(byte_offsets[~np.isin(byte_offsets, _white_space_starts(data))], data)
+        ids = self._ids(joined.cast(pa.string()).to_pylist())
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), byte_offsets)
+        fits = (np.diff(byte_offsets) < _KEY_BYTES) & (np.diff(offsets) <= _IDS_PER_SLOT)
+        entries = np.empty(len(pieces), self._cache.dtype)
+        entries["key"], entries["n"], entries["ids"] = keys, np.diff(offsets), _padded(offsets, ids, _IDS_PER_SLOT)
+        self._cache.put(self._slots(keys[fits]), entries[fits])
+        return to_lists(offsets, ids)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        hashes = reduce(lambda mixed, part: scramble(mixed + part), keys.T, np.uint64(0))
+        return (hashes % len(self._cache)).astype(np.int64)
+
+
+def _padded(offsets: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+    """One row for each run of values, cut or filled up with zeros to ``width``."""
+    places = offsets[:-1, None] + np.arange(width)
+    return values.take(places, mode="clip") * (places < offsets[1:, None])
+
+
+def _keys(pieces: pa.BinaryArray) -> np.ndarray:
+    """Keys that are equal only for equal pieces, as long as one of the two is shorter than a key."""
+    offsets, data = from_binaries(pieces)
+    keys = _padded(offsets, data, _KEY_BYTES)
+    keys[:, -1] = np.minimum(np.diff(offsets), _KEY_BYTES)
+    return keys.view(np.uint64)
 
 
 def _white_space_starts(data: np.ndarray) -> np.ndarray:
