@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.tables import keep_copies, row_key
+from landfall.functions.columns import unused_name
+from landfall.llm.tables import repeat_rows, row_key
 from landfall.llm.tasks import map_texts
 from landfall.llm.words import Words
 from landfall.operators.joins import join_lookup
@@ -29,6 +30,8 @@ from landfall.sources.scratch import materialize, materialized
 
 # Never null, and ordered like the sources by code point with null last.
 _SOURCE_KEY = "coalesce(concat('+', source), '-')"
+_PLACE_IN_QUEUE = ["source_key", "epoch", "draw"]
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
 @dataclass(frozen=True)
@@ -38,12 +41,20 @@ class Mix:
     Attributes:
         sizes: Every input ``row`` with its ``doc_id``, ``source_key`` and ``size``.
         sources: Every ``source_key`` with its ``source_size`` and ``target``.
-        schedule: What is taken: ``row``, ``doc_id``, ``epoch``, ``size`` and ``start``, the words before it.
+        queue: Each ``row`` once for every ``epoch`` that it waits in, with its ``doc_id``, ``source_key``, ``size``,
+            ``draw`` (its order in that epoch), ``start`` (the words before it in the mix) and ``is_taken``.
+        seed: What the draws were made with.
     """
 
     sizes: DataFrame
     sources: DataFrame
-    schedule: DataFrame
+    queue: DataFrame
+    seed: int
+
+    @property
+    def schedule(self) -> DataFrame:
+        """What is taken: ``row``, ``doc_id``, ``epoch``, ``size`` and ``start``."""
+        return self.queue.where("is_taken").select("row", "doc_id", "epoch", "size", "start")
 
     def report(self) -> DataFrame:
         """Each input row's ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``copies``."""
@@ -52,9 +63,36 @@ class Mix:
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The documents that the mix was planned for, each as often as it is taken."""
-        totals = F.count("*").alias("rows"), F.sum("copies").alias("copies")
-        return keep_copies(docs, _sourced_row_key(), self._with_copies().groupBy("row_key").agg(*totals))
+        """The documents that the mix was planned for, each as often as it is taken.
+
+        The mix takes a beginning of every source's queue. A document's own draw tells whether it lies before
+        the cut, so only one row per source is joined to the texts, however many documents there are.
+        """
+        cuts = materialize(self._cuts())
+        key, epoch, last_draw, tie = added = [unused_name(docs, name) for name in (*_PLACE_IN_QUEUE, "tie")]
+        queued = docs.where(F.col("text").cast("string").rlike(_WORD_CHARACTER)).withColumn(key, F.expr(_SOURCE_KEY))
+        draw = _draw(self.seed, F.col(epoch), _sourced_row_key())
+        is_before_cut = F.when(F.col(tie), draw < F.col(last_draw)).otherwise(draw <= F.col(last_draw))
+        placed = join_lookup(queued, cuts.toDF(*added), [key], "inner")
+        mixed = repeat_rows(placed, F.col(epoch) - 1 + is_before_cut.cast("int")).drop(*added)
+        split = cuts.where("splits_a_tie")
+        if not split.count():
+            return mixed
+        # Repeated rows draw alike. Where the cut falls among them, one stands for all that come before it.
+        tied = join_lookup(self.queue.where("is_taken"), split, _PLACE_IN_QUEUE, "left_semi")
+        counted = join_lookup(queued, tied.groupBy(*_PLACE_IN_QUEUE).count().toDF(*added), [key], "inner")
+        at_cut = counted.where(draw == F.col(last_draw)).dropDuplicates([key])
+        return mixed.union(repeat_rows(at_cut, F.col(tie)).drop(*added))
+
+    def _cuts(self) -> DataFrame:
+        """The last place taken from each source's queue, and whether a row with the same place is left there."""
+        place, is_taken = F.struct("epoch", "draw"), F.col("is_taken")
+        return (
+            self.queue.groupBy("source_key")
+            .agg(F.max(F.when(is_taken, place)).alias("taken"), F.min(F.when(~is_taken, place)).alias("waiting"))
+            .where("taken IS NOT NULL")
+            .selectExpr("source_key", "taken.*", "taken <=> waiting AS splits_a_tie")
+        )
 
     def _with_copies(self) -> DataFrame:
         taken = self.schedule.groupBy("row").agg(F.count("*").alias("copies"))
@@ -90,7 +128,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     )
     budget = share * (supply.agg(F.sum("source_size")).first()[0] or 0)
     sources = _with_targets(supply, budget, max_epochs)
-    return Mix(sizes, sources, _schedule(sizes, sources, budget, max_epochs, seed))
+    return Mix(sizes, sources, _queue(sizes, sources, budget, max_epochs, seed), seed)
 
 
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -105,6 +143,10 @@ def _sourced_row_key() -> Column:
     return F.concat(row_key(), F.expr(_SOURCE_KEY))
 
 
+def _draw(seed: int, epoch: Column, key: Column) -> Column:
+    return F.xxhash64(F.lit(seed), epoch, key)
+
+
 def _count_words(batch: pa.RecordBatch) -> list:
     return [*batch.drop_columns("text").columns, Words.split(batch["text"]).counts]
 
@@ -123,21 +165,21 @@ def _with_targets(supply: DataFrame, budget: float, max_epochs: int) -> DataFram
 
 
 @materialized
-def _schedule(sizes: DataFrame, sources: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
+def _queue(sizes: DataFrame, sources: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
     epochs = F.least(F.floor(F.col("target") / F.col("source_size")) + 1, F.lit(max_epochs)).cast("int")
     served = sources.where("target > 0").withColumn("epochs", epochs)
     queues = with_total_before(served, ["source_key"], F.expr("epochs * source_size"), "offset")
     queued = (
         join_lookup(sizes.where("size > 0"), queues, ["source_key"], "inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs")))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "row_key"))
+        .withColumn("draw", _draw(seed, F.col("epoch"), F.col("row_key")))
         .select("row", "doc_id", "size", "source_key", "target", "offset", "epoch", "draw")
     )
-    timed = with_total_before(queued, ["source_key", "epoch", "draw", "row"], F.col("size"), "before").selectExpr(
-        "row", "doc_id", "epoch", "size", "draw", "(before - offset + size) / target AS finish"
+    timed = with_total_before(queued, [*_PLACE_IN_QUEUE, "row"], F.col("size"), "before").selectExpr(
+        "row", "doc_id", "size", *_PLACE_IN_QUEUE, "(before - offset + size) / target AS finish"
     )
     return (
         with_total_before(timed, ["finish", "draw", "row"], F.col("size"), "start")
-        .where(F.col("start") + F.col("size") <= budget)
-        .drop("draw", "finish")
+        .withColumn("is_taken", F.col("start") + F.col("size") <= budget)
+        .drop("finish")
     )

@@ -16,6 +16,7 @@ from tests.llm.brute_force import Docs
 CLASHING_COLUMNS = (
     *("row_key", "ROW_KEY_", "copies", "rows", "row", "first_copy", "spans", "score", "size", "variant", "anchor"),
     *("fingerprint", "draw", "held_out", "part", "start", "target", "weight", "vector", "rank", "n", "a.b"),
+    *("source_key", "epoch", "tie"),
 )
 
 
@@ -63,3 +64,8 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 def in_order(found: Iterable[tuple]) -> list[tuple]:
     """Sorted like :func:`tests.comparing.rows`."""
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def shuffles(df: DataFrame) -> bool:
+    """Whether computing the table moves rows between tasks. A broadcast does not count."""
+    return " Exchange " in df._jdf.queryExecution().executedPlan().toString()
