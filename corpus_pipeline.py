@@ -29,8 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark phrase. What stands around a test question often gives it away."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    report = decontamination.find_contamination(docs, benchmark, queries.PHRASE_WORDS)
-    return decontamination.drop_contaminated(docs, report)
+    return decontamination.drop_contaminated(docs, benchmark, queries.PHRASE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import unused_name
 from landfall.llm.arrays import distinct, from_binaries, merge_spans, offsets_of, ranges, row_numbers, to_lists
 from landfall.llm.fm_index import FmIndex
-from landfall.llm.tables import in_blocks, repeat_rows, row_key, texts_of
-from landfall.llm.tasks import chunks, map_partitions
+from landfall.llm.tables import broadcast_blocks, repeat_rows, row_key, search_blocks, texts_of
+from landfall.llm.tasks import chunks, filter_texts, map_partitions
 from landfall.llm.words import ALPHANUMERIC, Words
-from landfall.operators.joins import join_lookup
-from landfall.sources.scratch import materialized
+from landfall.operators.joins import join_lookup, union_batches
+from landfall.sources.scratch import discard, materialize, materialized
 
 # Symbols of a shard's index: what follows each document, a benchmark word that the shard lacks, its first word.
 _BOUNDARY, _ABSENT, _FIRST_WORD = 1, 2, 3
@@ -68,11 +68,8 @@ def find_contamination(
         One row per document row: ``doc_id``, ``row_key``, ``n_words``, ``n_hit``, the
         ``items`` found in it (as sorted strings) and its merged ``spans``, in words and in UTF-8 bytes.
     """
-    if phrase_words < 1:
-        raise ValueError("phrase_words must be at least 1")
     texts = texts_of(docs).withColumn("row_key", row_key())
     schema = f"doc_id long, row_key string, n_words long, spans {_SPANS}, items array<string>"
-    blocks = 0
 
     def search(block: Broadcast[pa.Table]) -> DataFrame:
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -80,16 +77,14 @@ def find_contamination(
             for shard in chunks(batches, "text", shard_bytes):
                 yield [shard["doc_id"], shard["row_key"], *_search_shard(shard["text"], phrases)]
 
-        nonlocal blocks
-        blocks += 1
         return map_partitions(texts, search_shards, schema)
 
-    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").where("text IS NOT NULL")
-    found = in_blocks(items, F.expr("octet_length(concat_ws(' ', item_id, text)) + 8"), block_bytes, search)
+    found = search_blocks(_item_blocks(benchmark, phrase_words, block_bytes), search)
     return (
-        found.groupBy("doc_id", "row_key", "n_words")
+        union_batches(found)
+        .groupBy("doc_id", "row_key", "n_words")
         .agg(
-            (F.count("*") / blocks).cast("long").alias("copies"),
+            (F.count("*") / len(found)).cast("long").alias("copies"),
             _merged(F.array_sort(F.flatten(F.collect_set("spans")))).alias("spans"),
             F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_set("items"))))).alias("items"),
         )
@@ -99,11 +94,33 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, report: DataFrame) -> DataFrame:
-    """The documents in which :func:`find_contamination` found nothing."""
-    key = unused_name(docs, "row_key")
-    hit = report.where("n_hit > 0").select(F.col("row_key").alias(key)).distinct()
-    return join_lookup(docs.withColumn(key, row_key()), hit, [key], "left_anti").drop(key)
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, phrase_words: int = 10, shard_bytes: int = 2**21, block_bytes: int = 2**23
+) -> DataFrame:
+    """The documents in which :func:`find_contamination` finds nothing, given the same arguments.
+
+    A document is dropped by the task that indexes it, so no report has to be joined back to the texts.
+    With several blocks, each searches only what the one before it has left.
+    """
+
+    def passing(rows: DataFrame, block: Broadcast[pa.Table]) -> DataFrame:
+        def are_clean(shards: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+            phrases = _Phrases(block.value, phrase_words)
+            for texts in shards:
+                _, spans, _ = _search_shard(texts, phrases)
+                yield spans.value_lengths().to_numpy() == 0
+
+        return filter_texts(rows, are_clean, shard_bytes)
+
+    blocks = _item_blocks(benchmark, phrase_words, block_bytes)
+    remaining, current = docs, next(blocks)
+    for following in blocks:
+        searched, remaining = remaining, materialize(passing(remaining, current))
+        if searched is not docs:
+            discard(searched)
+        current.destroy()
+        current = following
+    return passing(remaining, current)
 
 
 def cut_contamination(docs: DataFrame, report: DataFrame) -> DataFrame:
@@ -122,6 +139,13 @@ def cut_contamination(docs: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
+def _item_blocks(benchmark: DataFrame, phrase_words: int, block_bytes: int) -> Iterator[Broadcast[pa.Table]]:
+    if phrase_words < 1:
+        raise ValueError("phrase_words must be at least 1")
+    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").where("text IS NOT NULL")
+    return broadcast_blocks(items, F.expr("octet_length(concat_ws(' ', item_id, text)) + 8"), block_bytes)
+
+
 def _merged(ordered_spans: Column) -> Column:
     """Unite spans that different blocks of the benchmark found, where they overlap or touch."""
 

@@ -12,7 +12,7 @@ or repeated ``doc_id`` makes no difference.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from landfall.llm.label_model import LabelModel, sigmoid
 from landfall.llm.labellers import LABELLERS, Labeller, Traits
 from landfall.llm.optimiser import Adam
 from landfall.llm.tables import texts_of
-from landfall.llm.tasks import chunks, map_texts, supply_library
+from landfall.llm.tasks import filter_texts, map_texts
 
 # The vote patterns reach the submitting machine, and there can be three to the power of this many.
 MAX_LABELLERS = 12
@@ -92,13 +92,11 @@ class QualityModel:
     def filter(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that :meth:`score` would keep, with all their columns and without a shuffle."""
 
-        def is_kept(texts: pa.Array) -> pa.Array:
-            traits = (Traits(part["text"]) for part in chunks([pa.record_batch({"text": texts})], "text"))
-            decisions = [(self._scores(some) >= threshold) & (some.words.counts > 0) for some in traits]
-            return pa.array(np.concatenate([np.zeros(0, bool), *decisions]))
+        def are_kept(chunks: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+            for traits in map(Traits, chunks):
+                yield (self._scores(traits) >= threshold) & (traits.words.counts > 0)
 
-        supply_library(docs.sparkSession)
-        return docs.where(F.arrow_udf(is_kept, "boolean")(F.col("text").cast("string")))
+        return filter_texts(docs, are_kept)
 
     def _scores(self, traits: Traits) -> np.ndarray:
         scores = sigmoid(hashed_features(traits, len(self.weights) - 1).times(self.weights))

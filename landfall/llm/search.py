@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import from_lists, ranges, row_numbers
 from landfall.llm.ball_tree import BallTree, Leaders
-from landfall.llm.tables import in_blocks
+from landfall.llm.tables import broadcast_blocks, search_blocks
 from landfall.llm.tasks import map_partitions
+from landfall.operators.joins import union_batches
 from landfall.sources.scratch import materialize, materialized
 
 # One row in this many belongs to the first wave.
@@ -95,7 +96,8 @@ def top_k(
         late = wave(vectors.where(~is_early), block, [column.to_numpy() for column in kth.columns])
         return best(early.drop("rank").union(late)).select("query_id", "rank", "vec_id", "score")
 
-    return in_blocks(queries.select("vec_id", "vector"), 8 * (F.size("vector") + 2 * k), block_bytes, search)
+    blocks = broadcast_blocks(queries.select("vec_id", "vector"), 8 * (F.size("vector") + 2 * k), block_bytes)
+    return union_batches(search_blocks(blocks, search))
 
 
 def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:

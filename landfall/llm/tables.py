@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import unused_name
-from landfall.operators.joins import join_lookup, union_batches
+from landfall.operators.joins import join_lookup
 from landfall.operators.ranking import with_total_before
 from landfall.session import session_settings
 from landfall.sources.scratch import materialize
@@ -73,22 +73,26 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def in_blocks(
-    queries: DataFrame, row_bytes: Column, block_bytes: int, search: Callable[[Broadcast[pa.Table]], DataFrame]
-) -> DataFrame:
-    """Broadcast a query set block by block, and stack what ``search`` finds for each block.
+def broadcast_blocks(queries: DataFrame, row_bytes: Column, block_bytes: int) -> Iterator[Broadcast[pa.Table]]:
+    """Broadcast a query set of any size block by block. A block is fetched only when it is asked for.
 
-    A block holds at most ``block_bytes`` and the rest of its last row. Its result is stored before the next
-    block is fetched, so the query set may be of any size. An empty query set is one empty block.
+    A block holds at most ``block_bytes`` and the rest of its last row. An empty query set is one empty block.
     """
     placed = materialize(
         with_total_before(queries.withColumn("_order", F.xxhash64(*queries.columns)), ["_order"], row_bytes, "_before")
     )
-    found = []
     for start in range(0, (placed.agg(F.max("_before")).first()[0] or 0) + 1, block_bytes):
         rows = placed.where(F.col("_before").between(start, start + block_bytes - 1)).select(*queries.columns).toArrow()
-        if len(rows) or not found:
-            block = queries.sparkSession.sparkContext.broadcast(rows.combine_chunks())
-            found.append(materialize(search(block)))
-            block.destroy()
-    return union_batches(found)
+        if len(rows) or not start:
+            yield queries.sparkSession.sparkContext.broadcast(rows.combine_chunks())
+
+
+def search_blocks(
+    blocks: Iterable[Broadcast[pa.Table]], search: Callable[[Broadcast[pa.Table]], DataFrame]
+) -> list[DataFrame]:
+    """What ``search`` finds for each block. A result is stored and its block freed before the next is fetched."""
+    found = []
+    for block in blocks:
+        found.append(materialize(search(block)))
+        block.destroy()
+    return found

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,3 +79,19 @@ def map_texts(
 ) -> DataFrame:
     """Turn each chunk of rows with a ``text`` column into the columns of ``schema``."""
     return map_partitions(df, lambda batches: map(work, chunks(batches, "text", max_bytes)), schema)
+
+
+def filter_texts(
+    docs: DataFrame, judge: Callable[[Iterator[pa.Array]], Iterable[np.ndarray]], max_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The rows that ``judge`` accepts, with all their columns and without a shuffle.
+
+    ``judge`` gets a partition's texts chunk by chunk, and yields for each chunk which of its rows stay.
+    """
+
+    def is_kept(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": texts}) for texts in columns)
+        yield from map(pa.array, judge(chunk["text"] for chunk in chunks(batches, "text", max_bytes)))
+
+    supply_library(docs.sparkSession)
+    return docs.where(F.arrow_udf(is_kept, "boolean")(F.col("text").cast("string")))
