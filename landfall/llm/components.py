@@ -54,5 +54,5 @@ def _shorten(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest one, and then its smaller neighbours."""
     lifted = materialize(links.join(smallest, "root").selectExpr("node", "smallest AS root"))
     lowest = lifted.groupBy("node").agg(F.min("root").alias("lowest"))
-    siblings = lifted.join(lowest, "node").where("root > lowest").selectExpr("root AS node", "lowest")
-    return lowest.union(siblings).withColumnRenamed("lowest", "root").distinct()
+    relinked = lifted.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    return relinked.distinct()
