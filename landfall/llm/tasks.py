@@ -7,6 +7,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.llm.arrays import offsets_of, run_starts
+from landfall.session import session_settings
 from landfall.sources.filesystem import TransientFolder, create_file
 from landfall.sources.scratch import shared_folder
 
@@ -50,6 +52,11 @@ def supply_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def small_batches(spark: SparkSession, max_bytes: int) -> AbstractContextManager[None]:
+    """Have the jobs in the block hand rows to Python in batches of about this size. Both sides buffer whole batches."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(max_bytes)})
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of a column, plus the rest of its last row."""
     for batch in batches:

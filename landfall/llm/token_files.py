@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import offsets_of, run_starts, to_lists
 from landfall.llm.seekable import FrameReader, FrameWriter
 from landfall.llm.tables import decodable_texts_of
-from landfall.llm.tasks import Columns, chunks, map_partitions
+from landfall.llm.tasks import Columns, chunks, map_partitions, small_batches
 from landfall.llm.tokenizing import Encoder, encoder_for
 from landfall.sources.filesystem import qualified
 from landfall.sources.versions import VersionedFolder
@@ -81,7 +81,8 @@ def write_token_files(
 
         shards = map_partitions(ordered, write, "name string, first_id long, last_id long, n_docs long, n_tokens long")
         manifest = shards.withColumn("start", F.sum("n_tokens").over(Window.orderBy("name")) - F.col("n_tokens"))
-        manifest.write.parquet(f"{folder}/manifest")
+        with small_batches(spark, _ENCODED_BYTES):
+            manifest.write.parquet(f"{folder}/manifest")
     definition.destroy()
     return spark.read.parquet(f"{folder}/manifest")
 
