@@ -8,6 +8,7 @@ the same however its work is divided, and a retried task repeats exactly.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,8 @@ _WALK_ROWS = 8192
 _TOP_LEVELS = 8
 # Cells that are counted together, few enough to stay in the processor's cache.
 _PIECE_CELLS = 16_384
+# Nodes that are searched together, which bounds the histograms however wide a tree's levels get.
+_PIECE_NODES = 1024
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -198,8 +201,18 @@ class _Frontier:
             moves.take(sides, out=place, mode="clip")
         goes_on = self.place < closed
         if np.count_nonzero(goes_on) < 0.8 * len(goes_on):
-            cells, parts = np.flatnonzero(goes_on), (self.bins, self.weights, self.place)
-            self.bins, self.weights, self.place = (part.take(cells, axis=-1) for part in parts)
+            self._keep(goes_on)
+
+    def part(self, start: int, end: int) -> _Frontier:
+        """The frontier of just the nodes from place ``start`` to before ``end``."""
+        part = copy(self)
+        part._keep((self.place >= start) & (self.place < end))
+        part.place -= start
+        return part
+
+    def _keep(self, is_kept: np.ndarray) -> None:
+        cells, parts = np.flatnonzero(is_kept), (self.bins, self.weights, self.place)
+        self.bins, self.weights, self.place = (part.take(cells, axis=-1) for part in parts)
 
 
 class Splitter(NamedTuple):
@@ -302,22 +315,30 @@ class Splitter(NamedTuple):
             yield level, cells, place
             above = level
 
+    def _may_split(self, nodes: np.ndarray) -> np.ndarray:
+        return (nodes["rows"] >= 2 * self.min_leaf_rows) & (nodes["id"] < 2**self.depth)
+
     def subtree(self, tree: int, root: int, sample: Sample) -> np.ndarray:
         """The node ``root`` and all below it, from the cells that reach it."""
-        levels = [leaves([root], (sample.rows.sum(), sample.sums.sum()))]
-        frontier, nodes = _Frontier(sample, *self.thresholds.shape), None
-        for _ in range(root.bit_length() - 1, self.depth):
-            is_open = levels[-1]["rows"] >= 2 * self.min_leaf_rows
-            if not is_open.any():
-                break
-            if nodes is not None:
-                frontier.advance(nodes, is_open)
-            nodes = levels[-1][is_open]
+        nodes = leaves([root], (sample.rows.sum(), sample.sums.sum()))
+        if not self._may_split(nodes).any():
+            return nodes
+        searched, waiting = [], [(nodes, _Frontier(sample, *self.thresholds.shape))]
+        while waiting:
+            nodes, frontier = waiting.pop()
+            if len(nodes) > _PIECE_NODES:
+                half = len(nodes) // 2
+                waiting += [(nodes[:half], frontier.part(0, half)), (nodes[half:], frontier.part(half, len(nodes)))]
+                continue
             candidates = self.candidates(tree, nodes)
             children = self.split(nodes, candidates, map(frontier.histogram, candidates))
-            levels[-1][is_open] = nodes
-            levels.append(children)
-        return np.concatenate(levels)
+            is_open = self._may_split(children)
+            searched += [nodes, children[~is_open]]
+            if is_open.any():
+                frontier.advance(nodes, is_open)
+                waiting.append((children[is_open], frontier))
+        nodes = np.concatenate(searched)
+        return nodes.take(nodes["id"].argsort())
 
     def finished(self, nodes: np.ndarray) -> bytes:
         """The message of a :class:`PackedTree`. Of two nodes with one id, the first counts."""
