@@ -21,7 +21,7 @@ from landfall.operators.joins import union_batches
 from landfall.session import concurrently
 from landfall.sources.csv_files import read_delivered_lines, read_extract_lines, read_header_names
 from landfall.sources.schemas import CLEAN_SHIPMENTS
-from landfall.sources.scratch import materialize, materialize_all
+from landfall.sources.scratch import discard, materialize, materialize_all
 from landfall.sources.tables import current_files, input_parts, input_signature, read_input, read_table_set
 from landfall.sources.versions import ADDED, VersionedFolder
 
@@ -208,7 +208,9 @@ class Dataset:
             rows = materialize(features.training_rows(clean, tables, [milestone], keep).drop("milestone"))
             return rows.selectExpr(f"'{milestone.name}' AS milestone", "*")
 
-        return TrainingData(union_batches(concurrently(self.spark, own_rows, milestones)), tables)
+        parts = concurrently(self.spark, own_rows, milestones)
+        discard(clean)
+        return TrainingData(union_batches(parts), tables)
 
     def holdout(self, milestones: Sequence[Milestone], keep: Sequence[str] = ()) -> TrainingData:
         """Like :meth:`computed_training_data`, with each milestone's latest year marked ``test``."""
