@@ -99,7 +99,10 @@ def stream_forecasts(
     if models is None:
         models = f"{output}/models"
         if not Bundle.is_saved(spark, models, chosen):
-            train_bundles(dataset, [chosen], models, trees, dataset.error_bounds)
+            # The saved bundle holds all that the stream needs, so the tables behind it are freed before it starts.
+            with scratch_scope():
+                history = Dataset(spark, data_dir)
+                train_bundles(history, [chosen], models, trees, history.error_bounds)
     (bundle,) = ready_bundles(dataset, [chosen], models)
     return _catch_up(Forecasts(spark, output, bundle), data_dir, arrivals, batch_files)
 
