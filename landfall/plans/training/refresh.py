@@ -49,7 +49,8 @@ class Stages:
             logger.info("Stage %s was finished earlier", stage)
         else:
             with scratch_scope(), stored.publish(provenance=self.provenance) as folder:
-                write_table_set(self.spark, compute(), folder)
+                # All stages stay on disk together, so they are worth the stronger compression.
+                write_table_set(self.spark, compute(), folder, compression="zstd")
         return read_table_set(self.spark, stored.current())
 
     def table(self, stage: str, compute: Callable[[], DataFrame]) -> DataFrame:

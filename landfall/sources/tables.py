@@ -99,9 +99,9 @@ def write_table(
     return stored.select(*df.columns) if partition_by else stored
 
 
-def write_table_set(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write several named tables side by side into a new folder."""
-    concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+def write_table_set(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, **options: str) -> None:
+    """Write several named tables side by side into a new folder, with any options of the Parquet writer."""
+    concurrently(spark, lambda name: tables[name].write.options(**options).parquet(f"{folder}/{name}"), tables)
     write_json(spark, f"{folder}/{_SCHEMAS_FILE}", {name: df.schema.jsonValue() for name, df in tables.items()})
 
 
